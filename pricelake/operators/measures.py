@@ -22,7 +22,7 @@ from pricelake.functions.periods import (GRAIN_SHIFT, bucket_label, key_from_ind
                                          month_index)
 from pricelake.operators.joins import join_null_safe
 from pricelake.operators.quantiles import exact_quantiles
-from pricelake.operators.star import Star
+from pricelake.operators.star import STAR_SQL_CTES, Star
 from pricelake.operators.views import fact_with_vehicle
 
 FIVE_NUMBERS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -229,3 +229,115 @@ def vehicle_attributes(star: Star) -> DataFrame:
     return star.dim_vehicle.select(
         C.VEHICLE_KEY, L.title_case(C.TYPE).alias(C.TYPE),
         F.concat(F.col(C.BRAND), F.lit(" | "), F.col(C.MODEL)).alias("marca_modelo"))
+
+
+# Reference SQL (DuckDB) over the star CTEs.
+def _q(p: float) -> str:
+    return f"quantile_cont(CAST(valor_centavos AS DOUBLE), {p}) / 100.0"
+
+
+_ANCHORS = "anchors AS (SELECT ano_referencia, max(date_key) AS date_key FROM dim_date GROUP BY 1)"
+_SNAPSHOT = "(SELECT max(date_key) FROM dim_date)"
+
+COVERAGE_COUNTS_SQL = STAR_SQL_CTES + """
+SELECT date_key, count(DISTINCT vehicle_key) AS qtd_veiculos, count(DISTINCT codigo_fipe) AS qtd_cod_fipe,
+       count(DISTINCT nome_marca) AS qtd_marcas FROM fv GROUP BY 1 ORDER BY 1
+"""
+
+MEDIAN_PRICE_SQL = STAR_SQL_CTES + f"""
+SELECT nome_marca, {_q(0.5)} AS mediana_preco FROM fv GROUP BY 1
+"""
+
+PERIOD_END_COVERAGE_SQL = STAR_SQL_CTES + f""", {_ANCHORS}
+SELECT a.ano_referencia, count(DISTINCT vehicle_key) AS qtd_veiculos_periodo,
+       count(DISTINCT codigo_fipe) AS qtd_cod_fipe_periodo, count(DISTINCT nome_marca) AS qtd_marcas_periodo
+FROM fv JOIN anchors a USING (date_key) GROUP BY 1 ORDER BY 1
+"""
+
+PERIOD_END_MEDIAN_SQL = STAR_SQL_CTES + f""", {_ANCHORS}
+SELECT a.ano_referencia, {_q(0.5)} AS mediana_preco_periodo
+FROM fv JOIN anchors a USING (date_key) GROUP BY 1 ORDER BY 1
+"""
+
+PERIOD_END_SPREAD_SQL = STAR_SQL_CTES + f""", {_ANCHORS}
+SELECT a.ano_referencia, {_q(0.25)} AS preco_q1_periodo, {_q(0.75)} AS preco_q3_periodo,
+       min(valor_centavos) / 100.0 AS preco_min_periodo, max(valor_centavos) / 100.0 AS preco_max_periodo
+FROM fv JOIN anchors a USING (date_key) GROUP BY 1 ORDER BY 1
+"""
+
+SNAPSHOT_COUNT_SQL = STAR_SQL_CTES + f"""
+SELECT nome_marca, count(DISTINCT vehicle_key) AS qtd_veiculos_snapshot
+FROM fv WHERE date_key = {_SNAPSHOT} GROUP BY 1
+"""
+
+SNAPSHOT_DISTRIBUTION_SQL = STAR_SQL_CTES + f"""
+SELECT tipo_veiculo, min(valor_centavos) / 100.0 AS preco_min_snapshot, {_q(0.25)} AS preco_q1,
+       {_q(0.5)} AS preco_mediana_snapshot, {_q(0.75)} AS preco_q3, max(valor_centavos) / 100.0 AS preco_max_snapshot
+FROM fv WHERE date_key = {_SNAPSHOT} GROUP BY 1
+"""
+
+
+def _growth_sql(distinct_of: str, select: str) -> str:
+    """Yearly growth: months of a year against the same months shifted back 12."""
+    return STAR_SQL_CTES + f""",
+buckets AS (SELECT date_key, CAST(ano_referencia AS VARCHAR) AS bucket,
+                   ano_referencia * 12 + mes_referencia - 1 AS i FROM dim_date),
+cur AS (SELECT b.bucket, count(DISTINCT fv.{distinct_of}) AS n FROM fv JOIN buckets b USING (date_key) GROUP BY 1),
+prev AS (SELECT b.bucket, count(DISTINCT fv.{distinct_of}) AS n FROM fv
+         JOIN buckets b ON fv.date_key = CAST(((b.i - 12) // 12) * 100 + (b.i - 12) % 12 + 1 AS INTEGER)
+         GROUP BY 1),
+g AS (SELECT DISTINCT bucket FROM buckets)
+SELECT g.bucket, COALESCE(cur.n, 0) AS current_count, prev.n AS previous_count, {select}
+FROM g LEFT JOIN cur USING (bucket) LEFT JOIN prev USING (bucket) ORDER BY 1
+"""
+
+
+_PCT = "CASE WHEN prev.n > 0 THEN (COALESCE(cur.n, 0) - prev.n) / prev.n END AS pct"
+CONFIG_GROWTH_PCT_SQL = _growth_sql("vehicle_key", _PCT)
+CODE_GROWTH_PCT_SQL = _growth_sql("codigo_fipe", _PCT)
+CONFIG_GROWTH_ABS_SQL = _growth_sql(
+    "vehicle_key", "CAST(COALESCE(cur.n, 0) - COALESCE(prev.n, 0) AS BIGINT) AS change")
+
+_RATES = """rates AS (
+  SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key, max(CAST(trim(valor) AS DOUBLE) / 100.0) AS r
+  FROM (SELECT strptime(data, '%d/%m/%Y')::DATE AS d, valor FROM inflation_rates)
+  WHERE d >= DATE '2001-01-01' GROUP BY 1
+)"""
+
+COMPOUNDED_INFLATION_SQL = STAR_SQL_CTES + f""", {_RATES}
+SELECT d.ano_referencia, CASE WHEN count(r.r) > 0 THEN product(1 + r.r) - 1 END AS ipca_acumulado
+FROM dim_date d LEFT JOIN rates r USING (date_key) GROUP BY 1 ORDER BY 1
+"""
+
+INFLATION_FOR_RANGE_SQL = STAR_SQL_CTES + f""", {_RATES}
+SELECT CASE WHEN count(r.r) > 0 THEN product(1 + r.r) - 1 END AS ipca_acumulado
+FROM dim_date d LEFT JOIN rates r USING (date_key)
+"""
+
+LOG_MEDIAN_PRICE_SQL = STAR_SQL_CTES + f""",
+m AS (SELECT nome_marca, {_q(0.5)} AS med FROM fv WHERE date_key = (SELECT max(date_key) FROM fact) GROUP BY 1)
+SELECT b.nome_marca, log10(COALESCE(m.med, 0) + 1) AS preco_mediano_log
+FROM (SELECT DISTINCT nome_marca FROM dim_vehicle) b LEFT JOIN m USING (nome_marca)
+"""
+
+_BAND_CASE = """CASE WHEN valor_centavos < 2500000 THEN 1 WHEN valor_centavos < 5000000 THEN 2
+  WHEN valor_centavos < 10000000 THEN 3 WHEN valor_centavos < 20000000 THEN 4
+  WHEN valor_centavos < 50000000 THEN 5 WHEN valor_centavos < 100000000 THEN 6 ELSE 7 END"""
+_BAND_LABELS = "[" + ", ".join(f"'{label}'" for _, _, label in C.PRICE_BANDS) + "]"
+
+PRICE_BANDS_SQL = STAR_SQL_CTES + f"""
+SELECT date_key, vehicle_key, ({_BAND_LABELS})[{_BAND_CASE}] AS faixa_preco,
+       CAST({_BAND_CASE} AS INTEGER) AS faixa_preco_ordem FROM fact
+"""
+
+CALENDAR_ATTRIBUTES_SQL = STAR_SQL_CTES + """
+SELECT date_key, make_date(ano_referencia, mes_referencia, 1) AS data,
+       CAST(ano_referencia AS VARCHAR) || ' ' || trimestre AS ano_trimestre,
+       strftime(make_date(ano_referencia, mes_referencia, 1), '%Y/%b') AS mes_ano
+FROM dim_date ORDER BY 1
+"""
+
+VEHICLE_ATTRIBUTES_SQL = STAR_SQL_CTES + """
+SELECT vehicle_key, upper(tipo_veiculo[1]) || lower(tipo_veiculo[2:]) AS tipo_veiculo,
+       nome_marca || ' | ' || nome_modelo AS marca_modelo FROM dim_vehicle
+"""

@@ -210,3 +210,142 @@ def fuel_drift(bronze: DataFrame, limit: int = 50) -> DataFrame:
     top = _numbered(counts, [F.asc(C.CODE), F.asc(C.FUEL_CODE), F.asc(C.FUEL_NAME)], limit)
     return top.select("row_position", C.CODE, C.FUEL_CODE, C.FUEL_NAME, "occurrences",
                       "first_year", "last_year").orderBy("row_position")
+
+
+# Reference SQL (DuckDB) over the raw ``price_history`` view.
+_COLUMNS_SQL = ["tipo_veiculo", "codigo_fipe", "nome_modelo", "nome_marca", "nome_combustivel",
+                "sigla_combustivel", "ano_modelo", "zero_km", "valor_centavos", "valor_formatado",
+                "mes_referencia", "ano_referencia"]
+_MY_SQL = "CASE WHEN isnan(ano_modelo) THEN NULL ELSE ano_modelo END"
+
+
+def _stats_sql(x: str) -> str:
+    return (f"count({x}) AS n, avg({x}) AS mean, stddev_samp({x}) AS std, CAST(min({x}) AS DOUBLE) AS min, "
+            f"quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, quantile_cont({x}, 0.75) AS q75, "
+            f"CAST(max({x}) AS DOUBLE) AS max")
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(ano_modelo)' if c == 'ano_modelo' else ''}) AS null_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL{' OR isnan(ano_modelo)' if c == 'ano_modelo' else ''}) / count(*) AS null_pct "
+    f"FROM price_history" for c in _COLUMNS_SQL)
+
+NULL_CROSSTAB_SQL = f"""
+SELECT zero_km, year_missing, grouping(zero_km, year_missing) > 0 AS is_margin, count(*) AS rows
+FROM (SELECT zero_km, {_MY_SQL} IS NULL AS year_missing FROM price_history)
+GROUP BY CUBE (zero_km, year_missing)
+"""
+
+MONTHLY_VOLUME_SQL = """
+WITH p AS (SELECT ano_referencia, mes_referencia, count(*) AS rows FROM price_history
+           WHERE ano_referencia IS NOT NULL AND mes_referencia BETWEEN 1 AND 12 GROUP BY 1, 2)
+SELECT *, 100.0 * (rows / lag(rows) OVER (ORDER BY ano_referencia, mes_referencia) - 1) AS pct_change
+FROM p ORDER BY 1, 2
+"""
+
+VOLUME_STATS_SQL = f"""
+WITH v AS ({MONTHLY_VOLUME_SQL})
+SELECT 'rows' AS measure, {_stats_sql("CAST(rows AS DOUBLE)")} FROM v
+UNION ALL SELECT 'pct_change', {_stats_sql("pct_change")} FROM v
+"""
+
+DOMAIN_PROFILE_SQL = """
+SELECT 'tipo_veiculo' AS attribute, tipo_veiculo AS value, count(*) AS rows FROM price_history GROUP BY 2
+UNION ALL
+SELECT 'fuel', COALESCE(sigla_combustivel, 'null') || '=' || COALESCE(nome_combustivel, 'null'), count(*)
+FROM price_history GROUP BY 2
+"""
+
+_WS_SQL = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CODE_PROFILE_SQL = f"""
+SELECT count(*) FILTER (WHERE codigo_fipe IS NULL) AS null_codes,
+       count(*) FILTER (WHERE length(codigo_fipe) <> 8) AS bad_length,
+       count(*) FILTER (WHERE NOT regexp_full_match(codigo_fipe, '[0-9]{{6}}-[0-9]')) AS off_pattern,
+       count(*) FILTER (WHERE regexp_replace(codigo_fipe, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') <> codigo_fipe) AS padded,
+       count(DISTINCT codigo_fipe) AS distinct_codes
+FROM price_history
+"""
+
+MODEL_YEAR_GAP_SQL = f"""
+SELECT {_stats_sql("gap")} FROM (SELECT CAST({_MY_SQL} - ano_referencia AS DOUBLE) AS gap FROM price_history)
+WHERE gap IS NOT NULL
+"""
+
+GRAIN_PROFILE_SQL = f"""
+WITH g AS (SELECT count(*) AS n FROM price_history
+           GROUP BY ano_referencia, mes_referencia, codigo_fipe, {_MY_SQL}, sigla_combustivel)
+SELECT n AS group_size, count(*) AS groups, n * count(*) AS rows FROM g GROUP BY n ORDER BY 1
+"""
+
+_DEDUP_SQL = "SELECT DISTINCT * FROM price_history"
+
+DUPLICATE_PROFILE_SQL = f"""
+WITH c AS (SELECT count(*) AS n FROM price_history GROUP BY {", ".join(_COLUMNS_SQL)}),
+d AS (SELECT count(*) AS n FROM ({_DEDUP_SQL})
+      GROUP BY ano_referencia, mes_referencia, codigo_fipe, {_MY_SQL}, sigla_combustivel)
+SELECT (SELECT COALESCE(sum(n), 0) FROM c WHERE n > 1) AS rows_in_duplicate_groups,
+       (SELECT COALESCE(sum(n - 1), 0) FROM c WHERE n > 1) AS excess_copies,
+       (SELECT COALESCE(sum(n), 0) FROM d WHERE n > 1) AS collision_rows
+"""
+
+_NON_GRAIN_SQL = ["tipo_veiculo", "nome_modelo", "nome_marca", "nome_combustivel", "zero_km",
+                  "valor_centavos", "valor_formatado"]
+
+COLLISION_ATTRIBUTION_SQL = "WITH g AS (SELECT count(*) AS n, " + ", ".join(
+    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS d_{c}" for c in _NON_GRAIN_SQL
+) + f" FROM ({_DEDUP_SQL}) GROUP BY ano_referencia, mes_referencia, codigo_fipe, {_MY_SQL}, sigla_combustivel) " + \
+    " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE n > 1 AND d_{c} > 1) AS groups_varying FROM g"
+                       for c in _NON_GRAIN_SQL)
+
+_CARD_SQL = ["nome_marca", "nome_modelo", "tipo_veiculo", "sigla_combustivel", "nome_combustivel"]
+
+ATTRIBUTE_CARDINALITY_SQL = "WITH p AS (SELECT codigo_fipe, " + ", ".join(
+    f"count(DISTINCT {a}) AS {a}" for a in _CARD_SQL) + " FROM price_history WHERE codigo_fipe IS NOT NULL GROUP BY 1) " + \
+    " UNION ALL ".join(f"SELECT '{a}' AS attribute, count(*) AS codes, avg({a}) AS mean, max({a}) AS max, "
+                       f"count(*) FILTER (WHERE {a} > 1) AS codes_with_several FROM p" for a in _CARD_SQL)
+
+BRAND_DRIFT_SQL = """
+WITH r AS (SELECT * FROM price_history WHERE codigo_fipe IS NOT NULL AND nome_marca IS NOT NULL),
+c AS (SELECT codigo_fipe FROM r GROUP BY 1 HAVING count(DISTINCT nome_marca) > 1)
+SELECT codigo_fipe, nome_marca, count(*) AS occurrences, min(ano_referencia) AS first_year,
+       max(ano_referencia) AS last_year
+FROM r WHERE codigo_fipe IN (SELECT codigo_fipe FROM c) GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MODEL_NAME_DRIFT_SQL = """
+WITH r AS (SELECT * FROM price_history WHERE codigo_fipe IS NOT NULL AND nome_modelo IS NOT NULL),
+c AS (SELECT codigo_fipe FROM r GROUP BY 1 HAVING count(DISTINCT nome_modelo) > 1),
+o AS (SELECT codigo_fipe, nome_modelo, count(*) AS occurrences FROM r
+      WHERE codigo_fipe IN (SELECT codigo_fipe FROM c) GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY codigo_fipe, occurrences DESC, nome_modelo) AS INTEGER) AS row_position, *
+FROM o ORDER BY row_position LIMIT 50
+"""
+
+FUEL_DRIFT_SQL = """
+WITH r AS (SELECT * FROM price_history WHERE codigo_fipe IS NOT NULL AND sigla_combustivel IS NOT NULL
+           AND nome_combustivel IS NOT NULL),
+c AS (SELECT codigo_fipe FROM r GROUP BY 1 HAVING count(DISTINCT (sigla_combustivel, nome_combustivel)) > 1),
+o AS (SELECT codigo_fipe, sigla_combustivel, nome_combustivel, count(*) AS occurrences,
+             min(ano_referencia) AS first_year, max(ano_referencia) AS last_year
+      FROM r WHERE codigo_fipe IN (SELECT codigo_fipe FROM c) GROUP BY 1, 2, 3)
+SELECT CAST(row_number() OVER (ORDER BY codigo_fipe, sigla_combustivel, nome_combustivel) AS INTEGER) AS row_position, *
+FROM o ORDER BY row_position LIMIT 50
+"""
+
+def _price_anomalies_sql() -> str:
+    from pricelake.operators.quality import PRICE_TEXT_SQL, row_rule_sql
+    return PRICE_ANOMALIES_TEMPLATE.replace("__PRICE_TEXT__", PRICE_TEXT_SQL).replace(
+        "__TEXT_RULE__", row_rule_sql("raw")["DQ-PRICE-002"])
+
+
+PRICE_ANOMALIES_TEMPLATE = f"""
+WITH raw AS (SELECT *, {_MY_SQL} AS my, __PRICE_TEXT__ AS price_text FROM price_history),
+m AS (SELECT count(*) FILTER (WHERE __TEXT_RULE__) AS text_mismatch_rows FROM raw)
+SELECT codigo_fipe, ano_modelo, sigla_combustivel, valor_centavos, valor_formatado, mes_referencia,
+       ano_referencia, m.text_mismatch_rows FROM raw, m WHERE valor_centavos <= 0
+"""
+
+
+PRICE_ANOMALIES_SQL = _price_anomalies_sql()

@@ -177,3 +177,115 @@ def dq_gate(report: DataFrame) -> DataFrame:
 def failed_rules(report: DataFrame) -> str:
     """Failed rule ids joined by '|' in report order ('' when all pass)."""
     return "|".join(r["rule"] for r in report.where(~F.col("passed")).select("rule").collect())
+
+
+# Reference SQL (DuckDB): the same split stated as set logic over the raw
+# ``price_history`` view.  Shared CTEs; queries append their final SELECT.
+_WS = r"[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+PRICE_TEXT_SQL = ("regexp_replace(replace(replace(replace(valor_formatado, 'R$', ''), '.', ''), ',', '.'), "
+                  f"'^{_WS}+|{_WS}+$', '', 'g')")
+MODEL_YEAR_SQL = "CASE WHEN isnan(ano_modelo) THEN NULL ELSE ano_modelo END"
+
+
+def row_rule_sql(a: str) -> dict[str, str]:
+    """Row rules over a relation alias carrying ``my`` and ``price_text``."""
+    nulls = " OR ".join(f"{a}.{c} IS NULL" for c in C.NON_NULL_COLUMNS)
+    return {
+        "DQ-NULL-001": f"({nulls})",
+        "DQ-NULL-002": f"COALESCE({a}.zero_km <> ({a}.my IS NULL), false)",
+        "DQ-TIME-001": f"COALESCE(NOT ({a}.mes_referencia BETWEEN 1 AND 12), true)",
+        "DQ-TIME-002": f"COALESCE({a}.my > {a}.ano_referencia + 1, false)",
+        "DQ-CODE-001": f"NOT COALESCE(regexp_full_match({a}.codigo_fipe, '[0-9]{{6}}-[0-9]'), false)",
+        "DQ-PRICE-001": f"COALESCE({a}.valor_centavos <= 0, true)",
+        "DQ-PRICE-002": (f"COALESCE(round_even(TRY_CAST(CASE WHEN regexp_full_match({a}.price_text, "
+                         f"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN {a}.price_text END "
+                         f"AS DOUBLE) * 100, 0) <> CAST({a}.valor_centavos AS DOUBLE), true)"),
+    }
+
+
+_FLAGS = ",\n    ".join(f"{expr} AS \"{rule}\"" for rule, expr in row_rule_sql("d").items())
+_REASONS = ", ".join(f"CASE WHEN \"{r}\" THEN '{r}' END" for r in C.REASON_ORDER)
+
+SPLIT_SQL_CTES = f"""
+WITH bronze AS (
+  SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS source_index, * FROM price_history
+),
+raw AS (
+  SELECT *, {MODEL_YEAR_SQL} AS my, {PRICE_TEXT_SQL} AS price_text FROM bronze
+),
+copy_groups AS (
+  SELECT tipo_veiculo, codigo_fipe, nome_modelo, nome_marca, nome_combustivel, sigla_combustivel,
+         ano_modelo, zero_km, valor_centavos, valor_formatado, mes_referencia, ano_referencia,
+         min(source_index) AS source_index, count(*) AS copies
+  FROM bronze GROUP BY ALL
+),
+deduped AS (
+  SELECT *, {MODEL_YEAR_SQL} AS my, {PRICE_TEXT_SQL} AS price_text FROM copy_groups
+),
+fuel_conflicts AS (
+  SELECT sigla_combustivel, true AS hit FROM bronze GROUP BY sigla_combustivel
+  HAVING count(DISTINCT nome_combustivel) + max(CASE WHEN nome_combustivel IS NULL THEN 1 ELSE 0 END) > 1
+),
+grain_counts AS (
+  SELECT ano_referencia, mes_referencia, codigo_fipe, my, sigla_combustivel, count(*) AS n
+  FROM deduped GROUP BY ano_referencia, mes_referencia, codigo_fipe, my, sigla_combustivel
+),
+flagged AS (
+  SELECT d.*,
+    {_FLAGS},
+    COALESCE(f.hit, false) AS "DQ-FUEL-001",
+    COALESCE(g.n > 1, false) AS "DQ-GRAIN-001"
+  FROM deduped d
+  LEFT JOIN fuel_conflicts f ON d.sigla_combustivel IS NOT DISTINCT FROM f.sigla_combustivel
+  LEFT JOIN grain_counts g
+    ON d.ano_referencia IS NOT DISTINCT FROM g.ano_referencia
+   AND d.mes_referencia IS NOT DISTINCT FROM g.mes_referencia
+   AND d.codigo_fipe IS NOT DISTINCT FROM g.codigo_fipe
+   AND d.my IS NOT DISTINCT FROM g.my
+   AND d.sigla_combustivel IS NOT DISTINCT FROM g.sigla_combustivel
+),
+tagged AS (
+  SELECT *, concat_ws('|', {_REASONS}) AS dq_reasons FROM flagged
+),
+silver AS (
+  SELECT source_index, tipo_veiculo, codigo_fipe, nome_modelo, nome_marca, nome_combustivel,
+         sigla_combustivel, CAST(my AS BIGINT) AS ano_modelo, zero_km, valor_centavos, valor_formatado,
+         mes_referencia, ano_referencia, make_date(ano_referencia, mes_referencia, 1) AS data_referencia
+  FROM tagged WHERE dq_reasons = ''
+)
+"""
+
+QUARANTINE_REASONS_SQL = SPLIT_SQL_CTES + "SELECT source_index, dq_reasons FROM tagged"
+
+
+def _report_sql() -> str:
+    """Reference SQL (DuckDB) for the report, with the same message wording."""
+    counts = ", ".join(f"count(*) FILTER (WHERE {expr}) AS \"{rule}\""
+                       for rule, expr in row_rule_sql("raw").items())
+    meta = ", ".join(f"({i}, '{r}', '{sev}', '{act}', '{_DESCRIPTIONS[r]}')"
+                     for i, (r, sev, act) in enumerate(C.RULES))
+    picks = " ".join(f"WHEN '{r}' THEN c.\"{r}\"" for r, _, _ in C.RULES[1:])
+    return SPLIT_SQL_CTES + f""",
+rc AS (SELECT {counts} FROM raw),
+dc AS (SELECT COALESCE(sum(copies) FILTER (WHERE copies > 1), 0) AS "DQ-DUP-001" FROM copy_groups),
+gc AS (SELECT COALESCE(sum(n) FILTER (WHERE n > 1), 0) AS "DQ-GRAIN-001" FROM grain_counts),
+fc AS (SELECT count(*) AS "DQ-FUEL-001" FROM bronze b
+       JOIN fuel_conflicts f ON b.sigla_combustivel IS NOT DISTINCT FROM f.sigla_combustivel),
+c AS (SELECT * FROM rc, dc, gc, fc),
+meta(pos, rule, severity, action, description) AS (VALUES {meta}),
+r AS (SELECT m.pos, m.rule, m.severity, m.action, m.description,
+             CAST(CASE m.rule WHEN 'DQ-SCHEMA-001' THEN 0 {picks} END AS BIGINT) AS invalid_rows
+      FROM meta m, c)
+SELECT rule, invalid_rows = 0 AS passed, invalid_rows, severity, action,
+       CASE WHEN invalid_rows = 0 THEN 'NONE' ELSE action END AS effective_action,
+       CASE WHEN rule = 'DQ-SCHEMA-001' AND invalid_rows = 0 THEN 'All required columns are present.'
+            WHEN invalid_rows = 0 THEN 'No rows break ' || rule || '.'
+            ELSE CAST(invalid_rows AS VARCHAR) || ' ' || description || '.' END AS message
+FROM r ORDER BY pos
+"""
+
+
+DQ_REPORT_SQL = _report_sql()
+
+DQ_GATE_SQL = "SELECT rule, invalid_rows, effective_action FROM (" + DQ_REPORT_SQL + ") WHERE NOT passed"

@@ -105,3 +105,59 @@ def pending_periods(landings: DataFrame, silver: DataFrame) -> DataFrame:
     landed = landings.where(R.valid_period()).select(*PERIOD).distinct()
     held = silver.select(*PERIOD).distinct()
     return landed.join(held, PERIOD, "left_anti").orderBy(*PERIOD)
+
+
+# Reference SQL (DuckDB) over the landed tables.
+_VALID_SQL = "ano_referencia IS NOT NULL AND mes_referencia BETWEEN 1 AND 12"
+
+PERIOD_WATERMARK_SQL = f"""
+SELECT max_p.ano_referencia, max_p.mes_referencia FROM (
+  SELECT max({{'ano_referencia': ano_referencia, 'mes_referencia': mes_referencia}}) AS max_p
+  FROM price_history WHERE {_VALID_SQL})
+"""
+
+PERIOD_INVENTORY_SQL = f"""
+WITH t AS (
+  SELECT release_tag, count(*) AS rows,
+         count(DISTINCT CASE WHEN {_VALID_SQL} THEN ano_referencia * 100 + mes_referencia END) AS periods,
+         max(CASE WHEN {_VALID_SQL} THEN ano_referencia * 100 + mes_referencia END) AS k
+  FROM price_monthly GROUP BY 1),
+s AS (SELECT *, periods = 1 AS single_period, CASE WHEN periods = 1 THEN k END AS sk FROM t)
+SELECT release_tag, rows, periods, CAST(CASE WHEN single_period THEN k // 100 END AS INTEGER) AS ano_referencia,
+       CAST(CASE WHEN single_period THEN k % 100 END AS INTEGER) AS mes_referencia, single_period,
+       COALESCE(count(sk) OVER (PARTITION BY sk) > 1, false) AS held_twice
+FROM s
+"""
+
+_RELEASED_SQL = """released AS (
+  SELECT CAST(regexp_extract(tag_name, '^v([0-9]{4})[.]([0-9]{2})[.]([0-9]+)$', 1) AS INTEGER) AS ano_referencia,
+         CAST(regexp_extract(tag_name, '^v([0-9]{4})[.]([0-9]{2})[.]([0-9]+)$', 2) AS INTEGER) AS mes_referencia,
+         CAST(regexp_extract(tag_name, '^v([0-9]{4})[.]([0-9]{2})[.]([0-9]+)$', 3) AS INTEGER) AS patch, tag_name
+  FROM price_releases WHERE NOT draft AND regexp_full_match(tag_name, 'v[0-9]{4}[.][0-9]{2}[.][0-9]+')
+),
+latest AS (
+  SELECT ano_referencia, mes_referencia, max(patch) AS patch, arg_max(tag_name, patch) AS tag_name
+  FROM released WHERE ano_referencia >= 2000 AND mes_referencia BETWEEN 1 AND 12 GROUP BY 1, 2
+)"""
+
+LATEST_RELEASE_SQL = "WITH " + _RELEASED_SQL + " SELECT * FROM latest ORDER BY 1, 2"
+
+_MARK_SQL = f"""mark AS (
+  SELECT max(ano_referencia * 100 + mes_referencia) AS k FROM price_history WHERE {_VALID_SQL}
+)"""
+
+MISSING_PERIODS_SQL = "WITH " + _RELEASED_SQL + ", " + _MARK_SQL + f"""
+SELECT ano_referencia, mes_referencia FROM latest
+WHERE ano_referencia * 100 + mes_referencia > (SELECT k FROM mark)
+  AND ano_referencia * 100 + mes_referencia NOT IN (
+      SELECT ano_referencia * 100 + mes_referencia FROM price_monthly WHERE {_VALID_SQL})
+ORDER BY 1, 2
+"""
+
+RELEASE_GAPS_SQL = "WITH " + _RELEASED_SQL + ", " + _MARK_SQL + """,
+bounds AS (SELECT ((SELECT k FROM mark) // 100) * 12 + (SELECT k FROM mark) % 100 AS lo,
+                  max(ano_referencia * 12 + mes_referencia - 1) AS hi FROM latest),
+months AS (SELECT unnest(range(lo, hi + 1)) AS i FROM bounds WHERE lo IS NOT NULL AND hi IS NOT NULL AND lo <= hi)
+SELECT CAST(i // 12 AS INTEGER) AS ano_referencia, CAST(i % 12 + 1 AS INTEGER) AS mes_referencia FROM months
+WHERE i NOT IN (SELECT ano_referencia * 12 + mes_referencia - 1 FROM latest) ORDER BY 1, 2
+"""

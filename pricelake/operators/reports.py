@@ -18,7 +18,7 @@ from pricelake.functions import labels as L
 from pricelake.functions.periods import bucket_label
 from pricelake.operators import measures as M
 from pricelake.operators.joins import join_null_safe
-from pricelake.operators.star import Star
+from pricelake.operators.star import STAR_SQL_CTES, Star
 from pricelake.operators.views import fact_with_vehicle
 from pricelake.session import shared_dir
 
@@ -262,3 +262,119 @@ def slice_rows(star: Star, months: tuple[int, int] | None = None, types: list[st
     return fact.join(vehicles, C.VEHICLE_KEY)
 
 
+
+
+# Reference SQL (DuckDB) over the star CTEs.
+def _q(p: float) -> str:
+    return f"quantile_cont(CAST(valor_centavos AS DOUBLE), {p}) / 100.0"
+
+
+_SNAP = "snap AS (SELECT * FROM fv WHERE date_key = (SELECT max(date_key) FROM dim_date))"
+_FIVE = (f"min(valor_centavos) / 100.0 AS preco_min, {_q(0.25)} AS preco_q1, {_q(0.5)} AS preco_mediana, "
+         f"{_q(0.75)} AS preco_q3, max(valor_centavos) / 100.0 AS preco_max")
+
+MARKET_KPIS_SQL = STAR_SQL_CTES + f""", {_SNAP}
+SELECT {_q(0.5)} AS mediana_preco, count(DISTINCT vehicle_key) AS qtd_veiculos,
+       count(DISTINCT codigo_fipe) AS qtd_cod_fipe, count(DISTINCT nome_marca) AS qtd_marcas FROM snap
+"""
+
+TYPE_MIX_SQL = STAR_SQL_CTES + f""", {_SNAP}
+SELECT tipo_veiculo, count(DISTINCT vehicle_key) AS qtd_veiculos,
+       count(DISTINCT vehicle_key) / (SELECT count(DISTINCT vehicle_key) FROM snap) AS share
+FROM snap GROUP BY 1
+"""
+
+MEDIAN_BY_TYPE_SQL = STAR_SQL_CTES + f""", {_SNAP}
+SELECT tipo_veiculo, {_q(0.5)} AS mediana_preco_periodo FROM snap GROUP BY 1
+"""
+
+TOP_BRANDS_BY_VARIETY_SQL = STAR_SQL_CTES + f""", {_SNAP},
+b AS (SELECT nome_marca, count(DISTINCT vehicle_key) AS qtd_veiculos FROM snap GROUP BY 1),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY qtd_veiculos DESC) AS INTEGER) AS brand_rank FROM b)
+SELECT * FROM r WHERE brand_rank <= 10
+"""
+
+PRICE_BAND_DISTRIBUTION_SQL = STAR_SQL_CTES + """,
+snap AS (SELECT *, CAST(CASE WHEN valor_centavos < 2500000 THEN 1 WHEN valor_centavos < 5000000 THEN 2
+  WHEN valor_centavos < 10000000 THEN 3 WHEN valor_centavos < 20000000 THEN 4
+  WHEN valor_centavos < 50000000 THEN 5 WHEN valor_centavos < 100000000 THEN 6 ELSE 7 END AS INTEGER) AS o
+  FROM fv WHERE date_key = (SELECT max(date_key) FROM dim_date)),
+b AS (SELECT o AS faixa_preco_ordem, count(DISTINCT vehicle_key) AS qtd_veiculos FROM snap GROUP BY 1)
+SELECT faixa_preco_ordem, """ + "([" + ", ".join(f"'{label}'" for _, _, label in C.PRICE_BANDS) + """])[faixa_preco_ordem] AS faixa_preco,
+       qtd_veiculos, qtd_veiculos / sum(qtd_veiculos) OVER () AS share FROM b ORDER BY 1
+"""
+
+MEDIAN_PRICE_TREND_SQL = STAR_SQL_CTES + f"""
+SELECT CAST(date_key // 100 AS VARCHAR) AS bucket, {_q(0.5)} AS mediana_preco FROM fv GROUP BY 1 ORDER BY 1
+"""
+
+TYPE_COMPOSITION_TREND_SQL = STAR_SQL_CTES + """,
+b AS (SELECT CAST(date_key // 100 AS VARCHAR) AS bucket, tipo_veiculo, count(DISTINCT vehicle_key) AS qtd_veiculos
+      FROM fv GROUP BY 1, 2)
+SELECT *, qtd_veiculos / sum(qtd_veiculos) OVER (PARTITION BY bucket) AS share FROM b
+"""
+
+BRAND_POSITIONING_SQL = STAR_SQL_CTES + f""", {_SNAP}
+SELECT nome_marca, count(DISTINCT vehicle_key) AS qtd_veiculos, {_q(0.5)} AS mediana_preco,
+       count(DISTINCT codigo_fipe) AS qtd_cod_fipe, {_q(0.25)} AS preco_q1, {_q(0.75)} AS preco_q3
+FROM snap GROUP BY 1
+"""
+
+BRAND_PRICE_DISTRIBUTION_SQL = STAR_SQL_CTES + f""", {_SNAP},
+b AS (SELECT nome_marca, count(DISTINCT vehicle_key) AS qtd_veiculos FROM snap GROUP BY 1),
+r AS (SELECT *, rank() OVER (ORDER BY qtd_veiculos DESC) AS k FROM b)
+SELECT r.nome_marca, r.qtd_veiculos, {_FIVE}
+FROM snap JOIN r USING (nome_marca) WHERE r.k <= 15 GROUP BY r.nome_marca, r.qtd_veiculos
+"""
+
+BRAND_MODEL_FUEL_DRILLDOWN_SQL = STAR_SQL_CTES + f""", {_SNAP},
+lv AS (
+  SELECT 1 AS level, nome_marca, NULL::VARCHAR AS nome_modelo, NULL::VARCHAR AS nome_combustivel, * EXCLUDE (nome_marca, nome_modelo, nome_combustivel) FROM snap
+  UNION ALL SELECT 2, nome_marca, nome_modelo, NULL::VARCHAR, * EXCLUDE (nome_marca, nome_modelo, nome_combustivel) FROM snap
+  UNION ALL SELECT 3, nome_marca, nome_modelo, nome_combustivel, * EXCLUDE (nome_marca, nome_modelo, nome_combustivel) FROM snap
+),
+yr AS (
+  SELECT 1 AS level, nome_marca, NULL::VARCHAR AS nome_modelo, NULL::VARCHAR AS nome_combustivel,
+         min(ano_modelo) AS ano_modelo_min, max(ano_modelo) AS ano_modelo_max FROM dim_vehicle GROUP BY 1, 2, 3, 4
+  UNION ALL SELECT 2, nome_marca, nome_modelo, NULL, min(ano_modelo), max(ano_modelo) FROM dim_vehicle GROUP BY 1, 2, 3, 4
+  UNION ALL SELECT 3, nome_marca, nome_modelo, nome_combustivel, min(ano_modelo), max(ano_modelo)
+  FROM dim_vehicle GROUP BY 1, 2, 3, 4
+),
+agg AS (
+  SELECT CAST(level AS INTEGER) AS level, nome_marca, nome_modelo, nome_combustivel,
+         count(DISTINCT vehicle_key) AS qtd_veiculos, count(DISTINCT codigo_fipe) AS qtd_cod_fipe, {_FIVE}
+  FROM lv GROUP BY 1, 2, 3, 4
+)
+SELECT agg.level, agg.nome_marca, agg.nome_modelo, agg.nome_combustivel, qtd_veiculos, qtd_cod_fipe,
+       ano_modelo_min, ano_modelo_max, preco_min, preco_q1, preco_mediana, preco_q3, preco_max
+FROM agg LEFT JOIN yr ON agg.level = yr.level AND agg.nome_marca IS NOT DISTINCT FROM yr.nome_marca
+ AND agg.nome_modelo IS NOT DISTINCT FROM yr.nome_modelo AND agg.nome_combustivel IS NOT DISTINCT FROM yr.nome_combustivel
+"""
+
+PRICE_BY_MODEL_YEAR_SQL = STAR_SQL_CTES + f""", {_SNAP}
+SELECT ano_modelo, {_q(0.5)} AS mediana_preco, count(DISTINCT vehicle_key) AS qtd_veiculos FROM snap GROUP BY 1
+"""
+
+FUEL_MIX_BY_TYPE_SQL = STAR_SQL_CTES + f""", {_SNAP},
+b AS (SELECT tipo_veiculo, nome_combustivel, count(DISTINCT vehicle_key) AS qtd_veiculos FROM snap GROUP BY 1, 2)
+SELECT *, qtd_veiculos / sum(qtd_veiculos) OVER (PARTITION BY tipo_veiculo) AS share FROM b
+"""
+
+PRICE_HEATMAP_SQL = STAR_SQL_CTES + f""", {_SNAP},
+lv AS (
+  SELECT 1 AS level, tipo_veiculo, NULL::VARCHAR AS nome_marca, NULL::VARCHAR AS nome_modelo, nome_combustivel, valor_centavos FROM snap
+  UNION ALL SELECT 2, tipo_veiculo, nome_marca, NULL::VARCHAR, nome_combustivel, valor_centavos FROM snap
+  UNION ALL SELECT 3, tipo_veiculo, nome_marca, nome_modelo, nome_combustivel, valor_centavos FROM snap
+)
+SELECT CAST(level AS INTEGER) AS level, tipo_veiculo, nome_marca, nome_modelo, nome_combustivel,
+       {_q(0.5)} AS mediana_preco, log10({_q(0.5)} + 1) AS preco_mediano_log
+FROM lv GROUP BY 1, 2, 3, 4, 5
+"""
+
+SLICE_SELECTION_SQL = STAR_SQL_CTES + """
+SELECT DISTINCT * FROM (
+  SELECT 'month' AS slicer, ano_mes AS value FROM dim_date
+  UNION ALL SELECT 'type', tipo_veiculo FROM dim_vehicle
+  UNION ALL SELECT 'brand', nome_marca FROM dim_vehicle
+  UNION ALL SELECT 'fuel', nome_combustivel FROM dim_vehicle)
+"""

@@ -115,3 +115,8 @@ def bronze_to_silver(bronze: DataFrame, processed_at: datetime | None = None) ->
         processed_at=processed_at,
         tagged=tagged,
     )
+
+
+# Reference SQL (DuckDB) for the split.
+BRONZE_TO_SILVER_SQL = Q.SPLIT_SQL_CTES + "SELECT * FROM silver"
+

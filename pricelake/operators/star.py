@@ -15,6 +15,7 @@ from pricelake import contract as C
 from pricelake.functions import labels as L
 from pricelake.functions.periods import date_key, key_from_index, month_index
 from pricelake.operators.joins import join_null_safe
+from pricelake.operators.quality import SPLIT_SQL_CTES
 from pricelake.sources.bronze import missing_columns
 
 # Leading code characters that bucket the vehicle keys.  Silver codes are
@@ -156,3 +157,59 @@ def check_silver_for_star(silver: DataFrame) -> tuple[int, int]:
         raise StarBuildError("Silver is missing periods: " + ", ".join(str(g) for g in gaps))
     bounds = silver.agg(F.min(date_key()).alias("lo"), F.max(date_key()).alias("hi")).first()
     return bounds["lo"], bounds["hi"]
+
+
+# Reference SQL (DuckDB): the star built from the split's ``silver`` CTE.
+
+_MONTHS_SQL = "[" + ", ".join(f"'{m}'" for m in C.MONTH_NAMES_PT) + "]"
+
+STAR_SQL_CTES = SPLIT_SQL_CTES + f""",
+dim_date AS (
+  SELECT DISTINCT CAST(ano_referencia * 100 + mes_referencia AS INTEGER) AS date_key,
+         ano_referencia, mes_referencia,
+         printf('%04d-%02d', ano_referencia, mes_referencia) AS ano_mes,
+         'Q' || CAST((mes_referencia - 1) // 3 + 1 AS VARCHAR) AS trimestre,
+         ({_MONTHS_SQL})[mes_referencia] AS nome_mes
+  FROM silver
+),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY codigo_fipe, ano_modelo, zero_km, sigla_combustivel
+                               ORDER BY data_referencia DESC) AS rn
+  FROM silver
+),
+dim_vehicle AS (
+  SELECT CAST(row_number() OVER (ORDER BY codigo_fipe, ano_modelo NULLS LAST, zero_km, sigla_combustivel)
+              AS BIGINT) AS vehicle_key,
+         codigo_fipe, nome_marca, nome_modelo, tipo_veiculo, ano_modelo, zero_km, sigla_combustivel,
+         nome_combustivel
+  FROM latest WHERE rn = 1
+),
+fact AS (
+  SELECT CAST(s.ano_referencia * 100 + s.mes_referencia AS INTEGER) AS date_key, v.vehicle_key,
+         s.valor_centavos
+  FROM silver s JOIN dim_vehicle v
+    ON s.codigo_fipe = v.codigo_fipe AND s.ano_modelo IS NOT DISTINCT FROM v.ano_modelo
+   AND s.zero_km = v.zero_km AND s.sigla_combustivel = v.sigla_combustivel
+),
+fv AS (
+  SELECT f.date_key, f.valor_centavos, v.* FROM fact f JOIN dim_vehicle v USING (vehicle_key)
+)
+"""
+
+DIM_DATE_SQL = STAR_SQL_CTES + "SELECT * FROM dim_date"
+DIM_VEHICLE_SQL = STAR_SQL_CTES + "SELECT * FROM dim_vehicle"
+FACT_PRICES_SQL = STAR_SQL_CTES + "SELECT * FROM fact"
+
+PERIOD_CONTINUITY_SQL = STAR_SQL_CTES + """,
+months AS (SELECT DISTINCT ano_referencia * 12 + mes_referencia - 1 AS i FROM silver),
+calendar AS (SELECT unnest(range(min(i), max(i) + 1)) AS i FROM months)
+SELECT CAST((i // 12) * 100 + i % 12 + 1 AS INTEGER) AS date_key FROM calendar
+WHERE i NOT IN (SELECT i FROM months) ORDER BY 1
+"""
+
+FACT_GRAIN_CHECK_SQL = STAR_SQL_CTES + """,
+g AS (SELECT count(*) AS n FROM silver
+      GROUP BY ano_referencia, mes_referencia, codigo_fipe, ano_modelo, zero_km, sigla_combustivel)
+SELECT CAST(sum(n) AS BIGINT) AS silver_rows, 0 AS missing_columns,
+       CAST(COALESCE(sum(CASE WHEN n > 1 THEN n END), 0) AS BIGINT) AS repeated_rows FROM g
+"""
