@@ -7,12 +7,11 @@ order statistics around it (DuckDB's ``quantile_cont``, Spark's
 
 Spark's ``percentile`` keeps every distinct value of a group in one hash map
 in one task.  Here the values are first counted per (group, value), which
-Spark combines map-side.  Each group's distinct values are then cut into
-value ranges at approximate split points (``percentile_approx``, a bounded
-sketch) so that the running counts are computed per (group, range) in
-parallel; small per-range totals give each range its offset.  Only the rows
-holding a target rank are finally aggregated per group.  The approximate
-splits only balance the work; the result is exact.
+Spark combines map-side.  Each value falls in a fixed, order-preserving value
+range (its binary exponent and four leading mantissa bits, so about sixteen
+ranges per doubling).  Small per-(group, range) totals locate the range that
+holds each target rank; only those ranges are sorted, in parallel, to find
+the exact order statistics.  No step gathers all of a group's values.
 """
 
 from __future__ import annotations
@@ -23,10 +22,26 @@ from pyspark.sql import functions as F
 from pricelake.operators.joins import join_null_safe
 
 _V = "_qv"
+# Sub-ranges per doubling of the value.
+_STEPS = 16
+
+
+def value_range(x: Column) -> Column:
+    """Order-preserving range number of a value: equal values share a range and
+    a larger value never gets a smaller range.
+
+    ``16 * e + floor(16 * |x| / 2^e) - 16`` with ``e = floor(log2 |x|)`` stays
+    monotone even when the floating-point ``log2`` is off by one at a power of
+    two; negatives mirror the positives and zero is range 0.
+    """
+    a = F.abs(x.cast("double"))
+    e = F.floor(F.log2(a))
+    magnitude = _STEPS * (e + 1100) + F.floor(F.lit(float(_STEPS)) * a / F.pow(F.lit(2.0), e)) - _STEPS + 1
+    return (F.when(x > 0, magnitude).when(x < 0, -magnitude).otherwise(F.lit(0))).cast("bigint")
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str | Column,
-                    probs: dict[str, float], ranges: int = 32) -> DataFrame:
+                    probs: dict[str, float]) -> DataFrame:
     """Per group of ``by``: one double column per entry of ``probs``.
 
     Null values are ignored; groups without values are absent.  Group keys
@@ -40,38 +55,36 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str | Column,
         base = base.withColumn("_qall", F.lit(0))
     base = base.where(F.col(_V).isNotNull())
 
-    hist = base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias("_w"))
-    cuts = [i / ranges for i in range(1, ranges)]
-    splits = hist.groupBy(*keys).agg(
-        F.percentile_approx(_V, cuts, 1000).alias("_splits"),
-        F.sum("_w").alias("_n"),
-    )
-    binned = join_null_safe(hist, splits, keys, "inner").withColumn(
-        "_r", F.size(F.filter("_splits", lambda s: s < F.col(_V)))).drop("_splits")
+    hist = (base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias("_w"))
+            .withColumn("_r", value_range(F.col(_V))))
+    totals = hist.groupBy(*keys, "_r").agg(F.sum("_w").alias("_rw"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = totals.select(
+        *keys, "_r", "_rw",
+        F.coalesce(F.sum("_rw").over(before), F.lit(0)).alias("_off"),
+        F.sum("_rw").over(group).alias("_n"))
 
-    totals = binned.groupBy(*keys, "_r").agg(F.sum("_w").alias("_rw"))
-    before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_r", F.coalesce(F.sum("_rw").over(before), F.lit(0)).alias("_off"))
-
-    running = Window.partitionBy(*keys, "_r").orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = binned.withColumn("_end", F.sum("_w").over(running))
-    ranked = join_null_safe(ranked, offsets, keys + ["_r"], "inner")
-    start = F.col("_off") + F.col("_end") - F.col("_w")
-    end = F.col("_off") + F.col("_end")
-
-    def holds(rank: Column) -> Column:
-        return (start <= rank) & (rank < end)
+    def inside(rank: Column, lo: Column, width: Column) -> Column:
+        return (lo <= rank) & (rank < lo + width)
 
     positions = {name: F.lit(float(p)) * (F.col("_n") - 1) for name, p in probs.items()}
-    needed = None
+    wanted = None
+    for pos in positions.values():
+        hit = (inside(F.floor(pos), F.col("_off"), F.col("_rw"))
+               | inside(F.ceil(pos), F.col("_off"), F.col("_rw")))
+        wanted = hit if wanted is None else wanted | hit
+    needed = ranges.where(wanted).select(*keys, "_r", "_off", "_n")
+
+    picked = join_null_safe(hist, needed, keys + ["_r"], "inner")
+    running = Window.partitionBy(*keys, "_r").orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
+    picked = picked.withColumn("_end", F.col("_off") + F.sum("_w").over(running))
+    start = F.col("_end") - F.col("_w")
     aggs = [F.max("_n").alias("_n")]
     for name, pos in positions.items():
-        lo, hi = F.floor(pos), F.ceil(pos)
-        cond = holds(lo) | holds(hi)
-        needed = cond if needed is None else needed | cond
-        aggs.append(F.max(F.when(holds(lo), F.col(_V))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(holds(hi), F.col(_V))).alias(f"_hi_{name}"))
-    picked = ranked.where(needed).groupBy(*keys).agg(*aggs)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when(inside(rank, start, F.col("_w")), F.col(_V))).alias(f"_{side}_{name}"))
+    found = picked.groupBy(*keys).agg(*aggs)
 
     out = []
     for name, p in probs.items():
@@ -79,7 +92,7 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str | Column,
         lo = F.col(f"_lo_{name}").cast("double")
         hi = F.col(f"_hi_{name}").cast("double")
         out.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
-    return picked.select(*[F.col(k) for k in by], *out)
+    return found.select(*[F.col(k) for k in by], *out)
 
 
 def exact_median(df: DataFrame, by: list[str], value: str | Column, name: str = "median") -> DataFrame:

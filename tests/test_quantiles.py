@@ -18,18 +18,17 @@ def test_interpolated_quartiles(spark):
     assert (row["q1"], row["med"], row["q3"]) == (17.5, 25.0, 47.5)
 
 
-@pytest.mark.parametrize("ranges", [1, 4, 32])
-def test_skewed_groups_match_brute_force(spark, ranges):
+def test_skewed_groups_match_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = []
     # Made-up groups: one holds most rows, some values repeat, one group is a single row.
     for g, n in (("hot", 3000), ("a", 40), ("b", 7), ("c", 1)):
-        vals = rng.integers(1, 500, size=n)
+        vals = rng.integers(-300, 5000, size=n)
         rows += [(g, int(v)) for v in vals]
     rows += [(None, 5), (None, 9), ("a", None)]
     df = spark.createDataFrame(rows, "g string, v bigint").repartition(5)
     probs = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p100": 1.0}
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, ranges=ranges).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -46,3 +45,15 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(exact_quantiles(df.repartition(1), ["g"], "v", {"m": 0.5}).collect())
     b = sorted(exact_quantiles(df.repartition(13), ["g"], "v", {"m": 0.5}).collect())
     assert a == b
+
+
+def test_double_values_and_ranges_are_monotone(spark):
+    from pricelake.operators.quantiles import value_range
+    from pyspark.sql import functions as F
+    values = [-1e9, -3.5, -1.0, -0.25, 0.0, 1e-300, 0.24, 0.25, 1.0, 7.999999, 8.0, 8.000001, 1023.0, 1024.0, 9.7e8]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(value_range(F.col("v"))).collect()]
+    assert got == sorted(got)
+    q = exact_quantiles(df, [], "v", {"m": 0.5, "p": 0.3}).first()
+    assert q["m"] == pytest.approx(brute(values, 0.5))
+    assert q["p"] == pytest.approx(brute(values, 0.3))
