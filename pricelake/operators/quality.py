@@ -77,18 +77,20 @@ def grain_counts(deduplicated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_grain_rows"))
 
 
-def tag_reasons(bronze: DataFrame) -> DataFrame:
+def tag_reasons(bronze: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Deduplicated rows with ``dq_reasons`` and ``_copies``.
 
     ``dq_reasons`` joins, in fixed order, the ids of every rule the row breaks;
     it is empty for a clean row.  A grain collision has no winner: every row
     of a colliding group is tagged, clean or not.
     """
-    deduped = copy_groups(bronze).withColumn(_MY, R.model_year())
-    colliding = (grain_counts(deduped.drop(_MY))
+    groups = copy_groups(bronze) if groups is None else groups
+    deduped = groups.withColumn(_MY, R.model_year())
+    colliding = (grain_counts(groups)
                  .where(F.col("_grain_rows") > 1)
                  .select(*GRAIN_KEYS, F.lit(True).alias("_collides")))
-    fuel = conflicting_fuel_codes(bronze).select(C.FUEL_CODE, F.lit(True).alias("_fuel_conflict"))
+    # Distinct names per fuel code are the same over copies as over rows.
+    fuel = conflicting_fuel_codes(groups).select(C.FUEL_CODE, F.lit(True).alias("_fuel_conflict"))
     tagged = join_null_safe(deduped, colliding, GRAIN_KEYS, "left")
     tagged = join_null_safe(tagged, fuel, [C.FUEL_CODE], "left")
     flags = {rule_id: rule() for rule_id, rule in R.ROW_RULES.items()}
@@ -129,11 +131,14 @@ def _rule_rows(counts: DataFrame) -> DataFrame:
     ).orderBy("_position").drop("_position")
 
 
-def dq_report(bronze: DataFrame) -> DataFrame:
+def dq_report(bronze: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Evaluate the eleven rules on a batch; one row per rule in report order.
 
     Counts are over the raw rows except the grain rule, which is judged after
-    exact copies are removed.  If a required column is missing only the
+    exact copies are removed.  Every count comes from one pass: the exact-copy
+    groups, each weighted by its number of copies (a row rule gives the same
+    answer for identical rows).  Pass ``groups`` (``copy_groups``) to share
+    that pass with the split.  If a required column is missing only the
     schema rule's row is returned.
     """
     spark = bronze.sparkSession
@@ -145,17 +150,21 @@ def dq_report(bronze: DataFrame) -> DataFrame:
               f"{len(missing)} required columns are missing: {', '.join(missing)}.")],
             "rule string, passed boolean, invalid_rows bigint, severity string, action string, "
             "effective_action string, message string")
-    row_counts = bronze.agg(*[F.count_if(rule()).alias(rule_id) for rule_id, rule in R.ROW_RULES.items()])
-    groups = copy_groups(bronze)
-    dup = groups.agg(F.coalesce(F.sum(F.when(F.col("_copies") > 1, F.col("_copies"))), F.lit(0))
-                     .alias("DQ-DUP-001"))
+    groups = copy_groups(bronze) if groups is None else groups
+    copies = F.col("_copies")
+    row_counts = groups.agg(
+        *[F.coalesce(F.sum(F.when(rule(), copies)), F.lit(0)).alias(rule_id)
+          for rule_id, rule in R.ROW_RULES.items()],
+        F.coalesce(F.sum(F.when(copies > 1, copies)), F.lit(0)).alias("DQ-DUP-001"))
     grain = grain_counts(groups).agg(
         F.coalesce(F.sum(F.when(F.col("_grain_rows") > 1, F.col("_grain_rows"))), F.lit(0))
         .alias("DQ-GRAIN-001"))
-    fuel = fuel_name_counts(bronze).agg(
-        F.coalesce(F.sum(F.when(F.col("_names") > 1, F.col("_rows"))), F.lit(0)).alias("DQ-FUEL-001"))
-    counts = (row_counts.crossJoin(dup).crossJoin(grain).crossJoin(fuel)
-              .withColumn("DQ-SCHEMA-001", F.lit(0)))
+    fuel = groups.groupBy(C.FUEL_CODE).agg(
+        F.sum(copies).alias("_rows"),
+        (F.count_distinct(C.FUEL_NAME)
+         + F.max(F.col(C.FUEL_NAME).isNull().cast("int"))).alias("_names")
+    ).agg(F.coalesce(F.sum(F.when(F.col("_names") > 1, F.col("_rows"))), F.lit(0)).alias("DQ-FUEL-001"))
+    counts = row_counts.crossJoin(grain).crossJoin(fuel).withColumn("DQ-SCHEMA-001", F.lit(0))
     return _rule_rows(counts)
 
 

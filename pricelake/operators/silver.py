@@ -100,14 +100,15 @@ def duplicate_rows(bronze: DataFrame, processed_at: datetime, groups: DataFrame
     return _audit(later, F.lit("DQ-DUP-001"), "WARNING", "DEDUPLICATE", processed_at)
 
 
-def bronze_to_silver(bronze: DataFrame, processed_at: datetime | None = None) -> SplitResult:
+def bronze_to_silver(bronze: DataFrame, processed_at: datetime | None = None,
+                     groups: DataFrame | None = None) -> SplitResult:
     """Split a Bronze batch (with ``source_index``) into its three outputs.
 
     The fuel rule is judged within the batch; pass one month for a monthly
     run and the whole history for a bootstrap.
     """
     processed_at = processed_at or processed_timestamp()
-    tagged = Q.tag_reasons(bronze)
+    tagged = Q.tag_reasons(bronze, groups)
     return SplitResult(
         silver=silver_rows(tagged),
         quarantine=quarantine_rows(tagged, processed_at),

@@ -143,7 +143,8 @@ def fact_grain_check(silver: DataFrame) -> DataFrame:
 def check_silver_for_star(silver: DataFrame) -> tuple[int, int]:
     """Raise unless Silver has rows, its columns, no gaps and a unique grain.
 
-    Returns the first and last ``YYYYMM``.
+    Returns the first and last ``YYYYMM``.  The month list that reaches the
+    driver has one entry per calendar month held.
     """
     grain = fact_grain_check(silver).first()
     if grain["missing_columns"]:
@@ -152,11 +153,13 @@ def check_silver_for_star(silver: DataFrame) -> tuple[int, int]:
         raise StarBuildError("Silver has no rows")
     if grain["repeated_rows"]:
         raise StarBuildError(f"{grain['repeated_rows']} Silver rows repeat the fact grain")
-    gaps = [r[C.DATE_KEY] for r in period_continuity(silver).limit(100).collect()]
+    months = sorted(r[0] for r in silver.select(date_key()).distinct().collect())
+    held = {(k // 100) * 12 + k % 100 - 1 for k in months}
+    lo, hi = min(held), max(held)
+    gaps = [(i // 12) * 100 + i % 12 + 1 for i in range(lo, hi + 1) if i not in held]
     if gaps:
-        raise StarBuildError("Silver is missing periods: " + ", ".join(str(g) for g in gaps))
-    bounds = silver.agg(F.min(date_key()).alias("lo"), F.max(date_key()).alias("hi")).first()
-    return bounds["lo"], bounds["hi"]
+        raise StarBuildError("Silver is missing periods: " + ", ".join(str(g) for g in gaps[:100]))
+    return months[0], months[-1]
 
 
 # Reference SQL (DuckDB): the star built from the split's ``silver`` CTE.

@@ -114,14 +114,16 @@ def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: b
     if len(periods) != 1:
         raise CatchUpError(f"a monthly batch must hold one valid period, not {len(periods)}")
     year, month = periods[0][C.YEAR], periods[0][C.MONTH]
-    report = Q.dq_report(batch).persist()
+    groups = Q.copy_groups(batch).persist()
+    report = Q.dq_report(batch, groups).persist()
     Q.dq_gate(report)
     failed = Q.failed_rules(report)
     report.unpersist()
-    split = bronze_to_silver(batch).persist()
+    split = bronze_to_silver(batch, groups=groups).persist()
     bronze_rows = batch.count()
     load = storage.load_period(spark, split, lake, overwrite=overwrite)
     split.unpersist()
+    groups.unpersist()
     invalid = batch.where(~R.valid_period()).count()
     q = load.counts["quarantine"] + invalid
     return spark.createDataFrame(
@@ -133,11 +135,12 @@ def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: b
 def bootstrap_history(spark: SparkSession, snapshot_path: str, lake: str, overwrite: bool = False) -> DataFrame:
     """Load the whole history: validate, split, write, build and publish the star, register views."""
     bronze = read_bronze(spark, snapshot_path)
-    report = Q.dq_report(bronze)
-    Q.dq_gate(report)
-    split = bronze_to_silver(bronze).persist()
+    groups = Q.copy_groups(bronze).persist()
+    Q.dq_gate(Q.dq_report(bronze, groups))
+    split = bronze_to_silver(bronze, groups=groups).persist()
     counts = storage.load_history(spark, split, lake, overwrite=overwrite)
     split.unpersist()
+    groups.unpersist()
     build_gold(spark, lake, overwrite=overwrite)
     catalog.register_catalog(spark, lake, count_rows=False)
     star = storage.read_gold(spark, lake)

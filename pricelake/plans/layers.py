@@ -83,7 +83,7 @@ def history_layers(spark: SparkSession, root: str) -> HistoryLayers:
         split = bronze_to_silver(read_bronze(spark, source)).persist()
         write_table(split.quarantine, f"{path}/quarantine")
         write_table(split.duplicates, f"{path}/duplicates")
-        write_table(split.silver.repartitionByRange(C.YEAR, C.MONTH), f"{path}/silver")
+        write_table(split.silver.repartitionByRange(C.YEAR, C.MONTH, C.CODE), f"{path}/silver")
         split.unpersist()
         silver = spark.read.parquet(f"{path}/silver")
         check_silver_for_star(silver)

@@ -143,7 +143,9 @@ def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite:
     counts.unpersist()
     writes = [("quarantine", split.quarantine), ("duplicates", split.duplicates), ("silver", split.silver)]
     for name, df in writes:
-        parted = df.select("*", *_period_columns()).repartition("year", "month")
+        # Range boundaries on (period, code) split a large month over several
+        # tasks while keeping each task's files to a few months.
+        parted = df.select("*", *_period_columns()).repartitionByRange("year", "month", C.CODE)
         (parted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(f"{lake}/{name}"))
     return read_back_counts(spark, lake)

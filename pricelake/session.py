@@ -29,9 +29,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "pricelake", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  app_name: str = "pricelake", extra: dict | None = None,
+                  local_memory: str = "12g") -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    In local mode the driver JVM is also the only executor, so it gets
+    ``local_memory`` (Spark's default of 1 GB makes wide aggregations spill).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

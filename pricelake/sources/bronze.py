@@ -9,6 +9,7 @@ the plan, never the rows themselves.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +34,19 @@ def require_columns(df: DataFrame, required: list[str] = C.BRONZE_COLUMNS) -> No
 def with_source_index(df: DataFrame) -> DataFrame:
     """Add ``source_index`` (first column) to a frame read from Parquet files.
 
-    The frame must come straight from ``spark.read.parquet`` so that the hidden
-    ``_metadata`` column is available.
+    A frame read straight from Parquet files uses the hidden ``_metadata``
+    column.  Any other frame (built in memory, or already transformed) is
+    numbered in its partition order with ``monotonically_increasing_id``, which
+    is increasing in row order though not dense.
     """
-    meta = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    try:
+        meta = df.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+    except AnalysisException:
+        return df.select(F.monotonically_increasing_id().alias(C.SOURCE_INDEX), *df.columns)
     files = df.inputFiles()
     if len(files) <= 1:
         indexed = meta.withColumn(C.SOURCE_INDEX, F.col("_row"))
