@@ -216,9 +216,11 @@ def row_rule_sql(a: str) -> dict[str, str]:
 _FLAGS = ",\n    ".join(f"{expr} AS \"{rule}\"" for rule, expr in row_rule_sql("d").items())
 _REASONS = ", ".join(f"CASE WHEN \"{r}\" THEN '{r}' END" for r in C.REASON_ORDER)
 
-SPLIT_SQL_CTES = f"""
+def split_sql_ctes(source: str = "price_history") -> str:
+    """The split as SQL CTEs over ``source``, a relation with the Bronze columns in file order."""
+    return f"""
 WITH bronze AS (
-  SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS source_index, * FROM price_history
+  SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS source_index, * FROM {source}
 ),
 raw AS (
   SELECT *, {MODEL_YEAR_SQL} AS my, {PRICE_TEXT_SQL} AS price_text FROM bronze
@@ -265,17 +267,20 @@ silver AS (
 )
 """
 
+
+SPLIT_SQL_CTES = split_sql_ctes()
+
 QUARANTINE_REASONS_SQL = SPLIT_SQL_CTES + "SELECT source_index, dq_reasons FROM tagged"
 
 
-def _report_sql() -> str:
-    """Reference SQL (DuckDB) for the report, with the same message wording."""
+def report_sql(source: str = "price_history") -> str:
+    """Reference SQL (DuckDB) for the report over ``source``, with the same message wording."""
     counts = ", ".join(f"count(*) FILTER (WHERE {expr}) AS \"{rule}\""
                        for rule, expr in row_rule_sql("raw").items())
     meta = ", ".join(f"({i}, '{r}', '{sev}', '{act}', '{_DESCRIPTIONS[r]}')"
                      for i, (r, sev, act) in enumerate(C.RULES))
     picks = " ".join(f"WHEN '{r}' THEN c.\"{r}\"" for r, _, _ in C.RULES[1:])
-    return SPLIT_SQL_CTES + f""",
+    return split_sql_ctes(source) + f""",
 rc AS (SELECT {counts} FROM raw),
 dc AS (SELECT COALESCE(sum(copies) FILTER (WHERE copies > 1), 0) AS "DQ-DUP-001" FROM copy_groups),
 gc AS (SELECT COALESCE(sum(n) FILTER (WHERE n > 1), 0) AS "DQ-GRAIN-001" FROM grain_counts),
@@ -295,6 +300,6 @@ FROM r ORDER BY pos
 """
 
 
-DQ_REPORT_SQL = _report_sql()
+DQ_REPORT_SQL = report_sql()
 
 DQ_GATE_SQL = "SELECT rule, invalid_rows, effective_action FROM (" + DQ_REPORT_SQL + ") WHERE NOT passed"

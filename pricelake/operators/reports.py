@@ -378,3 +378,19 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'brand', nome_marca FROM dim_vehicle
   UNION ALL SELECT 'fuel', nome_combustivel FROM dim_vehicle)
 """
+
+COVERAGE_TREND_SQL = STAR_SQL_CTES + """,
+buckets AS (SELECT date_key, CAST(ano_referencia AS VARCHAR) AS bucket,
+                   ano_referencia * 12 + mes_referencia - 1 AS i FROM dim_date),
+shifted AS (SELECT bucket, CAST(((i - 12) // 12) * 100 + (i - 12) % 12 + 1 AS INTEGER) AS date_key FROM buckets),
+cur AS (SELECT b.bucket, count(DISTINCT fv.vehicle_key) AS v, count(DISTINCT fv.codigo_fipe) AS c
+        FROM fv JOIN buckets b USING (date_key) GROUP BY 1),
+prev AS (SELECT s.bucket, count(DISTINCT fv.vehicle_key) AS v, count(DISTINCT fv.codigo_fipe) AS c
+         FROM fv JOIN shifted s USING (date_key) GROUP BY 1),
+g AS (SELECT DISTINCT bucket FROM buckets)
+SELECT g.bucket,
+       CASE WHEN prev.v > 0 THEN (COALESCE(cur.v, 0) - prev.v) / prev.v END AS qtd_veiculos_variacao_pct,
+       CASE WHEN prev.c > 0 THEN (COALESCE(cur.c, 0) - prev.c) / prev.c END AS qtd_codigos_fipe_variacao_pct,
+       CAST(COALESCE(cur.v, 0) - COALESCE(prev.v, 0) AS BIGINT) AS qtd_veiculos_variacao_abs
+FROM g LEFT JOIN cur USING (bucket) LEFT JOIN prev USING (bucket) ORDER BY 1
+"""

@@ -16,6 +16,7 @@ from pricelake import contract as C
 from pricelake.functions import rules as R
 from pricelake.functions.periods import date_key
 from pricelake.operators import quality as Q
+from pricelake.operators.quality import report_sql, split_sql_ctes
 from pricelake.operators import releases as REL
 from pricelake.operators.silver import bronze_to_silver
 from pricelake.operators.star import build_star, check_silver_for_star
@@ -196,3 +197,76 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
     return spark.createDataFrame(
         results, "ano_referencia int, mes_referencia int, release_tag string, bronze_rows bigint, "
                  "silver_rows bigint, quarantine_rows bigint, duplicate_rows bigint, failed_rules string")
+
+
+# Reference SQL (DuckDB) for the jobs' returned summaries over the landed tables.
+_VALID = "ano_referencia IS NOT NULL AND mes_referencia BETWEEN 1 AND 12"
+_COLUMNS = ", ".join(C.BRONZE_COLUMNS)
+
+EXTRACT_PERIOD_SQL = f"""
+SELECT {_COLUMNS} FROM price_history WHERE ano_referencia = 2026 AND mes_referencia = 6
+"""
+
+LAND_SNAPSHOT_SQL = f"""
+WITH p AS (SELECT max({{'y': ano_referencia, 'm': mes_referencia}}) FILTER (WHERE {_VALID}) AS newest,
+                  count(*) AS rows FROM price_history)
+SELECT 'v2026.06.0' AS release_tag, rows, newest.y AS newest_year, newest.m AS newest_month,
+       COALESCE(newest.y = 2026 AND newest.m = 6, false) AS accepted FROM p
+"""
+
+
+def _period_counts_sql(source: str) -> str:
+    """Per stored period (0/0 for rows without a valid one): Silver, quarantine, duplicate rows."""
+    period = f"CASE WHEN {_VALID} THEN ano_referencia ELSE 0 END, CASE WHEN {_VALID} THEN mes_referencia ELSE 0 END"
+    return split_sql_ctes(source) + f""",
+parts AS (
+  SELECT {period}, 1 AS s, 0 AS q, 0 AS d FROM tagged WHERE dq_reasons = ''
+  UNION ALL SELECT {period}, 0, 1, 0 FROM tagged WHERE dq_reasons <> ''
+  UNION ALL SELECT {period}, 0, 0, copies - 1 FROM copy_groups WHERE copies > 1
+),
+counts AS (
+  SELECT CAST(#1 AS INTEGER) AS ano_referencia, CAST(#2 AS INTEGER) AS mes_referencia,
+         CAST(sum(s) AS BIGINT) AS silver_rows, CAST(sum(q) AS BIGINT) AS quarantine_rows,
+         CAST(sum(d) AS BIGINT) AS duplicate_rows
+  FROM parts GROUP BY 1, 2
+)"""
+
+
+LOAD_HISTORY_SQL = _period_counts_sql("price_history") + " SELECT * FROM counts ORDER BY 1, 2"
+
+BOOTSTRAP_HISTORY_SQL = _period_counts_sql("price_history") + \
+    " SELECT *, silver_rows AS fact_rows FROM counts ORDER BY 1, 2"
+
+
+def _batch(tag: str) -> str:
+    return f"(SELECT * EXCLUDE (release_tag, landed_at) FROM price_monthly WHERE release_tag = '{tag}')"
+
+
+def _process_month_sql(tag: str) -> str:
+    failed = ("(SELECT COALESCE(string_agg(rule, '|' ORDER BY pos), '') FROM (SELECT row_number() OVER () AS pos, * "
+              f"FROM ({report_sql(_batch(tag))})) WHERE NOT passed)")
+    return split_sql_ctes(_batch(tag)) + f"""
+SELECT (SELECT DISTINCT ano_referencia FROM bronze WHERE {_VALID}) AS ano_referencia,
+       (SELECT DISTINCT mes_referencia FROM bronze WHERE {_VALID}) AS mes_referencia,
+       (SELECT count(*) FROM bronze) AS bronze_rows,
+       (SELECT count(*) FROM tagged WHERE dq_reasons = '') AS silver_rows,
+       (SELECT count(*) FROM tagged WHERE dq_reasons <> '' AND {_VALID})
+         + (SELECT count(*) FROM bronze WHERE NOT COALESCE({_VALID}, false)) AS quarantine_rows,
+       (SELECT COALESCE(sum(copies - 1), 0) FROM copy_groups WHERE copies > 1 AND {_VALID}) AS duplicate_rows,
+       {failed} AS failed_rules
+"""
+
+
+PROCESS_MONTH_SQL = _process_month_sql("v2026.09.0")
+
+LOAD_PERIOD_SQL = split_sql_ctes(_batch("v2026.07.0")) + f"""
+SELECT 'silver' AS table_name, count(*) AS rows FROM tagged WHERE dq_reasons = ''
+UNION ALL SELECT 'quarantine', count(*) FROM tagged WHERE dq_reasons <> '' AND {_VALID}
+UNION ALL SELECT 'duplicates', COALESCE(sum(copies - 1), 0) FROM copy_groups WHERE copies > 1 AND {_VALID}
+"""
+
+PENDING_PERIODS_SQL = split_sql_ctes() + f"""
+SELECT DISTINCT ano_referencia, mes_referencia FROM price_monthly WHERE {_VALID}
+  AND (ano_referencia, mes_referencia) NOT IN (SELECT DISTINCT ano_referencia, mes_referencia FROM silver)
+ORDER BY 1, 2
+"""

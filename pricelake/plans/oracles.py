@@ -3,9 +3,9 @@
 The SQL runs over views named after the landed tables (``price_history``,
 ``price_monthly``, ``price_releases``, ``inflation_rates``).  Each constant
 sits beside the code it checks; this module only gathers them by query name.
-Queries whose output carries run-specific values (audit timestamps, written
-paths) or whose rule is iterative (the decomposition tree) have no entry and
-are checked by the test suite instead.
+Queries whose output carries run-specific values (audit timestamps) or whose
+rule is iterative (the decomposition tree, release catch-up, the landing
+stream) have no entry and are checked by the test suite instead.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pricelake.operators import reports as RP
 from pricelake.operators import silver as S
 from pricelake.operators import star as ST
 from pricelake.operators import views as V
+from pricelake.plans import jobs as J
 from pricelake.sources import inflation as INF
 
 
@@ -95,4 +96,12 @@ def oracle_queries() -> dict[str, str]:
         "missing_periods": REL.MISSING_PERIODS_SQL,
         "release_gaps": REL.RELEASE_GAPS_SQL,
         "inflation_series": INF.INFLATION_SERIES_SQL,
+        "coverage_trend": RP.COVERAGE_TREND_SQL,
+        "extract_period": J.EXTRACT_PERIOD_SQL,
+        "land_snapshot": J.LAND_SNAPSHOT_SQL,
+        "load_history": J.LOAD_HISTORY_SQL,
+        "bootstrap_history": J.BOOTSTRAP_HISTORY_SQL,
+        "process_month": J.PROCESS_MONTH_SQL,
+        "load_period": J.LOAD_PERIOD_SQL,
+        "pending_periods": J.PENDING_PERIODS_SQL,
     }
