@@ -121,3 +121,18 @@ def bronze_to_silver(bronze: DataFrame, processed_at: datetime | None = None,
 # Reference SQL (DuckDB) for the split.
 BRONZE_TO_SILVER_SQL = Q.SPLIT_SQL_CTES + "SELECT * FROM silver"
 
+
+_AUDIT_COLUMNS = ", ".join(["source_index"] + C.BRONZE_COLUMNS)
+
+# The audit tables without their run timestamp.
+QUARANTINE_ROWS_SQL = Q.SPLIT_SQL_CTES + f"""
+SELECT {_AUDIT_COLUMNS}, dq_reasons, 'ERROR' AS dq_severity, 'QUARANTINE' AS dq_action
+FROM tagged WHERE dq_reasons <> ''
+"""
+
+DUPLICATE_ROWS_SQL = Q.SPLIT_SQL_CTES + f"""
+SELECT {", ".join("b." + c for c in ["source_index"] + C.BRONZE_COLUMNS)},
+       'DQ-DUP-001' AS dq_reasons, 'WARNING' AS dq_severity, 'DEDUPLICATE' AS dq_action
+FROM bronze b JOIN copy_groups g ON {" AND ".join(f"b.{c} IS NOT DISTINCT FROM g.{c}" for c in C.BRONZE_COLUMNS)}
+WHERE g.copies > 1 AND b.source_index <> g.source_index
+"""

@@ -139,7 +139,8 @@ def bootstrap_history(spark: SparkSession, snapshot_path: str, lake: str, overwr
     groups = Q.copy_groups(bronze).persist()
     Q.dq_gate(Q.dq_report(bronze, groups))
     split = bronze_to_silver(bronze, groups=groups).persist()
-    counts = storage.load_history(spark, split, lake, overwrite=overwrite)
+    # A bootstrap keeps months that hold only audit rows; they are reported too.
+    counts = storage.load_history(spark, split, lake, overwrite=overwrite, require_silver_periods=False)
     split.unpersist()
     groups.unpersist()
     build_gold(spark, lake, overwrite=overwrite)

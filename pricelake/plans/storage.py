@@ -125,16 +125,18 @@ def read_back_month(spark: SparkSession, lake: str, year: int, month: int) -> Da
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite: bool = False) -> DataFrame:
+def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite: bool = False,
+                 require_silver_periods: bool = True) -> DataFrame:
     """Write every month of a split at once, after preflight checks.
 
-    Preflight: each audit period with a valid month also holds Silver rows,
-    and no target partition exists unless ``overwrite``.  Returns per-period
-    counts read back from storage.
+    Preflight: each audit period with a valid month also holds Silver rows
+    (unless ``require_silver_periods`` is false), and no target partition
+    exists unless ``overwrite``.  Returns per-period counts read back from
+    storage.
     """
     counts = split_counts(split).persist()
     orphan = counts.where((F.col("silver") == 0) & (F.col("year") != "0000")).count()
-    if orphan:
+    if orphan and require_silver_periods:
         raise LoadError(f"{orphan} audit periods have no Silver rows")
     if not overwrite:
         for t in TABLES:
