@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricelake import contract as C
 from pricelake.functions import rules as R
 from pricelake.operators import quality as Q
+from pricelake.operators.joins import join_null_safe
 from pricelake.operators.quantiles import exact_quantiles
 
 STAT_PROBS = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -145,13 +146,17 @@ def _distinct_with_null(column: str) -> F.Column:
 
 
 def collision_attribution(bronze: DataFrame) -> DataFrame:
-    """Per non-grain column, the collision groups in which it takes several values."""
+    """Per non-grain column, the collision groups in which it takes several values.
+
+    Colliding grain keys are found first; only their rows go through the
+    per-column distinct counts (AQE broadcasts the keys when they are few).
+    """
     deduped = Q.copy_groups(bronze).withColumn(Q._MY, R.model_year())
-    per_group = deduped.groupBy(*Q.GRAIN_KEYS).agg(
-        F.count(F.lit(1)).alias("_rows"),
+    colliding = Q.grain_counts(deduped.drop(Q._MY)).where(F.col("_grain_rows") > 1).select(*Q.GRAIN_KEYS)
+    rows = join_null_safe(deduped, colliding, Q.GRAIN_KEYS, "left_semi")
+    per_group = rows.groupBy(*Q.GRAIN_KEYS).agg(
         *[_distinct_with_null(c).alias(f"_d{i}") for i, c in enumerate(NON_GRAIN_COLUMNS)])
-    colliding = per_group.where(F.col("_rows") > 1)
-    counts = colliding.agg(*[F.count_if(F.col(f"_d{i}") > 1).alias(f"_v{i}")
+    counts = per_group.agg(*[F.count_if(F.col(f"_d{i}") > 1).alias(f"_v{i}")
                              for i in range(len(NON_GRAIN_COLUMNS))])
     entries = [F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column_name"),
                         F.col(f"_v{i}").alias("groups_varying")) for i, c in enumerate(NON_GRAIN_COLUMNS)]
