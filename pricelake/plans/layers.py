@@ -38,6 +38,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def fingerprint(path: str) -> tuple:
+    """Identity of an input file: path, size and modification time."""
+    return _fingerprint(path)
+
+
 def _fingerprint(path: str) -> tuple:
     local = path.removeprefix("file:")
     if os.path.exists(local):

@@ -22,7 +22,7 @@ from pricelake.operators import reports as RP
 from pricelake.operators import star as ST
 from pricelake.operators import views as V
 from pricelake.plans import catalog, jobs, storage
-from pricelake.plans.layers import history_layers, history_star, table_path
+from pricelake.plans.layers import fingerprint, history_layers, history_star, table_path
 from pricelake.session import new_run_dir
 from pricelake.sources import inflation
 from pricelake.sources.bronze import read_bronze, with_source_index
@@ -401,9 +401,22 @@ def load_history(spark, root):
     return out
 
 
-def _bootstrapped_lake(spark, root):
+_lakes: dict[tuple, tuple[str, DataFrame]] = {}
+
+
+def _bootstrapped_lake(spark, root, fresh=True):
+    """A lake after bootstrapping ``root``'s history.
+
+    Read-only callers (``fresh=False``) share one lake per session and input;
+    jobs that change the lake get their own.
+    """
+    key = (spark.sparkContext.applicationId, fingerprint(table_path(root, "price_history")))
+    if not fresh and key in _lakes:
+        return _lakes[key]
     lake = new_run_dir(spark, "lake")
     result = jobs.bootstrap_history(spark, table_path(root, "price_history"), lake)
+    result = spark.createDataFrame(result.collect(), result.schema)
+    _lakes.setdefault(key, (lake, result))
     return lake, result
 
 
@@ -431,14 +444,14 @@ def publish_gold(spark, root):
 
 
 def register_catalog(spark, root):
-    lake, _ = _bootstrapped_lake(spark, root)
+    lake, _ = _bootstrapped_lake(spark, root, fresh=False)
     return catalog.register_catalog(spark, lake)
 
 
 def sql_query(spark, root, sql=None):
     """Register the catalog, then run SQL over it (default: rows per month and brand count)."""
-    lake, _ = _bootstrapped_lake(spark, root)
-    catalog.register_catalog(spark, lake)
+    lake, _ = _bootstrapped_lake(spark, root, fresh=False)
+    catalog.register_catalog(spark, lake, count_rows=False)
     sql = sql or ("SELECT ano_mes, count(*) AS rows, count(DISTINCT nome_marca) AS brands "
                   "FROM vw_fipe_prices_enriched GROUP BY ano_mes ORDER BY ano_mes")
     return catalog.run_query(spark, sql)

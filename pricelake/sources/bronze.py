@@ -3,8 +3,8 @@
 Bronze is immutable raw data.  Reading it adds ``source_index``, the row's
 zero-based position in its input, taken from Parquet's per-file row index and
 offset by the row counts of the files before it in file-name order.  Only a
-table of per-file counts (one row per file) is combined on the driver side of
-the plan, never the rows themselves.
+table of per-file counts (one row per file) is broadcast to the scan, never
+the rows themselves.
 """
 
 from __future__ import annotations
@@ -87,3 +87,31 @@ def landing_batch(landings: DataFrame, release_tag: str) -> DataFrame:
     positions are not renumbered, which would need one task over the batch.
     """
     return landings.where(F.col("release_tag") == F.lit(release_tag))
+
+
+def read_bronze_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read Bronze files whose ``ano_modelo`` is stored as double in some and
+    as integer in others.
+
+    One Parquet scan cannot merge the two types, so paths are grouped by
+    schema (a footer read per path), each group is scanned once with its row
+    positions, the model year is cast to double and the groups are unioned by
+    name.  Positions stay per input: files are offset in path order.
+    """
+    groups: dict[str, list[str]] = {}
+    for path in sorted(paths):
+        schema = spark.read.parquet(path).schema
+        groups.setdefault(schema.simpleString(), []).append(path)
+    frames = []
+    offset = 0
+    for key in sorted(groups, key=lambda k: groups[k][0]):
+        df = with_source_index(spark.read.parquet(*groups[key]))
+        require_columns(df)
+        df = df.withColumn(C.MODEL_YEAR, F.col(C.MODEL_YEAR).cast("double"))
+        df = df.withColumn(C.SOURCE_INDEX, F.col(C.SOURCE_INDEX) + F.lit(offset))
+        offset += df.count()
+        frames.append(df)
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

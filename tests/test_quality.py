@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.operators import quality as Q
 from pricelake.operators.silver import bronze_to_silver
@@ -136,3 +137,17 @@ def test_gate_lists_failed_rules_in_report_order(bronze):
     rows[1] = rows[1][:9] + (0, "R$ 0,00") + rows[1][11:]
     gate = Q.dq_gate(Q.dq_report(bronze(rows))).collect()
     assert [r["rule"] for r in gate] == ["DQ-PRICE-001", "DQ-DUP-001"]
+
+
+def test_bronze_files_with_double_and_integer_model_years(spark, workdir):
+    from pricelake.sources.bronze import read_bronze_files
+    from tests.conftest import BRONZE_SCHEMA
+    rows = base_rows()
+    spark.createDataFrame(rows, BRONZE_SCHEMA).drop("source_index").coalesce(1).write.parquet(f"{workdir}/a")
+    as_int = spark.createDataFrame(rows, BRONZE_SCHEMA).drop("source_index").withColumn(
+        "ano_modelo", F.col("ano_modelo").cast("bigint"))
+    as_int.coalesce(1).write.parquet(f"{workdir}/b")
+    df = read_bronze_files(spark, [f"{workdir}/a", f"{workdir}/b"])
+    assert dict(df.dtypes)["ano_modelo"] == "double"
+    assert sorted(r["source_index"] for r in df.collect()) == [0, 1, 2, 3]
+    assert Q.dq_report(df).where("rule = 'DQ-DUP-001'").first()["invalid_rows"] == 4
