@@ -44,9 +44,13 @@ def _share_within(df: DataFrame, count: str, by: list[str]) -> DataFrame:
 def _ranked(df: DataFrame, count: str, limit: int, rank_name: str) -> DataFrame:
     """Rows whose rank by ``count`` (1 + rows with more) is at most ``limit``.
 
-    The window runs over one aggregated row per brand.
+    A distributed top-k finds the ``limit``-th largest count; only rows at or
+    above it (the top rows and their ties) are ranked, in one small window.
     """
-    ranked = df.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc(count))).cast("int"))
+    top = df.select(count).orderBy(F.desc(count)).limit(limit)
+    cutoff = top.agg(F.min(count).alias("_cutoff"))
+    kept = df.crossJoin(cutoff).where(F.col(count) >= F.col("_cutoff")).drop("_cutoff")
+    ranked = kept.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc(count))).cast("int"))
     return ranked.where(F.col(rank_name) <= limit)
 
 
