@@ -123,12 +123,14 @@ def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: b
     split = bronze_to_silver(batch, groups=groups).persist()
     bronze_rows = batch.count()
     load = storage.load_period(spark, split, lake, overwrite=overwrite)
+    # Copies of rows without a valid period count as quarantined rows too.
+    invalid_copies = split.duplicates.where(~R.valid_period()).count()
     split.unpersist()
     groups.unpersist()
-    invalid = batch.where(~R.valid_period()).count()
-    q = load.counts["quarantine"] + invalid
+    q = load.counts["quarantine"] + invalid_copies
+    d = load.counts["duplicates"] - invalid_copies
     return spark.createDataFrame(
-        [(year, month, bronze_rows, load.counts["silver"], q, load.counts["duplicates"], failed)],
+        [(year, month, bronze_rows, load.counts["silver"], q, d, failed)],
         "ano_referencia int, mes_referencia int, bronze_rows bigint, silver_rows bigint, "
         "quarantine_rows bigint, duplicate_rows bigint, failed_rules string")
 
@@ -260,10 +262,10 @@ SELECT (SELECT DISTINCT ano_referencia FROM bronze WHERE {_VALID}) AS ano_refere
 
 PROCESS_MONTH_SQL = _process_month_sql("v2026.09.0")
 
-LOAD_PERIOD_SQL = split_sql_ctes(_batch("v2026.07.0")) + f"""
+LOAD_PERIOD_SQL = split_sql_ctes(_batch("v2026.07.0")) + """
 SELECT 'silver' AS table_name, count(*) AS rows FROM tagged WHERE dq_reasons = ''
-UNION ALL SELECT 'quarantine', count(*) FROM tagged WHERE dq_reasons <> '' AND {_VALID}
-UNION ALL SELECT 'duplicates', COALESCE(sum(copies - 1), 0) FROM copy_groups WHERE copies > 1 AND {_VALID}
+UNION ALL SELECT 'quarantine', count(*) FROM tagged WHERE dq_reasons <> ''
+UNION ALL SELECT 'duplicates', COALESCE(sum(copies - 1), 0) FROM copy_groups WHERE copies > 1
 """
 
 PENDING_PERIODS_SQL = split_sql_ctes() + f"""

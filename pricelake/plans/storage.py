@@ -7,7 +7,8 @@ Layout under one lake root::
     duplicates/year=YYYY/month=MM/     removed exact copies
     gold/<build id>/dim_date, dim_vehicle, fct_fipe_prices
 
-Rows with no valid period go to ``year=0000/month=00`` of the audit tables.
+Rows with no valid period go to ``year=0000/month=00`` of the audit tables in a
+history load, and to the batch's own month in a monthly load.
 A month partition is replaced by writing its folder in overwrite mode, so
 other months are untouched.  Audit tables are written before Silver: a
 month counts as loaded only once its Silver partition exists.
@@ -82,8 +83,13 @@ class MonthLoad:
 
 
 def load_period(spark: SparkSession, split: SplitResult, lake: str, overwrite: bool = False) -> MonthLoad:
-    """Write one processed month; refuses empty Silver, several periods, stray audit rows
-    or an existing month without ``overwrite``.
+    """Write one processed month under its year and month.
+
+    Refuses empty Silver, several periods, audit rows of another valid period
+    or an existing month without ``overwrite``.  Audit rows without a valid
+    period belong to the batch and are written with its month, so overwriting
+    the month replaces them too.  An audit table with no rows is not written,
+    but with ``overwrite`` an earlier run's files of that month are replaced.
     """
     silver_periods = split.silver.select(C.YEAR, C.MONTH).distinct().collect()
     if not silver_periods:
@@ -92,24 +98,18 @@ def load_period(spark: SparkSession, split: SplitResult, lake: str, overwrite: b
         raise LoadError(f"Silver holds {len(silver_periods)} periods; a monthly load takes one")
     year, month = silver_periods[0][C.YEAR], silver_periods[0][C.MONTH]
     key = year * 100 + month
-    for name, df in (("quarantine", split.quarantine), ("duplicates", split.duplicates)):
-        stray = df.where(R.valid_period() & ((F.col(C.YEAR) * 100 + F.col(C.MONTH)) != key)).count()
-        if stray:
-            raise LoadError(f"{stray} {name} rows belong to another period")
     targets = {t: partition_path(f"{lake}/{t}", year, month) for t in TABLES}
     if not overwrite and fs.has_data_files(spark, targets["silver"]):
         raise LoadError(f"period {year:04d}-{month:02d} already loaded; pass overwrite=True")
     counts = {}
     for name, df in (("quarantine", split.quarantine), ("duplicates", split.duplicates)):
-        rows = df.where(R.valid_period()).drop("year", "month")
-        n = rows.count()
+        stray = df.where(R.valid_period() & ((F.col(C.YEAR) * 100 + F.col(C.MONTH)) != key)).count()
+        if stray:
+            raise LoadError(f"{stray} {name} rows belong to another period")
+        n = df.count()
         counts[name] = n
         if n or (overwrite and fs.exists(spark, targets[name])):
-            # Overwriting the month's folder also clears audit files of an earlier run.
-            rows.write.mode("overwrite").parquet(targets[name])
-        invalid = df.where(~R.valid_period())
-        if invalid.limit(1).count():
-            invalid.write.mode("append").parquet(partition_path(f"{lake}/{name}", 0, 0))
+            df.write.mode("overwrite").parquet(targets[name])
     counts["silver"] = split.silver.count()
     split.silver.write.mode("overwrite").parquet(targets["silver"])
     return MonthLoad(year, month, counts)
