@@ -13,7 +13,7 @@ dimension, so they are broadcast with a size bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake import contract as C
@@ -231,6 +231,42 @@ def vehicle_attributes(star: Star) -> DataFrame:
         F.concat(F.col(C.BRAND), F.lit(" | "), F.col(C.MODEL)).alias("marca_modelo"))
 
 
+def like_for_like_price_change(star: Star) -> DataFrame:
+    """Per month: vehicles priced in it and in the month before, and the exact
+    median and the mean of their percent price change.
+
+    A self-join of the fact on (vehicle key, month index - 1); each vehicle has
+    one row per month, so no key is skewed.
+    """
+    cur = star.fact.select(C.VEHICLE_KEY, C.DATE_KEY, month_index().alias("_i"),
+                           F.col(C.CENTS).alias("_now"))
+    prev = star.fact.select(C.VEHICLE_KEY, (month_index() + 1).alias("_i"), F.col(C.CENTS).alias("_before"))
+    pairs = cur.join(prev, [C.VEHICLE_KEY, "_i"]).withColumn(
+        "_pct", (F.col("_now") - F.col("_before")) * 100.0 / F.col("_before"))
+    counts = pairs.groupBy(C.DATE_KEY).agg(F.count(F.lit(1)).alias("matched_vehicles"),
+                                           F.avg("_pct").alias("mean_change_pct"))
+    medians = exact_quantiles(pairs, [C.DATE_KEY], "_pct", {"median_change_pct": 0.5})
+    return counts.join(medians, C.DATE_KEY).select(
+        C.DATE_KEY, "matched_vehicles", "median_change_pct", "mean_change_pct").orderBy(C.DATE_KEY)
+
+
+def real_monthly_median(star: Star, rates: DataFrame) -> DataFrame:
+    """Monthly median price restated in reais of the newest month with a rate.
+
+    The factor of a month is the product of (1 + rate) over the later months
+    up to the last rated one; months after it keep their nominal value.  The
+    window runs over one row per month.
+    """
+    medians = reais_quantiles(star.fact, [C.DATE_KEY], {"median_price_brl": 0.5})
+    rated = star.dim_date.select(C.DATE_KEY).join(monthly_rates(rates), C.DATE_KEY, "left")
+    later = Window.orderBy(C.DATE_KEY).rowsBetween(1, Window.unboundedFollowing)
+    factors = rated.select(C.DATE_KEY, F.coalesce(
+        F.exp(F.sum(F.log1p(F.col("_rate"))).over(later)), F.lit(1.0)).alias("factor"))
+    return medians.join(factors, C.DATE_KEY).select(
+        C.DATE_KEY, "median_price_brl", "factor",
+        (F.col("median_price_brl") * F.col("factor")).alias("real_median_price_brl")).orderBy(C.DATE_KEY)
+
+
 # Reference SQL (DuckDB) over the star CTEs.
 def _q(p: float) -> str:
     return f"quantile_cont(CAST(valor_centavos AS DOUBLE), {p}) / 100.0"
@@ -341,3 +377,22 @@ VEHICLE_ATTRIBUTES_SQL = STAR_SQL_CTES + """
 SELECT vehicle_key, upper(tipo_veiculo[1]) || lower(tipo_veiculo[2:]) AS tipo_veiculo,
        nome_marca || ' | ' || nome_modelo AS marca_modelo FROM dim_vehicle
 """
+
+LIKE_FOR_LIKE_PRICE_CHANGE_SQL = STAR_SQL_CTES + """,
+p AS (
+  SELECT c.date_key, (c.valor_centavos - b.valor_centavos) * 100.0 / b.valor_centavos AS pct
+  FROM fact c JOIN fact b ON c.vehicle_key = b.vehicle_key
+   AND (c.date_key // 100) * 12 + c.date_key % 100 - 1 = (b.date_key // 100) * 12 + b.date_key % 100
+)
+SELECT date_key, count(*) AS matched_vehicles, quantile_cont(pct, 0.5) AS median_change_pct,
+       avg(pct) AS mean_change_pct FROM p GROUP BY 1 ORDER BY 1
+"""
+
+REAL_MONTHLY_MEDIAN_SQL = STAR_SQL_CTES + f""", {_RATES},
+m AS (SELECT date_key, {_q(0.5)} AS median_price_brl FROM fact GROUP BY 1),
+f AS (SELECT d.date_key, COALESCE(exp(sum(ln(1 + r.r)) OVER (ORDER BY d.date_key
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)), 1.0) AS factor
+      FROM dim_date d LEFT JOIN rates r USING (date_key))
+SELECT m.date_key, median_price_brl, factor, median_price_brl * factor AS real_median_price_brl
+FROM m JOIN f USING (date_key) ORDER BY 1
+"""

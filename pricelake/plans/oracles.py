@@ -58,6 +58,8 @@ def oracle_queries() -> dict[str, str]:
         "compounded_inflation": M.COMPOUNDED_INFLATION_SQL,
         "inflation_for_range": M.INFLATION_FOR_RANGE_SQL,
         "log_median_price": M.LOG_MEDIAN_PRICE_SQL,
+        "like_for_like_price_change": M.LIKE_FOR_LIKE_PRICE_CHANGE_SQL,
+        "real_monthly_median": M.REAL_MONTHLY_MEDIAN_SQL,
         "price_bands": M.PRICE_BANDS_SQL,
         "calendar_attributes": M.CALENDAR_ATTRIBUTES_SQL,
         "vehicle_attributes": M.VEHICLE_ATTRIBUTES_SQL,

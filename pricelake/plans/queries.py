@@ -190,6 +190,14 @@ def inflation_for_range(spark, root, from_key=None, to_key=None):
     return M.inflation_for_range(history_star(spark, root), _rates(spark, root), from_key, to_key)
 
 
+def like_for_like_price_change(spark, root):
+    return M.like_for_like_price_change(history_star(spark, root))
+
+
+def real_monthly_median(spark, root):
+    return M.real_monthly_median(history_star(spark, root), _rates(spark, root))
+
+
 def log_median_price(spark, root):
     return M.log_median_price(history_star(spark, root))
 
