@@ -44,7 +44,7 @@ def build_gold(spark: SparkSession, lake: str, overwrite: bool = False) -> GoldB
     """Check Silver, build the star, check it and publish it as one build."""
     if not overwrite and storage.gold_exists(spark, lake):
         raise storage.GoldExistsError("Gold already exists; pass overwrite=True to rebuild")
-    silver = storage.read_silver(spark, lake)
+    silver = storage.scan_silver(spark, lake)
     first, last = check_silver_for_star(silver)
     path = storage.publish_gold(spark, build_star(silver), lake, overwrite=True)
     star = storage.read_gold(spark, lake)
@@ -171,13 +171,21 @@ def resolve_landings(history: DataFrame, landings: DataFrame, releases: DataFram
         F.max_by("tag_name", "patch").alias("release_tag")).orderBy(C.DATE_KEY)
 
 
+def _gold_current(spark: SparkSession, lake: str) -> bool:
+    """Gold exists and reconciles with Silver (a stop between the two leaves it stale)."""
+    if not storage.gold_exists(spark, lake):
+        return False
+    return I.integrity_passed(storage.read_silver(spark, lake), storage.read_gold(spark, lake))
+
+
 def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings: DataFrame,
                     releases: DataFrame, rebuild_gold: bool = True) -> DataFrame:
     """Catch up monthly landings after the history; a rerun does nothing.
 
     Months whose Silver partition exists are skipped, so a restart resumes at
     the first month not yet in Silver.  The star is rebuilt when anything
-    changed or it is missing, and the views are then refreshed.
+    changed, is missing or no longer reconciles with Silver, and the views are
+    then refreshed.
     """
     gaps = REL.release_gaps(history, releases).collect()
     if gaps:
@@ -194,7 +202,7 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
         summary = process_month(spark, batch, lake).first()
         results.append((year, month, tag, summary["bronze_rows"], summary["silver_rows"],
                         summary["quarantine_rows"], summary["duplicate_rows"], summary["failed_rules"]))
-    if rebuild_gold and (results or not storage.gold_exists(spark, lake)):
+    if rebuild_gold and (results or not _gold_current(spark, lake)):
         build_gold(spark, lake, overwrite=True)
         catalog.register_catalog(spark, lake, count_rows=False)
     return spark.createDataFrame(

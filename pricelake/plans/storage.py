@@ -58,6 +58,27 @@ def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.option("basePath", table_root).parquet(table_root)
 
 
+class EmptyPartitionError(LoadError):
+    """Silver has no month partitions, or one holds no data file."""
+
+
+def scan_silver(spark: SparkSession, lake: str) -> DataFrame:
+    """All Silver month partitions as one frame; none at all, or an empty one, is an error.
+
+    Empty partitions yield no rows in a Spark scan, so the folders are
+    checked through the file listing first.
+    """
+    root = f"{lake}/silver"
+    months = [f"{root}/{y}/{m}" for y in fs.list_dirs(spark, root) if y.startswith("year=")
+              for m in fs.list_dirs(spark, f"{root}/{y}") if m.startswith("month=")]
+    if not months:
+        raise EmptyPartitionError("Silver has no partitions")
+    empty = [p for p in months if not fs.has_data_files(spark, p)]
+    if empty:
+        raise EmptyPartitionError("empty Silver partitions: " + ", ".join(empty[:10]))
+    return read_silver(spark, lake)
+
+
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
     from pricelake.operators.silver import SILVER_SCHEMA
     names = [f.split()[0] for f in SILVER_SCHEMA.split(", ")]

@@ -114,3 +114,30 @@ def test_catch_up_stops_on_a_release_gap(spark, workdir):
     landings = spark.createDataFrame([], LANDING_SCHEMA)
     with pytest.raises(jobs.CatchUpError, match="2026-09"):
         jobs.incremental_run(spark, f"{workdir}/lake", history, landings, releases)
+
+
+def test_silver_scan_rejects_missing_and_empty_partitions(spark, bronze, workdir):
+    lake = f"{workdir}/lake"
+    with pytest.raises(storage.EmptyPartitionError):
+        storage.scan_silver(spark, lake)
+    jobs.process_month(spark, bronze(base_rows()), lake)
+    assert storage.scan_silver(spark, lake).count() == 2
+    os.makedirs(f"{lake}/silver/year=2026/month=10")
+    with pytest.raises(storage.EmptyPartitionError, match="month=10"):
+        storage.scan_silver(spark, lake)
+
+
+def test_stale_gold_is_rebuilt_on_the_next_run(spark, workdir):
+    history_path = f"{workdir}/history"
+    spark.createDataFrame(history_rows(), BRONZE_SCHEMA).drop("source_index").write.parquet(history_path)
+    lake = f"{workdir}/lake"
+    jobs.bootstrap_history(spark, history_path, lake)
+    built = storage.current_build(spark, lake)
+    # A month loaded after the star was built (as after a stop between the two).
+    jobs.process_month(spark, spark.createDataFrame(renumber(base_rows(9)), BRONZE_SCHEMA), lake)
+    history = spark.read.parquet(history_path)
+    landings = spark.createDataFrame([], LANDING_SCHEMA)
+    releases = spark.createDataFrame([release("v2026.07.0"), release("v2026.08.0")], RELEASE_SCHEMA)
+    assert jobs.incremental_run(spark, lake, history, landings, releases).count() == 0
+    assert storage.current_build(spark, lake) != built
+    assert storage.read_gold(spark, lake).fact.count() == 6
