@@ -51,21 +51,29 @@ def with_source_index(df: DataFrame) -> DataFrame:
     if len(files) <= 1:
         indexed = meta.withColumn(C.SOURCE_INDEX, F.col("_row"))
     else:
-        per_file = meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = per_file.select(
-            "_file",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ).alias("_offset"),
-        )
-        # One row per input file: the size is the file listing's, known here.
-        indexed = meta.join(F.broadcast(offsets), "_file").withColumn(
-            C.SOURCE_INDEX, F.col("_offset") + F.col("_row"))
+        indexed = offset_by_file(meta, "_file", "_row")
     cols = [c for c in df.columns]
     return indexed.select(F.col(C.SOURCE_INDEX).cast("bigint").alias(C.SOURCE_INDEX), *cols)
 
 
+def offset_by_file(df: DataFrame, file_col: str, row_col: str) -> DataFrame:
+    """Add ``source_index`` = rows of the files before (in file-name order) + row in file.
+
+    The offset table has one row per input file, a size the file listing
+    fixes, so it is broadcast.
+    """
+    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_file.select(
+        file_col,
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return df.join(F.broadcast(offsets), file_col).withColumn(
+        C.SOURCE_INDEX, F.col("_offset") + F.col(row_col)).drop("_offset")
+
+
 def read_bronze(spark: SparkSession, path: str, with_index: bool = True) -> DataFrame:
     """Read a Bronze snapshot, checking that every required column is present."""
     df = spark.read.parquet(path)

@@ -151,3 +151,16 @@ def test_bronze_files_with_double_and_integer_model_years(spark, workdir):
     assert dict(df.dtypes)["ano_modelo"] == "double"
     assert sorted(r["source_index"] for r in df.collect()) == [0, 1, 2, 3]
     assert Q.dq_report(df).where("rule = 'DQ-DUP-001'").first()["invalid_rows"] == 4
+
+
+def test_row_positions_run_on_across_files_in_name_order(spark, workdir):
+    from pricelake.sources.bronze import read_bronze
+    from tests.conftest import BRONZE_SCHEMA
+    first = base_rows()
+    second = [r[:3] + (f"Modelo {i}",) + r[4:] for i, r in enumerate(base_rows() + base_rows())]
+    spark.createDataFrame(first, BRONZE_SCHEMA).drop("source_index").coalesce(1).write.parquet(f"{workdir}/in/a")
+    spark.createDataFrame(second, BRONZE_SCHEMA).drop("source_index").coalesce(1).write.parquet(f"{workdir}/in/b")
+    df = read_bronze(spark, f"{workdir}/in/*")
+    rows = sorted((r["source_index"], r["nome_modelo"]) for r in df.collect())
+    assert [i for i, _ in rows] == list(range(6))
+    assert [m for _, m in rows[:2]] == ["Modelo A", "Modelo B"]
