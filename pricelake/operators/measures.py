@@ -313,14 +313,23 @@ FROM fv WHERE date_key = {_SNAPSHOT} GROUP BY 1
 """
 
 
-def _growth_sql(distinct_of: str, select: str) -> str:
-    """Yearly growth: months of a year against the same months shifted back 12."""
+BUCKET_SQL = {
+    "month": "CAST(date_key AS VARCHAR)",
+    "quarter": "CAST(ano_referencia AS VARCHAR) || ' Q' || CAST((mes_referencia - 1) // 3 + 1 AS VARCHAR)",
+    "year": "CAST(ano_referencia AS VARCHAR)",
+}
+SHIFT_SQL = {"month": 1, "quarter": 3, "year": 12}
+
+
+def growth_sql(distinct_of: str, select: str, grain: str = "year") -> str:
+    """Growth at a grain: each bucket's months against the same months shifted back."""
+    k = SHIFT_SQL[grain]
     return STAR_SQL_CTES + f""",
-buckets AS (SELECT date_key, CAST(ano_referencia AS VARCHAR) AS bucket,
+buckets AS (SELECT date_key, {BUCKET_SQL[grain]} AS bucket,
                    ano_referencia * 12 + mes_referencia - 1 AS i FROM dim_date),
 cur AS (SELECT b.bucket, count(DISTINCT fv.{distinct_of}) AS n FROM fv JOIN buckets b USING (date_key) GROUP BY 1),
 prev AS (SELECT b.bucket, count(DISTINCT fv.{distinct_of}) AS n FROM fv
-         JOIN buckets b ON fv.date_key = CAST(((b.i - 12) // 12) * 100 + (b.i - 12) % 12 + 1 AS INTEGER)
+         JOIN buckets b ON fv.date_key = CAST(((b.i - {k}) // 12) * 100 + (b.i - {k}) % 12 + 1 AS INTEGER)
          GROUP BY 1),
 g AS (SELECT DISTINCT bucket FROM buckets)
 SELECT g.bucket, COALESCE(cur.n, 0) AS current_count, prev.n AS previous_count, {select}
@@ -329,10 +338,32 @@ FROM g LEFT JOIN cur USING (bucket) LEFT JOIN prev USING (bucket) ORDER BY 1
 
 
 _PCT = "CASE WHEN prev.n > 0 THEN (COALESCE(cur.n, 0) - prev.n) / prev.n END AS pct"
-CONFIG_GROWTH_PCT_SQL = _growth_sql("vehicle_key", _PCT)
-CODE_GROWTH_PCT_SQL = _growth_sql("codigo_fipe", _PCT)
-CONFIG_GROWTH_ABS_SQL = _growth_sql(
-    "vehicle_key", "CAST(COALESCE(cur.n, 0) - COALESCE(prev.n, 0) AS BIGINT) AS change")
+_CHANGE = "CAST(COALESCE(cur.n, 0) - COALESCE(prev.n, 0) AS BIGINT) AS change"
+CONFIG_GROWTH_PCT_SQL = growth_sql("vehicle_key", _PCT)
+CODE_GROWTH_PCT_SQL = growth_sql("codigo_fipe", _PCT)
+CONFIG_GROWTH_ABS_SQL = growth_sql("vehicle_key", _CHANGE)
+
+
+def grain_sql(name: str, grain: str) -> str:
+    """Reference SQL of a grain-parameterised measure or trend at ``grain``."""
+    if name == "config_growth_pct":
+        return growth_sql("vehicle_key", _PCT, grain)
+    if name == "code_growth_pct":
+        return growth_sql("codigo_fipe", _PCT, grain)
+    if name == "config_growth_abs":
+        return growth_sql("vehicle_key", _CHANGE, grain)
+    bucket = BUCKET_SQL[grain]
+    if name == "median_price_trend":
+        return STAR_SQL_CTES + f"""
+SELECT {bucket} AS bucket, {_q(0.5)} AS mediana_preco FROM fv JOIN dim_date USING (date_key) GROUP BY 1
+"""
+    if name == "type_composition_trend":
+        return STAR_SQL_CTES + f""",
+b AS (SELECT {bucket} AS bucket, tipo_veiculo, count(DISTINCT vehicle_key) AS qtd_veiculos
+      FROM fv JOIN dim_date USING (date_key) GROUP BY 1, 2)
+SELECT *, qtd_veiculos / sum(qtd_veiculos) OVER (PARTITION BY bucket) AS share FROM b
+"""
+    raise KeyError(name)
 
 _RATES = """rates AS (
   SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key, max(CAST(trim(valor) AS DOUBLE) / 100.0) AS r

@@ -70,3 +70,14 @@ def test_decomposition_matches_brute_force(spark, root):
            for r in queries.price_decomposition(spark, root).collect()}
     norm = lambda s: {tuple(int(x) if isinstance(x, (np.integer,)) else x for x in t) for t in s}
     assert norm(got) == norm(expected)
+
+
+@pytest.mark.parametrize("grain", ["month", "quarter"])
+@pytest.mark.parametrize("name", ["config_growth_pct", "code_growth_pct", "config_growth_abs",
+                                  "median_price_trend", "type_composition_trend"])
+def test_grain_parameterised_queries_match_reference_sql(spark, root, con, name, grain):
+    from pricelake.operators.measures import grain_sql
+    reference = con.sql(grain_sql(name, grain)).fetchall()
+    rows = getattr(queries, name)(spark, root, grain=grain).collect()
+    ok, message = compare(rows, reference)
+    assert ok, message
