@@ -252,20 +252,9 @@ def slice_selection(star: Star) -> DataFrame:
 
 def slice_rows(star: Star, months: tuple[int, int] | None = None, types: list[str] | None = None,
                brands: list[str] | None = None, fuels: list[str] | None = None) -> DataFrame:
-    """Fact rows restricted by report filters, applied to the dimensions first."""
-    vehicles = star.dim_vehicle
-    if types:
-        vehicles = vehicles.where(F.col(C.TYPE).isin(types))
-    if brands:
-        vehicles = vehicles.where(F.col(C.BRAND).isin(brands))
-    if fuels:
-        vehicles = vehicles.where(F.col(C.FUEL_NAME).isin(fuels))
-    fact = star.fact
-    if months:
-        fact = fact.where(F.col(C.DATE_KEY).between(months[0], months[1]))
-    return fact.join(vehicles, C.VEHICLE_KEY)
-
-
+    """Fact rows with vehicle attributes under a report selection."""
+    sliced = star.sliced(months, types, brands, fuels)
+    return sliced.fact.join(sliced.dim_vehicle, C.VEHICLE_KEY)
 
 
 # Reference SQL (DuckDB) over the star CTEs.

@@ -44,6 +44,30 @@ class Star:
         return {"dim_date": self.dim_date, "dim_vehicle": self.dim_vehicle,
                 "fct_fipe_prices": self.fact}
 
+    def sliced(self, months: tuple[int, int] | None = None, types: list[str] | None = None,
+               brands: list[str] | None = None, fuels: list[str] | None = None) -> "Star":
+        """The star under a report selection (a filter context).
+
+        Filters flow from the dimensions to the fact: a month range restricts
+        the date dimension and the fact; vehicle filters restrict the vehicle
+        dimension and, through a semi join, the fact.  Vehicle filters do not
+        reach the date dimension, so snapshot and period-end anchors stay the
+        selection's months and a brand last priced earlier is empty there.
+        """
+        dates, vehicles, fact = self.dim_date, self.dim_vehicle, self.fact
+        if months is not None:
+            lo, hi = months
+            dates = dates.where(F.col(C.DATE_KEY).between(lo, hi))
+            fact = fact.where(F.col(C.DATE_KEY).between(lo, hi))
+        filtered = False
+        for column, values in ((C.TYPE, types), (C.BRAND, brands), (C.FUEL_NAME, fuels)):
+            if values:
+                vehicles = vehicles.where(F.col(column).isin(list(values)))
+                filtered = True
+        if filtered:
+            fact = fact.join(vehicles.select(C.VEHICLE_KEY), C.VEHICLE_KEY, "left_semi")
+        return Star(dim_date=dates, dim_vehicle=vehicles, fact=fact)
+
 
 def dim_date(silver: DataFrame) -> DataFrame:
     """One row per month observed in Silver."""

@@ -140,3 +140,19 @@ def test_decomposition_keeps_five_children_per_parent(bronze):
     assert len(brands) == 5
     assert {r["nome_marca"] for r in brands} == {"B07", "B06", "B05", "B04", "B03"}
     assert {r["level"] for r in tree} == {1, 2, 3, 4, 5, 6}
+
+
+def test_selection_filters_flow_from_dimensions_to_the_fact(bronze):
+    rows = [vehicle("001001-1", 2025.0, False, "g", 10_000_000, 8, brand="Antiga"),
+            vehicle("001002-0", 2025.0, False, "g", 20_000_000, 9, brand="Atual"),
+            vehicle("001003-8", 2025.0, False, "d", 30_000_000, 9, brand="Atual", typ="caminhão")]
+    _, star = star_of(bronze, rows)
+    old_brand = star.sliced(brands=["Antiga"])
+    # The snapshot month stays September: the old brand is empty there.
+    assert old_brand.dim_date.count() == 2
+    assert M.snapshot_count(old_brand).count() == 0
+    trucks = RP.market_kpis(star.sliced(types=["caminhão"])).first()
+    assert (trucks["qtd_veiculos"], trucks["mediana_preco"]) == (1, 300_000.0)
+    august = RP.market_kpis(star.sliced(months=(202608, 202608))).first()
+    assert (august["qtd_veiculos"], august["mediana_preco"]) == (1, 100_000.0)
+    assert RP.slice_rows(star, fuels=["Diesel"]).count() == 1
