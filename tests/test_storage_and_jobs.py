@@ -141,3 +141,26 @@ def test_stale_gold_is_rebuilt_on_the_next_run(spark, workdir):
     assert jobs.incremental_run(spark, lake, history, landings, releases).count() == 0
     assert storage.current_build(spark, lake) != built
     assert storage.read_gold(spark, lake).fact.count() == 6
+
+
+def test_catch_up_equals_one_bootstrap_when_fuel_names_agree(spark, workdir):
+    cols = ["tipo_veiculo", "codigo_fipe", "nome_modelo", "nome_marca", "nome_combustivel", "sigla_combustivel",
+            "ano_modelo", "zero_km", "valor_centavos", "valor_formatado", "mes_referencia", "ano_referencia"]
+    september = base_rows(9) + [base_rows(9)[0]]
+    whole = f"{workdir}/whole"
+    spark.createDataFrame(renumber(history_rows() + september), BRONZE_SCHEMA).drop("source_index") \
+        .coalesce(1).write.parquet(whole)
+    one = f"{workdir}/one"
+    jobs.bootstrap_history(spark, whole, one)
+    part = f"{workdir}/part"
+    spark.createDataFrame(history_rows(), BRONZE_SCHEMA).drop("source_index").coalesce(1).write.parquet(part)
+    two = f"{workdir}/two"
+    jobs.bootstrap_history(spark, part, two)
+    t = dt.datetime(2026, 9, 10, tzinfo=dt.timezone.utc)
+    landings = spark.createDataFrame(landing(september, "v2026.09.0", t), LANDING_SCHEMA)
+    releases = spark.createDataFrame([release("v2026.09.0")], RELEASE_SCHEMA)
+    jobs.incremental_run(spark, two, spark.read.parquet(part), landings, releases)
+    rows = lambda lake: sorted(tuple(r) for r in storage.read_silver(spark, lake).select(*cols).collect())
+    assert rows(one) == rows(two)
+    facts = lambda lake: sorted(tuple(r) for r in storage.read_gold(spark, lake).fact.collect())
+    assert facts(one) == facts(two)
