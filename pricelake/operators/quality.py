@@ -156,7 +156,10 @@ def dq_report(bronze: DataFrame, groups: DataFrame | None = None) -> DataFrame:
         *[F.coalesce(F.sum(F.when(rule(), copies)), F.lit(0)).alias(rule_id)
           for rule_id, rule in R.ROW_RULES.items()],
         F.coalesce(F.sum(F.when(copies > 1, copies)), F.lit(0)).alias("DQ-DUP-001"))
-    grain = grain_counts(groups).agg(
+    # Deduplicated rows are counted through ``_copies`` so that this branch's
+    # copy aggregation equals the other two and Spark reuses its exchange.
+    grain = groups.withColumn(_MY, R.model_year()).groupBy(*GRAIN_KEYS).agg(
+        F.count(F.when(F.col("_copies") > 0, F.lit(1))).alias("_grain_rows")).agg(
         F.coalesce(F.sum(F.when(F.col("_grain_rows") > 1, F.col("_grain_rows"))), F.lit(0))
         .alias("DQ-GRAIN-001"))
     fuel = groups.groupBy(C.FUEL_CODE).agg(

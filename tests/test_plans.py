@@ -53,3 +53,11 @@ def test_column_pruning_reaches_the_scan(spark, root):
     for scan in fact_scans:
         schema = scan.split("ReadSchema:")[1].splitlines()[0]
         assert "valor_centavos" not in schema
+
+
+def test_quality_report_reads_bronze_once(spark, root):
+    df = queries.dq_report(spark, root)
+    df.collect()
+    text = plan_of(df)
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
