@@ -9,7 +9,7 @@ shared by a large share of the rows is therefore never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake import contract as C
@@ -57,24 +57,35 @@ def copy_groups(bronze: DataFrame) -> DataFrame:
     )
 
 
-def fuel_name_counts(bronze: DataFrame) -> DataFrame:
+def kept_row() -> Column:
+    """1 for each deduplicated row, read from both outputs of ``copy_groups``.
+
+    Branches of one plan that all read the copy aggregation through the same
+    outputs ask for the same aggregation, so Spark computes it (and scans
+    Bronze) once and reuses the exchange.
+    """
+    return F.when(F.col("_copies").isNotNull() & F.col(C.SOURCE_INDEX).isNotNull(), F.lit(1))
+
+
+def fuel_name_counts(bronze: DataFrame, rows: Column | None = None) -> DataFrame:
     """Per fuel code (null is a code): rows and distinct names (null is a name)."""
     return bronze.groupBy(C.FUEL_CODE).agg(
-        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.lit(1) if rows is None else rows).alias("_rows"),
         (F.count_distinct(C.FUEL_NAME)
          + F.max(F.col(C.FUEL_NAME).isNull().cast("int"))).alias("_names"),
     )
 
 
-def conflicting_fuel_codes(bronze: DataFrame) -> DataFrame:
+def conflicting_fuel_codes(bronze: DataFrame, rows: Column | None = None) -> DataFrame:
     """Fuel codes that carry more than one name in the batch."""
-    return fuel_name_counts(bronze).where(F.col("_names") > 1).select(C.FUEL_CODE)
+    counts = fuel_name_counts(bronze, rows)
+    return counts.where((F.col("_names") > 1) & (F.col("_rows") > 0)).select(C.FUEL_CODE)
 
 
-def grain_counts(deduplicated: DataFrame) -> DataFrame:
-    """Rows per grain key among deduplicated rows (nulls and NaN equal)."""
+def grain_counts(deduplicated: DataFrame, rows: Column | None = None) -> DataFrame:
+    """Rows per grain key (nulls and NaN equal); ``rows`` picks what is counted."""
     return deduplicated.withColumn(_MY, R.model_year()).groupBy(*GRAIN_KEYS).agg(
-        F.count(F.lit(1)).alias("_grain_rows"))
+        F.count(F.lit(1) if rows is None else rows).alias("_grain_rows"))
 
 
 def tag_reasons(bronze: DataFrame, groups: DataFrame | None = None) -> DataFrame:
@@ -86,11 +97,11 @@ def tag_reasons(bronze: DataFrame, groups: DataFrame | None = None) -> DataFrame
     """
     groups = copy_groups(bronze) if groups is None else groups
     deduped = groups.withColumn(_MY, R.model_year())
-    colliding = (grain_counts(groups)
+    colliding = (grain_counts(groups, kept_row())
                  .where(F.col("_grain_rows") > 1)
                  .select(*GRAIN_KEYS, F.lit(True).alias("_collides")))
     # Distinct names per fuel code are the same over copies as over rows.
-    fuel = conflicting_fuel_codes(groups).select(C.FUEL_CODE, F.lit(True).alias("_fuel_conflict"))
+    fuel = conflicting_fuel_codes(groups, kept_row()).select(C.FUEL_CODE, F.lit(True).alias("_fuel_conflict"))
     tagged = join_null_safe(deduped, colliding, GRAIN_KEYS, "left")
     tagged = join_null_safe(tagged, fuel, [C.FUEL_CODE], "left")
     flags = {rule_id: rule() for rule_id, rule in R.ROW_RULES.items()}

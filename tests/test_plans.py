@@ -61,3 +61,12 @@ def test_quality_report_reads_bronze_once(spark, root):
     text = plan_of(df)
     final = text.split("== Initial Plan ==")[0]
     assert final.count("Scan parquet") == 1
+
+
+def test_split_reads_bronze_once(spark, root):
+    from pricelake.operators.silver import bronze_to_silver
+    from pricelake.sources.bronze import read_bronze
+    df = bronze_to_silver(read_bronze(spark, f"{root}/price_history.parquet")).quarantine
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
