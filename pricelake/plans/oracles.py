@@ -38,6 +38,8 @@ def oracle_queries() -> dict[str, str]:
         "orphan_keys": I.ORPHAN_KEYS_SQL,
         "duplicate_keys": I.DUPLICATE_KEYS_SQL,
         "publish_gold": I.DATASET_ROWS_SQL,
+        "build_gold": I.BUILD_GOLD_SQL,
+        "register_catalog": I.REGISTER_CATALOG_SQL,
         "prices_enriched": V.PRICES_ENRICHED_SQL,
         "monthly_market_summary": V.MONTHLY_MARKET_SUMMARY_SQL,
         "latest_brand_summary": V.LATEST_BRAND_SUMMARY_SQL,
