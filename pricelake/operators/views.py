@@ -26,10 +26,17 @@ def share_pct(part: str, total: str) -> Column:
 
 
 def fact_with_vehicle(star: Star, columns: list[str], where: Column | None = None) -> DataFrame:
-    """Fact rows with the chosen vehicle attributes (filter applied to the fact first)."""
+    """Fact rows with the chosen vehicle attributes (filter applied to the fact first).
+
+    With no attribute asked for, the fact is returned without a join: a built
+    star has no orphan keys, and a sliced star already carries its vehicle
+    filters on the fact.
+    """
     fact = star.fact if where is None else star.fact.where(where)
-    vehicles = star.dim_vehicle.select(C.VEHICLE_KEY, *[c for c in columns if c != C.VEHICLE_KEY])
-    return fact.join(vehicles, C.VEHICLE_KEY)
+    wanted = [c for c in columns if c != C.VEHICLE_KEY]
+    if not wanted:
+        return fact
+    return fact.join(star.dim_vehicle.select(C.VEHICLE_KEY, *wanted), C.VEHICLE_KEY)
 
 
 def newest_date_key(star: Star) -> int | None:
