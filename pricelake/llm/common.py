@@ -103,3 +103,63 @@ def components(edges: DataFrame) -> DataFrame:
         before = after
     found = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return found.union(links.select("v", "v").distinct())
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
+                    longest: int = 100_000) -> tuple[DataFrame, dict[int, float]]:
+    """At most ``per_class`` texts of label 0 and of label 1, and how many rows each stands for.
+
+    The sample is drawn by a hash of ``doc_id``, so it is the same on every run.
+    Rows without a label are left out, and so are texts of over ``longest``
+    characters: the sample's size is bounded whatever the table's.
+    """
+    labels = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    if set(counts) != {0, 1}:
+        raise ValueError(f"labels of both kinds are needed to learn {label}")
+    drawn = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    sample = docs.select("doc_id", "text").where(F.length("text") <= longest).join(
+        F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    return sample, {k: n / min(n, per_class) for k, n in counts.items()}
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, work: Callable[[pa.Table], pa.RecordBatch],
+                 size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Apply ``work`` to rows sorted by ``key``, some whole groups at a time."""
+    kept: list[pa.RecordBatch] = []
+    held = 0
+    for batch in batches:
+        kept.append(batch)
+        held += batch.nbytes
+        if held < size:
+            continue
+        rows = pa.Table.from_batches(kept).combine_chunks()
+        keys = rows[key].to_numpy()
+        whole = int(np.searchsorted(keys, keys[-1]))
+        if whole:
+            yield work(rows.slice(0, whole).combine_chunks())
+        kept = rows.slice(whole).combine_chunks().to_batches()
+        held = sum(b.nbytes for b in kept) if whole else 0
+    if any(b.num_rows for b in kept):
+        yield work(pa.Table.from_batches(kept).combine_chunks())
+
+
+def light(frame: DataFrame, bytes_per_row: int, limit: int = 32 << 20) -> DataFrame:
+    """``frame`` with a broadcast hint if it has at most ``limit`` bytes, else as it is.
+
+    Joined texts then stay where they are; a larger table is joined by a shuffle.
+    """
+    return F.broadcast(frame) if frame.count() * bytes_per_row <= limit else frame
+
+
+def in_slices(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
+    """Deal each group into slices of about ``size`` rows and send every slice to meet every other.
+
+    Adds ``unit`` (a hash of group and two slices), ``part`` (the row's slice) and
+    ``crossed`` (two different slices meet: compare across them only).
+    """
+    slices = rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("slices"))
+    dealt = rows.join(slices, group).withColumn("part", F.pmod(F.xxhash64(member), F.col("slices")).cast("int"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).withColumns({
+        "unit": F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")),
+        "crossed": F.col("part") != F.col("other")}).drop("slices", "other")

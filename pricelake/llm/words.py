@@ -21,10 +21,11 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def byte_table(separators: bytes) -> np.ndarray:
-    """Lookup table: separators count as 0, A-Z as a-z, other bytes as themselves plus 1."""
+def byte_table(separators: bytes, lower: bool = True) -> np.ndarray:
+    """Lookup table: separators count as 0, A-Z as a-z if ``lower``, other bytes as themselves plus 1."""
     table = np.arange(1, 257, dtype=np.uint64)
-    table[65:91] += 32
+    if lower:
+        table[65:91] += 32
     table[list(separators)] = 0
     return table
 
@@ -33,6 +34,8 @@ def byte_table(separators: bytes) -> np.ndarray:
 ALNUM = byte_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 #: Runs of anything but ASCII white space, lower-cased.
 SPACED = byte_table(b" \t\n\v\f\r")
+#: The same with letters as they are.
+EXACT = byte_table(b" \t\n\v\f\r", lower=False)
 
 
 @dataclass
