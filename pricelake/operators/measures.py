@@ -13,6 +13,8 @@ dimension, so they are broadcast with a size bounded by the calendar.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,7 +142,9 @@ def _growth_counts(star: Star, grain: str, distinct_of: str) -> DataFrame:
     rows = fact_with_vehicle(star, columns).select(C.DATE_KEY, distinct_of)
     current = rows.join(month_buckets(star, grain), C.DATE_KEY).groupBy("bucket").agg(
         F.count_distinct(distinct_of).alias("current_count"))
-    previous = rows.join(month_buckets(star, grain, shift), C.DATE_KEY).groupBy("bucket").agg(
+    whole = star if star.all_months is None else replace(star, fact=star.all_months)
+    earlier = fact_with_vehicle(whole, columns).select(C.DATE_KEY, distinct_of)
+    previous = earlier.join(month_buckets(star, grain, shift), C.DATE_KEY).groupBy("bucket").agg(
         F.count_distinct(distinct_of).alias("previous_count"))
     buckets = star.dim_date.select(bucket_label(grain).alias("bucket")).distinct()
     return (buckets.join(current, "bucket", "left").join(previous, "bucket", "left")

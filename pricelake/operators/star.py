@@ -39,6 +39,8 @@ class Star:
     dim_date: DataFrame
     dim_vehicle: DataFrame
     fact: DataFrame
+    #: Under a selection of months: the fact of all months, for comparisons with earlier ones.
+    all_months: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_date": self.dim_date, "dim_vehicle": self.dim_vehicle,
@@ -49,12 +51,14 @@ class Star:
         """The star under a report selection (a filter context).
 
         Filters flow from the dimensions to the fact: a month range restricts
-        the date dimension and the fact; vehicle filters restrict the vehicle
+        the date dimension and the fact (growth still finds the months before,
+        through ``all_months``); vehicle filters restrict the vehicle
         dimension and, through a semi join, the fact.  Vehicle filters do not
         reach the date dimension, so snapshot and period-end anchors stay the
         selection's months and a brand last priced earlier is empty there.
         """
         dates, vehicles, fact = self.dim_date, self.dim_vehicle, self.fact
+        whole = fact if self.all_months is None else self.all_months
         if months is not None:
             lo, hi = months
             dates = dates.where(F.col(C.DATE_KEY).between(lo, hi))
@@ -65,8 +69,8 @@ class Star:
                 vehicles = vehicles.where(F.col(column).isin(list(values)))
                 filtered = True
         if filtered:
-            fact = fact.join(vehicles.select(C.VEHICLE_KEY), C.VEHICLE_KEY, "left_semi")
-        return Star(dim_date=dates, dim_vehicle=vehicles, fact=fact)
+            fact, whole = (f.join(vehicles.select(C.VEHICLE_KEY), C.VEHICLE_KEY, "left_semi") for f in (fact, whole))
+        return Star(dim_date=dates, dim_vehicle=vehicles, fact=fact, all_months=whole)
 
 
 def dim_date(silver: DataFrame) -> DataFrame:
@@ -125,7 +129,7 @@ def fact_prices(silver: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per Silver row: month key, vehicle key, price in cents.
 
     A many-to-one join on the natural key (null model years match).  Rows
-    that find no vehicle keep a null key, which ``check_fact`` reports.
+    that find no vehicle keep a null key, which ``build_gold`` refuses to publish.
     """
     keys = vehicles.select(*C.NATURAL_KEY, C.VEHICLE_KEY)
     joined = join_null_safe(silver.select(C.YEAR, C.MONTH, *C.NATURAL_KEY, C.CENTS), keys,
@@ -182,7 +186,7 @@ def check_silver_for_star(silver: DataFrame) -> tuple[int, int]:
     lo, hi = min(held), max(held)
     gaps = [(i // 12) * 100 + i % 12 + 1 for i in range(lo, hi + 1) if i not in held]
     if gaps:
-        raise StarBuildError("Silver is missing periods: " + ", ".join(str(g) for g in gaps[:100]))
+        raise StarBuildError("Silver is missing periods: " + ", ".join(str(g) for g in gaps))
     return months[0], months[-1]
 
 

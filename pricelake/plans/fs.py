@@ -25,17 +25,54 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` holds at least one Parquet file (at any depth)."""
+    """True if ``path`` holds a committed Parquet file, at any depth.
+
+    Spark keeps the files of unfinished writes under names that begin with
+    ``_`` or ``.``; those never count.
+    """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return False
     files = fs.listFiles(jpath, True)
+    depth = jpath.depth()
     while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
+        found = files.next().getPath()
+        below = found.toUri().getPath().split("/")[depth + 1:]
+        if found.getName().endswith(".parquet") and not any(p.startswith(("_", ".")) for p in below):
             return True
     return False
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing what it held."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None if there is none."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    source = fs.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, jpath = _fs(spark, path)

@@ -19,10 +19,10 @@ from pricelake.operators import quality as Q
 from pricelake.operators.quality import report_sql, split_sql_ctes
 from pricelake.operators import releases as REL
 from pricelake.operators.silver import bronze_to_silver
-from pricelake.operators.star import build_star, check_silver_for_star
+from pricelake.operators.star import Star, StarBuildError, build_star, check_silver_for_star
 from pricelake.operators import integrity as I
 from pricelake.plans import catalog, fs, storage
-from pricelake.sources.bronze import read_bronze, require_columns, with_source_index
+from pricelake.sources.bronze import missing_columns, read_bronze, require_columns, with_source_index
 
 
 class CatchUpError(RuntimeError):
@@ -46,12 +46,15 @@ def build_gold(spark: SparkSession, lake: str, overwrite: bool = False) -> GoldB
         raise storage.GoldExistsError("Gold already exists; pass overwrite=True to rebuild")
     silver = storage.scan_silver(spark, lake)
     first, last = check_silver_for_star(silver)
-    path = storage.publish_gold(spark, build_star(silver), lake, overwrite=True)
-    star = storage.read_gold(spark, lake)
-    rec = I.layer_reconciliation(silver, star).first()
-    orphans = I.orphan_keys(star).first()
-    if not rec["rows_match"] or orphans["date_orphans"] or orphans["vehicle_orphans"]:
-        raise RuntimeError("star check failed after build: fact rows or keys do not match Silver")
+    rec = {}
+
+    def check(star: Star) -> None:
+        rec.update(I.layer_reconciliation(silver, star).first().asDict())
+        orphans = I.orphan_keys(star).first()
+        if not rec["rows_match"] or orphans["date_orphans"] or orphans["vehicle_orphans"]:
+            raise StarBuildError("the star's rows or keys do not match Silver; it was not published")
+
+    path = storage.publish_gold(spark, build_star(silver), lake, overwrite=True, check=check)
     return GoldBuild(rec["silver_rows"], rec["fact_rows"], rec["vehicle_rows"], rec["date_rows"],
                      first, last, path)
 
@@ -105,12 +108,16 @@ def extract_period(spark: SparkSession, snapshot: DataFrame, year: int, month: i
     return spark.read.parquet(target).select(*C.BRONZE_COLUMNS)
 
 
-def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: bool = False) -> DataFrame:
+def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: bool = False,
+                  **details) -> DataFrame:
     """Validate, gate, split and load one landed month (rules judged in the batch).
 
     ``batch`` carries ``source_index``.  Rows without a valid period are
-    quarantined; a second valid period is an error.
+    quarantined; a second valid period is an error.  ``details`` are recorded
+    with the finished load.
     """
+    if missing_columns(batch):
+        Q.dq_gate(Q.dq_report(batch))
     periods = batch.where(R.valid_period()).select(C.YEAR, C.MONTH).distinct().collect()
     if len(periods) != 1:
         raise CatchUpError(f"a monthly batch must hold one valid period, not {len(periods)}")
@@ -122,9 +129,9 @@ def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: b
     report.unpersist()
     split = bronze_to_silver(batch, groups=groups).persist()
     bronze_rows = batch.count()
-    load = storage.load_period(spark, split, lake, overwrite=overwrite)
     # Copies of rows without a valid period count as quarantined rows too.
     invalid_copies = split.duplicates.where(~R.valid_period()).count()
+    load = storage.load_period(spark, split, lake, overwrite=overwrite, invalid_copies=invalid_copies, **details)
     split.unpersist()
     groups.unpersist()
     q = load.counts["quarantine"] + invalid_copies
@@ -137,7 +144,9 @@ def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: b
 
 def bootstrap_history(spark: SparkSession, snapshot_path: str, lake: str, overwrite: bool = False) -> DataFrame:
     """Load the whole history: validate, split, write, build and publish the star, register views."""
-    bronze = read_bronze(spark, snapshot_path)
+    bronze = read_bronze(spark, snapshot_path, check=False)
+    if missing_columns(bronze):
+        Q.dq_gate(Q.dq_report(bronze))
     groups = Q.copy_groups(bronze).persist()
     Q.dq_gate(Q.dq_report(bronze, groups))
     split = bronze_to_silver(bronze, groups=groups).persist()
@@ -182,8 +191,8 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
                     releases: DataFrame, rebuild_gold: bool = True) -> DataFrame:
     """Catch up monthly landings after the history; a rerun does nothing.
 
-    Months whose Silver partition exists are skipped, so a restart resumes at
-    the first month not yet in Silver.  The star is rebuilt when anything
+    Months whose load was finished are skipped, so a restart resumes at the
+    first month that is not wholly in Silver.  The star is rebuilt when anything
     changed, is missing or no longer reconciles with Silver, and the views are
     then refreshed.
     """
@@ -196,7 +205,7 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
     results = []
     for row in plan:
         year, month, tag = row[C.YEAR], row[C.MONTH], row["release_tag"]
-        if fs.has_data_files(spark, storage.partition_path(f"{lake}/silver", year, month)):
+        if storage.is_loaded(spark, lake, year * 100 + month):
             continue
         batch = indexed.where(F.col("release_tag") == tag).drop("release_tag", "landed_at")
         summary = process_month(spark, batch, lake).first()

@@ -52,11 +52,11 @@ def _rates(spark: SparkSession, root: str) -> DataFrame:
 # Quality and the split -------------------------------------------------------
 
 def dq_report(spark, root):
-    return Q.dq_report(_history(spark, root))
+    return Q.dq_report(read_bronze(spark, table_path(root, "price_history"), check=False))
 
 
 def dq_gate(spark, root):
-    return Q.dq_gate(Q.dq_report(_history(spark, root)))
+    return Q.dq_gate(dq_report(spark, root))
 
 
 def quarantine_reasons(spark, root):
@@ -424,7 +424,8 @@ def _bootstrapped_lake(spark, root, fresh=True):
     lake = new_run_dir(spark, "lake")
     result = jobs.bootstrap_history(spark, table_path(root, "price_history"), lake)
     result = spark.createDataFrame(result.collect(), result.schema)
-    _lakes.setdefault(key, (lake, result))
+    if not fresh:
+        _lakes[key] = (lake, result)
     return lake, result
 
 
@@ -457,11 +458,11 @@ def register_catalog(spark, root):
 
 
 def sql_query(spark, root, sql=None):
-    """Register the catalog, then run SQL over it (default: rows per month and brand count)."""
+    """Register the catalog, then run SQL over it (default: list the views with their rows)."""
     lake, _ = _bootstrapped_lake(spark, root, fresh=False)
     catalog.register_catalog(spark, lake, count_rows=False)
-    sql = sql or ("SELECT ano_mes, count(*) AS rows, count(DISTINCT nome_marca) AS brands "
-                  "FROM vw_fipe_prices_enriched GROUP BY ano_mes ORDER BY ano_mes")
+    names = [r["view_name"] for r in catalog.list_views(spark).collect()]
+    sql = sql or " UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS rows FROM {name}" for name in names)
     return catalog.run_query(spark, sql)
 
 
@@ -477,7 +478,7 @@ def stream_monthly_landing(spark, root):
     history = _raw_history(spark, root)
     published = {r["tag_name"] for r in REL.parsed_releases(_releases(spark, root)).select("tag_name").collect()}
     query = landing.start_landing_stream(
-        spark, root, lake, f"{lake}/_checkpoints/landing",
-        REL.watermark_key(history), published, file_glob="price_monthly.parquet")
+        spark, f"{root}/price_monthly.parque[t]", lake, f"{lake}/_checkpoints/landing",
+        REL.watermark_key(history), published)
     query.awaitTermination()
     return landing.loaded_periods(spark, lake)

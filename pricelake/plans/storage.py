@@ -10,15 +10,18 @@ Layout under one lake root::
 Rows with no valid period go to ``year=0000/month=00`` of the audit tables in a
 history load, and to the batch's own month in a monthly load.
 A month partition is replaced by writing its folder in overwrite mode, so
-other months are untouched.  Audit tables are written before Silver: a
-month counts as loaded only once its Silver partition exists.
+other months are untouched.  ``_loads/YYYYMM`` says how far a month's load got;
+it says ``loaded`` only after all of the month's data is committed, so a load
+that was stopped is done again.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +61,21 @@ def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.option("basePath", table_root).parquet(table_root)
 
 
+def load_state(spark: SparkSession, lake: str, key: int) -> dict:
+    """What is recorded of the load of month ``key`` (YYYYMM); empty if it never began."""
+    return json.loads(fs.read_text(spark, f"{lake}/_loads/{key}") or "{}")
+
+
+def record_load(spark: SparkSession, lake: str, key: int, state: str, **details) -> None:
+    """Record that a month's load is ``loading`` or ``loaded``."""
+    fs.write_text(spark, f"{lake}/_loads/{key}", json.dumps({"state": state, **details}))
+
+
+def is_loaded(spark: SparkSession, lake: str, key: int) -> bool:
+    """Whether a load of this month was finished."""
+    return load_state(spark, lake, key).get("state") == "loaded"
+
+
 class EmptyPartitionError(LoadError):
     """Silver has no month partitions, or one holds no data file."""
 
@@ -75,7 +93,7 @@ def scan_silver(spark: SparkSession, lake: str) -> DataFrame:
         raise EmptyPartitionError("Silver has no partitions")
     empty = [p for p in months if not fs.has_data_files(spark, p)]
     if empty:
-        raise EmptyPartitionError("empty Silver partitions: " + ", ".join(empty[:10]))
+        raise EmptyPartitionError("empty Silver partitions: " + ", ".join(empty))
     return read_silver(spark, lake)
 
 
@@ -103,14 +121,16 @@ class MonthLoad:
     counts: dict[str, int]
 
 
-def load_period(spark: SparkSession, split: SplitResult, lake: str, overwrite: bool = False) -> MonthLoad:
+def load_period(spark: SparkSession, split: SplitResult, lake: str, overwrite: bool = False,
+                **details) -> MonthLoad:
     """Write one processed month under its year and month.
 
     Refuses empty Silver, several periods, audit rows of another valid period
     or an existing month without ``overwrite``.  Audit rows without a valid
     period belong to the batch and are written with its month, so overwriting
     the month replaces them too.  An audit table with no rows is not written,
-    but with ``overwrite`` an earlier run's files of that month are replaced.
+    but an earlier run's files of that month are replaced.  ``details`` are
+    recorded with the finished load.
     """
     silver_periods = split.silver.select(C.YEAR, C.MONTH).distinct().collect()
     if not silver_periods:
@@ -120,19 +140,23 @@ def load_period(spark: SparkSession, split: SplitResult, lake: str, overwrite: b
     year, month = silver_periods[0][C.YEAR], silver_periods[0][C.MONTH]
     key = year * 100 + month
     targets = {t: partition_path(f"{lake}/{t}", year, month) for t in TABLES}
-    if not overwrite and fs.has_data_files(spark, targets["silver"]):
+    if not overwrite and is_loaded(spark, lake, key):
         raise LoadError(f"period {year:04d}-{month:02d} already loaded; pass overwrite=True")
     counts = {}
-    for name, df in (("quarantine", split.quarantine), ("duplicates", split.duplicates)):
+    audits = (("quarantine", split.quarantine), ("duplicates", split.duplicates))
+    for name, df in audits:
         stray = df.where(R.valid_period() & ((F.col(C.YEAR) * 100 + F.col(C.MONTH)) != key)).count()
         if stray:
             raise LoadError(f"{stray} {name} rows belong to another period")
-        n = df.count()
-        counts[name] = n
-        if n or (overwrite and fs.exists(spark, targets[name])):
+        counts[name] = df.count()
+    record_load(spark, lake, key, "loading")
+    for name, df in audits:
+        # Files of an earlier load of the month, finished or not, are replaced.
+        if counts[name] or fs.exists(spark, targets[name]):
             df.write.mode("overwrite").parquet(targets[name])
     counts["silver"] = split.silver.count()
     split.silver.write.mode("overwrite").parquet(targets["silver"])
+    record_load(spark, lake, key, "loaded", **details)
     return MonthLoad(year, month, counts)
 
 
@@ -163,7 +187,11 @@ def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite:
         for t in TABLES:
             if fs.has_data_files(spark, f"{lake}/{t}"):
                 raise LoadError(f"{t} already holds partitions; pass overwrite=True")
+    held = {(r["year"], r["month"]): r for r in counts.collect()}
     counts.unpersist()
+    months = [int(y + m) for (y, m), r in held.items() if r["silver"]]
+    for key in months:
+        record_load(spark, lake, key, "loading")
     writes = [("quarantine", split.quarantine), ("duplicates", split.duplicates), ("silver", split.silver)]
     for name, df in writes:
         # Range boundaries on (period, code) split a large month over several
@@ -171,6 +199,16 @@ def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite:
         parted = df.select("*", *_period_columns()).repartitionByRange("year", "month", C.CODE)
         (parted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(f"{lake}/{name}"))
+        # Months that an earlier load filled and this one leaves empty.
+        for year in fs.list_dirs(spark, f"{lake}/{name}"):
+            for month in fs.list_dirs(spark, f"{lake}/{name}/{year}"):
+                now = held.get((year.removeprefix("year="), month.removeprefix("month=")))
+                if month.startswith("month=") and not (now and now[name]):
+                    if name == "silver":
+                        record_load(spark, lake, int(year[5:] + month[6:]), "cleared")
+                    df.limit(0).write.mode("overwrite").parquet(f"{lake}/{name}/{year}/{month}")
+    for key in months:
+        record_load(spark, lake, key, "loaded")
     return read_back_counts(spark, lake)
 
 
@@ -211,11 +249,12 @@ def gold_exists(spark: SparkSession, lake: str) -> bool:
     return current_build(spark, lake) is not None
 
 
-def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = False) -> str:
-    """Write the three star tables into a new build folder, then mark it published.
+def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = False,
+                 check: Callable[[Star], None] | None = None) -> str:
+    """Write the three star tables into a new build folder, check them, then mark it published.
 
     Readers take the newest published build, so they never mix two builds,
-    and a failed write leaves the previous build current.
+    and a failed write or ``check`` leaves the previous build current.
     """
     if not overwrite and gold_exists(spark, lake):
         raise GoldExistsError("Gold already exists; pass overwrite=True to rebuild")
@@ -226,6 +265,8 @@ def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = F
     fact = star.fact.repartitionByRange(C.DATE_KEY, C.VEHICLE_KEY).sortWithinPartitions(
         C.DATE_KEY, C.VEHICLE_KEY)
     fact.write.partitionBy(C.DATE_KEY).parquet(f"{base}/fct_fipe_prices")
+    if check:
+        check(_read_build(spark, base))
     fs.write_marker(spark, f"{base}/_PUBLISHED")
     return base
 
@@ -234,6 +275,10 @@ def read_gold(spark: SparkSession, lake: str) -> Star:
     base = current_build(spark, lake)
     if base is None:
         raise FileNotFoundError("no published Gold build")
+    return _read_build(spark, base)
+
+
+def _read_build(spark: SparkSession, base: str) -> Star:
     return Star(
         dim_date=spark.read.parquet(f"{base}/dim_date").select(*DIM_DATE_COLUMNS),
         dim_vehicle=spark.read.parquet(f"{base}/dim_vehicle").select(*DIM_VEHICLE_COLUMNS),

@@ -28,20 +28,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "pricelake", extra: dict | None = None,
                   local_memory: str = "12g") -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     In local mode the driver JVM is also the only executor, so it gets
-    ``local_memory`` (Spark's default of 1 GB makes wide aggregations spill).
+    ``local_memory`` (Spark's default of 1 GB makes wide aggregations spill)
+    and 8 shuffle partitions; a cluster keeps its own number unless one is given.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     if master.startswith("local"):
         builder = builder.config("spark.driver.memory", local_memory)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -64,9 +66,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder created and registered; on a cluster an unset folder is an error,
     since a machine-local folder would not survive an executor loss.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):

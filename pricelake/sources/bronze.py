@@ -74,10 +74,12 @@ def offset_by_file(df: DataFrame, file_col: str, row_col: str) -> DataFrame:
         C.SOURCE_INDEX, F.col("_offset") + F.col(row_col)).drop("_offset")
 
 
-def read_bronze(spark: SparkSession, path: str, with_index: bool = True) -> DataFrame:
-    """Read a Bronze snapshot, checking that every required column is present."""
+def read_bronze(spark: SparkSession, path: str, with_index: bool = True,
+                check: bool = True) -> DataFrame:
+    """Read a Bronze snapshot; with ``check``, a missing required column is an error."""
     df = spark.read.parquet(path)
-    require_columns(df)
+    if check:
+        require_columns(df)
     return with_source_index(df) if with_index else df
 
 

@@ -40,12 +40,12 @@ def data_root():
 
 
 def base_rows(month: int = 9, year: int = 2026) -> list[tuple]:
-    """The two-row clean batch used across tests (made-up vehicles)."""
+    """Two clean rows of one month; the vehicles are made up for the tests."""
     return [
-        (0, "carro", "001001-1", "Modelo A", "Marca A", "Gasolina", "g", 2025.0, False,
-         10_000_000, "R$ 100.000,00", month, year),
-        (1, "carro", "001002-0", "Modelo B", "Marca B", "Flex", "f", 2026.0, False,
-         15_000_000, "R$ 150.000,00", month, year),
+        (0, "moto", "814207-3", "Trilha 300 Rally", "Andorinha", "Gasolina", "g", 2021.0, False,
+         1_874_900, "R$ 18.749,00", month, year),
+        (1, "caminhão", "530916-8", "Cargueiro 24T", "Serrana", "Diesel", "d", 2018.0, False,
+         26_310_500, "R$ 263.105,00", month, year),
     ]
 
 

@@ -66,17 +66,28 @@ def test_gap_in_months_stops_the_build(bronze):
         ST.check_silver_for_star(silver)
 
 
-def test_views_median_and_newest_month(bronze):
-    rows = [vehicle("001001-1", 2025.0, False, "g", 10_000_000, 8),
-            vehicle("001001-1", 2025.0, False, "g", 11_000_000, 9),
-            vehicle("001002-0", 2026.0, False, "f", 20_000_000, 9, brand="Marca B")]
+def test_views_report_the_newest_month_and_its_median(bronze):
+    # July: one truck.  August: four vehicles of two brands at 31, 42, 56 and 90 thousand.
+    rows = [vehicle("640210-5", 2017.0, False, "d", 9_300_000, 7, brand="Serrana", typ="caminhão"),
+            vehicle("640210-5", 2017.0, False, "d", 9_000_000, 8, brand="Serrana", typ="caminhão"),
+            vehicle("730118-2", 2019.0, False, "f", 3_100_000, 8, brand="Litoral"),
+            vehicle("730118-2", 2020.0, False, "f", 4_200_000, 8, brand="Litoral"),
+            vehicle("730445-9", 2021.0, False, "g", 5_600_000, 8, brand="Litoral")]
     _, star = star_of(bronze, rows)
-    monthly = {r["date_key"]: r for r in V.monthly_market_summary(star).collect()}
-    assert monthly[202609]["median_price_brl"] == 155_000.0
-    brands = {r["nome_marca"]: r for r in V.latest_brand_summary(star).collect()}
-    assert brands["Marca A"]["median_price_brl"] == 110_000.0
-    mix = V.latest_fuel_mix(star).collect()
-    assert sum(r["pct"] for r in mix) == pytest.approx(100.0)
+    monthly = {r["date_key"]: r["median_price_brl"] for r in V.monthly_market_summary(star).collect()}
+    assert monthly == {202607: 93_000.0, 202608: 49_000.0}
+    brands = {r["nome_marca"]: r["median_price_brl"] for r in V.latest_brand_summary(star).collect()}
+    assert brands == {"Serrana": 90_000.0, "Litoral": 42_000.0}
+    shares = {r["nome_combustivel"]: r["pct"] for r in V.latest_fuel_mix(star).collect()}
+    assert shares == {"Flex": 50.0, "Gasolina": 25.0, "Diesel": 25.0}
+
+
+def test_growth_of_a_selected_month_still_finds_the_month_before(bronze):
+    rows = [vehicle(f"73{i:04d}-2", 2019.0, False, "f", 3_100_000, 7) for i in range(3)]
+    rows += [vehicle(f"73{i:04d}-2", 2019.0, False, "f", 3_100_000, 8) for i in range(4)]
+    _, star = star_of(bronze, rows)
+    row = M.config_growth_abs(star.sliced(months=(202608, 202608)), "month").collect()
+    assert [(r["current_count"], r["previous_count"], r["change"]) for r in row] == [(4, 3, 1)]
 
 
 def test_price_band_bounds(bronze):
