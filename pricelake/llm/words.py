@@ -9,7 +9,6 @@ and every word gets a 64-bit polynomial hash from one running sum: with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
