@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: only documents are labelled, sentences are scored.
 
 A sentence's chance of being toxic is a logistic function of its hashed words and
-their first letters, which inflected words share.  A document is toxic if any of its sentences is (noisy-or), so document labels alone
-teach which sentences offend.
+their first letters, which inflected words share.  A document is toxic if any of its
+sentences is (noisy-or), so document labels alone teach which sentences offend.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import labelled_sample, map_texts
+from pricelake.llm.common import labelled_sample, map_texts, stored
 from pricelake.llm.words import ALNUM, Words, find_words, mix, text_buffer
 
 BITS = 18
@@ -74,30 +74,19 @@ def telling(with_it: np.ndarray, total: np.ndarray) -> np.ndarray:
     return np.where(with_it[1] / total[1] > with_it[0] / total[0], ratio, 0)
 
 
-def fit(buckets: np.ndarray, sentences: np.ndarray, owner: np.ndarray, labels: np.ndarray, weight: np.ndarray,
-        steps: int = 200, least_ratio: float = 18.0, penalty: float = 1e-4) -> ToxicityModel:
-    """Learn from buckets (a row for each word), sentence starts, each sentence's document and its label.
+def fit(rows: np.ndarray, columns: np.ndarray, owner: np.ndarray, labels: np.ndarray, weight: np.ndarray,
+        known: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> ToxicityModel:
+    """Learn the weights of the ``known`` buckets by gradient descent on the document labels.
 
-    Only features that are significantly more frequent in toxic documents get a
-    weight, so that chance words of single texts are not learned by heart.
+    ``rows`` and ``columns`` say which sentence holds which known bucket, ``owner``
+    gives each sentence's document.
     """
-    sentence = np.repeat(np.arange(len(sentences)), np.diff(np.append(sentences, len(buckets))))
-    pairs = np.unique(owner[sentence].astype(np.int64)[:, None] << BITS | buckets)
-    toxic_pair = labels[pairs >> BITS] == 1
-    counts = np.stack([np.bincount(pairs[own] & ((1 << BITS) - 1), minlength=1 << BITS)
-                       for own in (~toxic_pair, toxic_pair)])
-    known = np.flatnonzero(telling(counts, np.array([np.sum(labels == 0), np.sum(labels == 1)])) >= least_ratio)
-    code = np.full(1 << BITS, -1)
-    code[known] = np.arange(len(known))
-    real = code[buckets] >= 0
-    cells = np.unique((np.broadcast_to(sentence[:, None], buckets.shape) * len(known) + code[buckets])[real])
-    rows, columns = np.divmod(cells, max(len(known), 1))
     theta = np.zeros(len(known) + 1)
     theta[-1] = -6.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     weight = weight / weight.sum()
     for step in range(1, steps + 1):
-        z = theta[-1] + np.bincount(rows, theta[columns], len(sentences))
+        z = theta[-1] + np.bincount(rows, theta[columns], len(owner))
         chance = 1 / (1 + np.exp(-np.clip(z, -50, 50)))
         clean = np.bincount(owner, -np.logaddexp(0, z), len(labels))
         toxic = np.maximum(-np.expm1(clean), 1e-9)
@@ -112,10 +101,33 @@ def fit(buckets: np.ndarray, sentences: np.ndarray, owner: np.ndarray, labels: n
     return ToxicityModel(weights, float(theta[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3000) -> ToxicityModel:
+def _telling_buckets(encoded: DataFrame, least_ratio: float) -> np.ndarray:
+    """Buckets that are significantly more frequent in toxic documents, counted on the executors."""
+    def count(batches):
+        for batch in batches:
+            toxic = batch.column("label").to_numpy()
+            total = np.zeros((2, (1 << BITS) + 1), np.int64)  # the last place counts documents
+            for label, raw in zip(toxic, batch.column("buckets")):
+                total[label, np.unique(np.frombuffer(raw.as_py(), np.int32))] += 1
+                total[label, -1] += 1
+            label, bucket = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(bucket), pa.array(total[label, bucket])],
+                                             ["label", "bucket", "n"])
+
+    found = encoded.mapInArrow(count, "label long, bucket long, n long").groupBy("label", "bucket").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros((2, (1 << BITS) + 1), np.int64)
+    counts[found["label"], found["bucket"]] = found["n"]
+    return np.flatnonzero(telling(counts[:, :-1], np.maximum(counts[:, -1], 1)) >= least_ratio)
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3000,
+          least_ratio: float = 18.0) -> ToxicityModel:
     """Learn from at most ``per_class`` documents of either label (see ``labelled_sample``).
 
-    The driver fits the bounded sample's hashed words; texts stay on the executors.
+    Only features whose log-likelihood ratio reaches ``least_ratio`` get a weight, so
+    that chance words of single texts are not learned by heart.  The driver fits those
+    alone; texts and their other words stay on the executors.
     """
     sample, stands_for = labelled_sample(docs, labels, label, per_class)
 
@@ -129,15 +141,33 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
                       for a, b, w in zip(inside[:-1], inside[1:], found.first)], pa.binary())],
             ["label", "buckets", "sentences"])
 
-    rows = map_texts(sample, encode, "label int, buckets binary, sentences binary").orderBy(
-        F.xxhash64("buckets", "sentences"), "label").collect()
-    buckets = [np.frombuffer(r["buckets"], np.int32).reshape(-1, 1 + len(PREFIXES)) for r in rows]
-    sentences = [np.frombuffer(r["sentences"], np.int32) for r in rows]
-    before = np.concatenate(([0], np.cumsum([len(b) for b in buckets])))
+    encoded = stored(map_texts(sample, encode, "label int, buckets binary, sentences binary"), "labelled")
+    known = _telling_buckets(encoded, least_ratio)
+    code = np.full(1 << BITS, -1, np.int32)
+    code[known] = np.arange(len(known))
+
+    def keep_known(batches):
+        for batch in batches:
+            sizes, cells = [], []
+            for raw, starts in zip(batch.column("buckets"), batch.column("sentences")):
+                own = code[np.frombuffer(raw.as_py(), np.int32)].reshape(-1, 1 + len(PREFIXES))
+                starts = np.frombuffer(starts.as_py(), np.int32)
+                sizes.append(len(starts))
+                word, place = np.nonzero(own >= 0)
+                sentence = np.searchsorted(starts, word, side="right") - 1
+                cells.append(np.unique(np.stack((sentence, own[word, place]), axis=1), axis=0).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(sizes, pa.int32()), pa.array(cells, pa.binary())],
+                                             ["label", "sentences", "cells"])
+
+    rows = encoded.mapInArrow(keep_known, "label int, sentences int, cells binary").orderBy(
+        "label", "sentences", "cells").collect()
+    sizes = np.array([r["sentences"] for r in rows])
+    cells = [np.frombuffer(r["cells"], np.int32).reshape(-1, 2) for r in rows]
+    first = np.repeat(np.cumsum(sizes) - sizes, [len(c) for c in cells])
+    cells = np.concatenate(cells)
     truth = np.array([r["label"] for r in rows], float)
-    return fit(np.concatenate(buckets), np.concatenate([s + b for s, b in zip(sentences, before)]),
-               np.repeat(np.arange(len(rows)), [len(s) for s in sentences]), truth,
-               np.where(truth == 1, stands_for[1], stands_for[0]))
+    return fit(first + cells[:, 0], cells[:, 1], np.repeat(np.arange(len(rows)), sizes), truth,
+               np.where(truth == 1, stands_for[1], stands_for[0]), known)
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel, offending: float = 0.5) -> tuple[np.ndarray, pa.Array]:
