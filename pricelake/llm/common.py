@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pricelake.session import new_run_dir
 
 #: Bytes of text that a Python worker handles at once; a longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+#: Bytes that Spark sends to a Python worker at once.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,7 +30,15 @@ def text_slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYT
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
               text: str = "text") -> DataFrame:
-    """Apply ``work`` to slices of rows on the executors, where Spark has them."""
+    """Apply ``work`` to slices of rows on the executors, where Spark has them.
+
+    Spark sends up to 64 MB at once to each worker; where the session sets no limit of
+    its own, this sets one of a few slices.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, str(4 * SLICE_BYTES))
+
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, text):
@@ -124,7 +134,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, work: Callable[[pa.Table], pa.RecordBatch],
-                 size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+                 size: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Apply ``work`` to rows sorted by ``key``, some whole groups at a time."""
     kept: list[pa.RecordBatch] = []
     held = 0

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import components, in_slices, light, local_roots, map_texts, stored, whole_groups
+from pricelake.llm.common import components, in_slices, light, local_roots, map_texts, stored, text_slices, whole_groups
 from pricelake.llm.jaccard_join import similar
 from pricelake.llm.words import ALNUM, find_words, mix, text_buffer
 
@@ -32,8 +32,8 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     """
     def count(batches):
         total = np.zeros(1 << RANK_BITS, np.int64)
-        for batch in batches:
-            found = find_words(*text_buffer(batch.column("text")), ALNUM)
+        for part in (part for batch in batches for part in text_slices(batch)):
+            found = find_words(*text_buffer(part.column("text")), ALNUM)
             total += np.bincount((found.hash >> np.uint64(64 - RANK_BITS)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])

@@ -22,8 +22,8 @@ from pricelake.llm.common import map_texts, stored
 from pricelake.llm.words import EXACT, find_words, text_buffer
 
 CAPACITY = 2048
-_SLOTS = 1 << 21
-_POOL = 24 << 20
+_SLOTS = 1 << 19
+_POOL = 4 << 20
 
 
 @dataclass
