@@ -24,6 +24,13 @@ from pricelake.llm.words import EXACT, find_words, text_buffer
 CAPACITY = 2048
 _SLOTS = 1 << 19
 _POOL = 4 << 20
+#: Bytes by what the tokenizer takes them for: 1 a letter (0xC3 starts an accented one), 2 a digit,
+#: 3 a sign.  Words with other bytes, or with signs that have a meaning of their own, have a 0.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x7F] = 3
+_KINDS[list(b"'<|>")] = 0
+_KINDS[0x30:0x3A] = 2
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), 0xC3]] = 1
 
 
 @dataclass
@@ -40,6 +47,50 @@ class WordTokens:
     pool: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, np.uint32))
     used: int = 1  # the pool starts with the id that ends a document
 
+    def __post_init__(self) -> None:
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _word_ids(self, buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in a row, and the number of ids of each.
+
+        The tokenizer cuts a word into runs of letters, single digits and runs of signs,
+        and the last id of each is a word end.  Where bytes tell the number of these
+        runs, all words are encoded as one text and told apart by it; other words are
+        encoded one by one.
+        """
+        size = end - start
+        first = np.cumsum(size) - size
+        at = np.repeat(start - first, size) + np.arange(size.sum())
+        raw = buffer[at]
+        kind = _KINDS[raw]
+        accented = np.zeros(len(raw), bool)
+        accented[1:] = (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
+        kind[accented] = 1
+        plain = np.minimum.reduceat(kind, first) > 0 if len(first) else np.zeros(0, bool)
+        new = np.ones(len(raw), bool)
+        new[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+        new[first] = True
+        own = np.repeat(plain, size)
+        text = np.full(int(size[plain].sum() + plain.sum()), 32, np.uint8)
+        text[np.arange(own.sum()) + np.repeat(np.arange(plain.sum()), size[plain])] = raw[own]
+        joined = np.array(self.tokenizer.encode_batch_fast([str(text.tobytes(), "utf-8")], add_special_tokens=False)[0].ids, np.uint32)
+        runs = np.add.reduceat(new, first, dtype=np.int64)[plain] if len(first) else np.zeros(0, np.int64)
+        last = np.flatnonzero(self.ends[joined])
+        if len(last) != runs.sum():
+            raise ValueError("the vocabulary does not mark the ends of words")
+        sizes = np.zeros(len(size), np.int32)
+        sizes[plain] = np.diff(last[np.cumsum(runs) - 1], prepend=-1)
+        rest = np.flatnonzero(~plain)
+        words = [str(buffer[a:b].tobytes(), "utf-8") for a, b in zip(start[rest], end[rest])]
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes[rest] = [len(ids) for ids in others]
+        result = np.empty(sizes.sum(), np.uint32)
+        mine = np.repeat(plain, sizes)
+        result[mine] = joined
+        result[~mine] = [i for ids in others for i in ids]
+        return result, sizes
+
     def encode(self, texts: pa.Array, end: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by ``end``, and the number of ids of each text."""
         if self.used > _POOL:
@@ -52,13 +103,11 @@ class WordTokens:
         new = np.flatnonzero(self.keys[slots] != found.hash)
         _, first, inverse = np.unique(found.hash[new], return_index=True, return_inverse=True)
         first = new[first]
-        words = [str(buffer[a:b].tobytes(), "utf-8") for a, b in zip(found.start[first], found.end[first])]
-        ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-        need = self.used + int(sizes.sum())
+        ids, sizes = self._word_ids(buffer, found.start[first], found.end[first])
+        need = self.used + len(ids)
         if need > len(self.pool):
             self.pool = np.concatenate((self.pool[:self.used], np.zeros(2 * need - self.used, np.uint32)))
-        self.pool[self.used:need] = np.fromiter((i for own in ids for i in own), np.uint32, need - self.used)
+        self.pool[self.used:need] = ids
         places = (self.used + np.cumsum(sizes) - sizes).astype(np.int32)
         self.used = need
         at[new], size[new] = places[inverse], sizes[inverse]
