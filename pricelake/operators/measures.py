@@ -54,9 +54,10 @@ def month_buckets(star: Star, grain: str, shift: int = 0) -> DataFrame:
         bucket_label(grain).alias("bucket")))
 
 
-def period_end_anchors(star: Star) -> DataFrame:
-    """Per year of the date dimension, its last month."""
-    return F.broadcast(star.dim_date.groupBy(C.YEAR).agg(F.max(C.DATE_KEY).alias(C.DATE_KEY)))
+def period_end_anchors(star: Star, grain: str = "year") -> DataFrame:
+    """Per ``bucket`` of the date dimension, its last month."""
+    return F.broadcast(star.dim_date.groupBy(bucket_label(grain).alias("bucket")).agg(
+        F.max(C.DATE_KEY).alias(C.DATE_KEY)))
 
 
 def reais_quantiles(rows: DataFrame, by: list[str], probs: dict[str, float]) -> DataFrame:
@@ -81,9 +82,16 @@ def median_price(star: Star, by: list[str] | None = None) -> DataFrame:
     return reais_quantiles(rows, by, {"mediana_preco": 0.5})
 
 
-def _anchor_rows(star: Star, columns: list[str]) -> DataFrame:
-    rows = fact_with_vehicle(star, columns)
-    return rows.join(period_end_anchors(star), C.DATE_KEY)
+def _anchor_rows(star: Star, columns: list[str], grain: str = "year") -> DataFrame:
+    """Fact rows of each bucket's last month.
+
+    The months (one for each bucket of the calendar) are literals, so only their
+    partitions are read.
+    """
+    anchors = period_end_anchors(star, grain)
+    months = [r[C.DATE_KEY] for r in anchors.collect()]
+    rows = fact_with_vehicle(star, columns, F.col(C.DATE_KEY).isin(months))
+    return rows.join(anchors, C.DATE_KEY).withColumn(C.YEAR, F.floor(F.col(C.DATE_KEY) / 100).cast("int"))
 
 
 def period_end_coverage(star: Star) -> DataFrame:
@@ -111,6 +119,26 @@ def period_end_spread(star: Star) -> DataFrame:
     ).orderBy(C.YEAR)
 
 
+def period_end_by_type(star: Star, grain: str = "quarter") -> DataFrame:
+    """Coverage and price spread at the last month of each bucket.
+
+    One row for each vehicle type and one, with a null type, for the whole market.
+    """
+    keys = ["bucket", C.TYPE]
+    rows = _anchor_rows(star, [C.TYPE, C.CODE, C.BRAND], grain)
+    rows = rows.withColumn(C.TYPE, F.explode(F.array(F.col(C.TYPE), F.lit(None).cast("string"))))
+    counts = rows.groupBy(*keys).agg(
+        F.count_distinct(C.VEHICLE_KEY).alias("qtd_veiculos_periodo"),
+        F.count_distinct(C.CODE).alias("qtd_cod_fipe_periodo"),
+        F.count_distinct(C.BRAND).alias("qtd_marcas_periodo"))
+    names = {"min": "preco_min_periodo", "q1": "preco_q1_periodo", "median": "mediana_preco_periodo",
+             "q3": "preco_q3_periodo", "max": "preco_max_periodo"}
+    summary = five_number_summary(rows, keys, names)
+    return join_null_safe(counts, summary, keys, "inner").select(
+        *keys, "qtd_veiculos_periodo", "qtd_cod_fipe_periodo", "qtd_marcas_periodo", *names.values()
+    ).orderBy("bucket", F.asc_nulls_first(C.TYPE))
+
+
 def snapshot_count(star: Star, as_of: int | None = None, by: list[str] | None = None) -> DataFrame:
     by = [C.BRAND] if by is None else by
     rows = snapshot_rows(star, by, as_of)
@@ -254,6 +282,29 @@ def like_for_like_price_change(star: Star) -> DataFrame:
         C.DATE_KEY, "matched_vehicles", "median_change_pct", "mean_change_pct").orderBy(C.DATE_KEY)
 
 
+def depreciation_curve(star: Star) -> DataFrame:
+    """How much of its price a used vehicle keeps per year of age, by vehicle type.
+
+    A vehicle's price is compared with its own of twelve months before, found in
+    a window over its months (one row each).  ``razao_mediana`` is the exact median
+    ratio at an age; ``valor_retido`` multiplies the medians up to that age and is
+    null if one of these ages has no pair.  New vehicles are left out.
+    """
+    rows = fact_with_vehicle(star, [C.TYPE, C.MODEL_YEAR]).where(F.col(C.MODEL_YEAR).isNotNull())
+    year_before = Window.partitionBy(C.VEHICLE_KEY).orderBy("_i").rangeBetween(-12, -12)
+    pairs = rows.withColumn("_i", month_index().cast("int")).withColumn(
+        "_before", F.max(C.CENTS).over(year_before)).select(
+            C.TYPE, (F.floor(F.col(C.DATE_KEY) / 100) - F.col(C.MODEL_YEAR)).cast("int").alias("idade"),
+            (F.col(C.CENTS) / F.col("_before")).alias("_ratio")).where("_ratio IS NOT NULL AND idade >= 1")
+    keys = [C.TYPE, "idade"]
+    medians = exact_quantiles(pairs, keys, "_ratio", {"razao_mediana": 0.5})
+    curve = pairs.groupBy(*keys).agg(F.count("*").alias("pares")).join(medians, keys)
+    younger = Window.partitionBy(C.TYPE).orderBy("idade").rowsBetween(Window.unboundedPreceding, 0)
+    return curve.select(*keys, "pares", "razao_mediana", F.when(
+        F.count("*").over(younger) == F.col("idade"), F.product("razao_mediana").over(younger)
+    ).alias("valor_retido")).orderBy(*keys)
+
+
 def real_monthly_median(star: Star, rates: DataFrame) -> DataFrame:
     """Monthly median price restated in reais of the newest month with a rate.
 

@@ -120,15 +120,24 @@ def type_composition_trend(star: Star, grain: str = "year") -> DataFrame:
         "bucket", C.TYPE, "qtd_veiculos", "share").orderBy("bucket", C.TYPE)
 
 
-def brand_positioning(star: Star, as_of: int | None = None) -> DataFrame:
-    rows = M.snapshot_rows(star, [C.CODE, C.BRAND], as_of)
-    counts = rows.groupBy(C.BRAND).agg(
+def coverage_trend_by_month(star: Star) -> DataFrame:
+    """The coverage trend at month and at quarter grain, told apart by ``grain``."""
+    return reduce(DataFrame.unionByName, [
+        coverage_trend(star, grain).select(F.lit(grain).alias("grain"), "*") for grain in ("month", "quarter")
+    ]).orderBy("grain", "bucket")
+
+
+def brand_positioning(star: Star, as_of: int | None = None, by: list[str] | None = None) -> DataFrame:
+    """Counts, median and quartiles of each brand, or of each group of the labels ``by``."""
+    by = [C.BRAND] if by is None else by
+    rows = M.snapshot_rows(star, [C.CODE, *by], as_of)
+    counts = rows.groupBy(*by).agg(
         F.count_distinct(C.VEHICLE_KEY).alias("qtd_veiculos"),
         F.count_distinct(C.CODE).alias("qtd_cod_fipe"))
-    q = M.reais_quantiles(rows, [C.BRAND], {"mediana_preco": 0.5, "preco_q1": 0.25, "preco_q3": 0.75})
-    return counts.join(q, C.BRAND).select(
-        C.BRAND, "qtd_veiculos", "mediana_preco", "qtd_cod_fipe", "preco_q1", "preco_q3"
-    ).orderBy(F.desc("qtd_veiculos"), C.BRAND)
+    q = M.reais_quantiles(rows, by, {"mediana_preco": 0.5, "preco_q1": 0.25, "preco_q3": 0.75})
+    return counts.join(q, by).select(
+        *by, "qtd_veiculos", "mediana_preco", "qtd_cod_fipe", "preco_q1", "preco_q3"
+    ).orderBy(F.desc("qtd_veiculos"), *by)
 
 
 def brand_price_distribution(star: Star, as_of: int | None = None, top: int = 15) -> DataFrame:

@@ -162,6 +162,10 @@ def period_end_spread(spark, root):
     return M.period_end_spread(history_star(spark, root))
 
 
+def period_end_by_type(spark, root, grain="quarter"):
+    return M.period_end_by_type(history_star(spark, root), grain)
+
+
 def snapshot_count(spark, root):
     return M.snapshot_count(history_star(spark, root))
 
@@ -194,6 +198,10 @@ def like_for_like_price_change(spark, root):
     return M.like_for_like_price_change(history_star(spark, root))
 
 
+def depreciation_curve(spark, root):
+    return M.depreciation_curve(history_star(spark, root))
+
+
 def real_monthly_median(spark, root):
     return M.real_monthly_median(history_star(spark, root), _rates(spark, root))
 
@@ -244,6 +252,10 @@ def coverage_trend(spark, root, grain="year"):
     return RP.coverage_trend(history_star(spark, root), grain)
 
 
+def coverage_trend_by_month(spark, root):
+    return RP.coverage_trend_by_month(history_star(spark, root))
+
+
 def type_composition_trend(spark, root, grain="year"):
     return RP.type_composition_trend(history_star(spark, root), grain)
 
@@ -252,6 +264,10 @@ def brand_positioning(spark, root):
     return RP.brand_positioning(history_star(spark, root))
 
 
+def brand_model_positioning(spark, root):
+    return RP.brand_positioning(history_star(spark, root), by=[C.BRAND, C.MODEL])
+
+
 def brand_price_distribution(spark, root):
     return RP.brand_price_distribution(history_star(spark, root))
 

@@ -167,3 +167,54 @@ def test_selection_filters_flow_from_dimensions_to_the_fact(bronze):
     august = RP.market_kpis(star.sliced(months=(202608, 202608))).first()
     assert (august["qtd_veiculos"], august["mediana_preco"]) == (1, 100_000.0)
     assert RP.slice_rows(star, fuels=["Diesel"]).count() == 1
+
+
+def test_period_end_by_type_takes_each_quarters_last_month(bronze):
+    # August is the third quarter's last month here; July's price must not count.
+    rows = [vehicle("730118-2", 2019.0, False, "f", 9_900_000, 7, brand="Litoral"),
+            vehicle("730118-2", 2019.0, False, "f", 3_000_000, 8, brand="Litoral"),
+            vehicle("730445-9", 2021.0, False, "g", 5_000_000, 8, brand="Litoral"),
+            vehicle("640210-5", 2017.0, False, "d", 9_000_000, 8, brand="Serrana", typ="caminhão")]
+    _, star = star_of(bronze, rows)
+    found = {r["tipo_veiculo"]: tuple(r)[2:] for r in M.period_end_by_type(star).collect()}
+    assert found == {None: (3, 3, 2, 30_000.0, 40_000.0, 50_000.0, 70_000.0, 90_000.0),
+                     "carro": (2, 2, 1, 30_000.0, 35_000.0, 40_000.0, 45_000.0, 50_000.0),
+                     "caminhão": (1, 1, 1, 90_000.0, 90_000.0, 90_000.0, 90_000.0, 90_000.0)}
+    assert {r["bucket"] for r in M.period_end_by_type(star).collect()} == {"2026 Q3"}
+    spread = M.period_end_spread(star).first()
+    assert tuple(spread) == (2026, 40_000.0, 70_000.0, 30_000.0, 90_000.0)
+
+
+def test_depreciation_multiplies_median_ratios_up_to_a_gap(bronze):
+    # One car keeps 80 % and then 90 %; a truck is seen at the age of 3 alone.
+    rows = [vehicle("730118-2", 2023.0, False, "f", price, 8, yr=year)
+            for year, price in ((2023, 10_000_000), (2024, 8_000_000), (2025, 7_200_000))]
+    rows += [vehicle("640210-5", 2022.0, False, "d", price, 8, yr=year, typ="caminhão")
+             for year, price in ((2024, 20_000_000), (2025, 15_000_000))]
+    rows += [vehicle("730445-9", None, True, "g", 5_000_000, 8, yr=year) for year in (2024, 2025)]
+    _, star = star_of(bronze, rows)
+    found = {(r["tipo_veiculo"], r["idade"]): r for r in M.depreciation_curve(star).collect()}
+    assert {k: (r["pares"], r["razao_mediana"]) for k, r in found.items()} == {
+        ("carro", 1): (1, 0.8), ("carro", 2): (1, 0.9), ("caminhão", 3): (1, 0.75)}
+    assert found["carro", 2]["valor_retido"] == pytest.approx(0.72)
+    assert found["caminhão", 3]["valor_retido"] is None
+
+
+def test_models_of_a_brand_add_up_to_the_brand(bronze):
+    rows = [vehicle("730118-2", 2019.0, False, "f", 3_000_000, 8, brand="Litoral", model="Duna"),
+            vehicle("730118-2", 2020.0, False, "f", 4_000_000, 8, brand="Litoral", model="Duna"),
+            vehicle("730445-9", 2021.0, False, "g", 5_000_000, 8, brand="Litoral", model="Maré"),
+            vehicle("640210-5", 2017.0, False, "d", 9_000_000, 8, brand="Serrana", model="Duna")]
+    _, star = star_of(bronze, rows)
+    found = {tuple(r)[:2]: tuple(r)[2:5] for r in RP.brand_positioning(star, by=["nome_marca", "nome_modelo"]).collect()}
+    assert found == {("Litoral", "Duna"): (2, 35_000.0, 1), ("Litoral", "Maré"): (1, 50_000.0, 1),
+                     ("Serrana", "Duna"): (1, 90_000.0, 1)}
+    assert {r["nome_marca"]: r["qtd_veiculos"] for r in RP.brand_positioning(star).collect()} == {"Litoral": 3, "Serrana": 1}
+
+
+def test_coverage_trend_by_month_has_both_grains(bronze):
+    rows = [vehicle(f"73{i:04d}-2", 2019.0, False, "f", 3_100_000, m) for m, n in ((6, 2), (7, 3)) for i in range(n)]
+    _, star = star_of(bronze, rows)
+    found = {(r["grain"], r["bucket"]): tuple(r)[2:] for r in RP.coverage_trend_by_month(star).collect()}
+    assert found == {("month", "202606"): (None, None, 2), ("month", "202607"): (0.5, 0.5, 1),
+                     ("quarter", "2026 Q2"): (None, None, 2), ("quarter", "2026 Q3"): (None, None, 3)}
