@@ -1,9 +1,10 @@
-"""Repeated passages: hash the sentences and lines of all texts and cut later copies out.
+"""Repeated passages: hash the lines and sentences of all texts and cut later copies out.
 
-A unit is a sentence, or a line without a sentence end, compared by its lower-case
-words alone.  Of each unit that occurs more than once the earliest occurrence (by
-document id, then position) stays.  Later ones are cut where they run on for at
-least ``least_words`` words, so chance repeats of short phrases stay in place.
+Units are compared by their lower-case words alone.  Of each unit that occurs more
+than once the earliest occurrence (by document id, then position) stays.  A later
+copy of a whole line always goes.  Later copies of single sentences inside a line go
+where they run on for at least ``least_words`` words, so chance repeats of short
+phrases stay in place.
 """
 
 from __future__ import annotations
@@ -17,48 +18,76 @@ from pricelake.llm.common import light, map_texts, stored
 from pricelake.llm.toxicity import sentence_starts
 from pricelake.llm.words import ALNUM, Words, find_words, runs_hash, text_buffer
 
-#: Shorter units say too little alone: they go if the units around them go.
+#: Shorter sentences say too little alone: they go if those around them go.
 SHORT = 3
+#: What a unit is.
+LINE, SENTENCE = 0, 1
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def _units(found: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """End (last word + 1) and text of each unit, and each text's first unit."""
-    ends = np.append(starts[1:], len(found.start))[:len(starts)]
-    first = np.searchsorted(starts, found.first)
-    return ends, np.repeat(np.arange(len(first) - 1), np.diff(first)), first
+def _line_starts(buffer: np.ndarray, found: Words) -> np.ndarray:
+    """Index of the first word of each line that has words."""
+    line = np.searchsorted(np.flatnonzero(buffer == 10), found.start) + found.owner()
+    return np.flatnonzero(np.diff(line, prepend=-1))
+
+
+def _units(buffer: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and kind of each unit."""
+    lines, sentences = _line_starts(buffer, found), sentence_starts(buffer, found)
+    words = np.diff(np.append(lines, len(found.start)))
+    size = np.diff(np.append(sentences, len(found.start)))
+    whole = np.zeros(len(found.start), np.int64)
+    whole[lines] = words
+    own = (size >= SHORT) & (whole[sentences] != size)
+    return (np.concatenate((lines, sentences[own])), np.concatenate((words, size[own])),
+            np.repeat([LINE, SENTENCE], [len(lines), own.sum()]))
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, number and digest of every unit of at least SHORT words."""
+    """``doc_id``, place and digest of every unit.
+
+    ``place`` holds the first word's number in its text, the number of words and the
+    kind in 31, 30 and 2 bits, so places sort by position.
+    """
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         buffer, offsets = text_buffer(part.column("text"))
         found = find_words(buffer, offsets, ALNUM)
-        starts = sentence_starts(buffer, found)
-        ends, owner, first = _units(found, starts)
-        long = np.flatnonzero(ends - starts >= SHORT)
-        digest = runs_hash(found.hash, starts[long], ends[long]).view(np.int64)
+        start, size, kind = _units(buffer, found)
+        owner = found.owner()[start]
         return pa.RecordBatch.from_arrays(
-            [part.column("doc_id").take(pa.array(owner[long])), pa.array((long - first[owner[long]]).astype(np.int32)),
-             pa.array(digest)], ["doc_id", "unit", "digest"])
-    return map_texts(docs, work, "doc_id long, unit int, digest long")
-
-
-def repeated_runs(later: np.ndarray, words: np.ndarray, least_words: int) -> list[tuple[int, int]]:
-    """First and last unit of each run to cut: later copies, with short units between them."""
-    runs, start, last, size = [], None, None, 0
-    for i in range(len(words)):
-        if later[i]:
-            start = i if start is None else start
-            last = i
-        elif words[i] >= SHORT and start is not None:
-            size = int(words[start:last + 1].sum())
-            if size >= least_words:
-                runs.append((start, last))
-            start = None
-    if start is not None and int(words[start:last + 1].sum()) >= least_words:
-        runs.append((start, last))
-    return runs
+            [part.column("doc_id").take(pa.array(owner)), pa.array((start - found.first[owner]) << 32 | size << 2 | kind),
+             pa.array(runs_hash(found.hash, start, start + size).view(np.int64))], ["doc_id", "place", "digest"])
+    return map_texts(docs, work, "doc_id long, place long, digest long")
+
+
+def _covered(start: np.ndarray, size: np.ndarray, words: int) -> np.ndarray:
+    """Which of a text's words stand in one of the units."""
+    change = np.zeros(words + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + size, -1)
+    return np.cumsum(change)[:words] > 0
+
+
+def _runs(inside: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of true values."""
+    edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def repeated_words(places: np.ndarray, short: np.ndarray, least_words: int) -> np.ndarray:
+    """Which words of a text to cut, from the ``places`` of its later copies.
+
+    ``short`` marks the words of short sentences, which may stand inside a run.
+    """
+    start, size, kind = places >> 32, places >> 2 & (1 << 30) - 1, places & 3
+    alone = kind != SENTENCE
+    gone = _covered(start[alone], size[alone], len(short))
+    later = _covered(start, size, len(short))
+    for low, high in _runs(later | short):
+        own = np.flatnonzero(later[low:high])
+        if len(own) and own[-1] - own[0] + 1 >= least_words:
+            gone[low + own[0]:low + own[-1] + 1] = True
+    return gone
 
 
 def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
@@ -70,9 +99,9 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     units = stored(_digests(rows.where("doc_id is not null and text is not null")), "units")
-    first = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first")).where("n > 1")
-    later = units.join(first, "digest").where(F.struct("doc_id", "unit") > F.col("first")).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("unit")).alias("later"))
+    first = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first")).where("n > 1")
+    later = units.join(first, "digest").where(F.struct("doc_id", "place") > F.col("first")).groupBy("doc_id").agg(
+        F.collect_set("place").alias("later"))
     later = stored(later, "repeats")
     size = later.agg(F.avg(F.size("later"))).first()[0] or 0
 
@@ -80,27 +109,34 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
         buffer, offsets = text_buffer(part.column("text"))
         found = find_words(buffer, offsets, ALNUM)
         starts = sentence_starts(buffer, found)
-        ends, _, first = _units(found, starts)
+        sizes = np.diff(np.append(starts, len(found.start)))
+        short = np.repeat(sizes < SHORT, sizes)
+        opens = np.zeros(len(found.start), bool)
+        opens[_line_starts(buffer, found)] = True
         texts, spans = part.column("text").to_pylist(), []
-        for i, numbers in enumerate(part.column("later").to_pylist()):
+        for i, places in enumerate(part.column("later")):
             gone = []
-            if numbers:
-                own = slice(first[i], first[i + 1])
-                later = np.zeros(first[i + 1] - first[i], bool)
-                later[[n for n in numbers if n < len(later)]] = True
-                raw = buffer[offsets[i]:offsets[i + 1]]
-                letters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
-                for low, high in repeated_runs(later, (ends - starts)[own], least_words):
-                    start = found.start[starts[first[i] + low]]
-                    after = first[i] + high + 1
-                    end = found.start[starts[after]] if after < first[i + 1] else offsets[i + 1]
+            if places.is_valid:
+                low, high = found.first[i], found.first[i + 1]
+                places = places.values.to_numpy()
+                # Rows that share an id share places; some may lie beyond this text.
+                places = places[(places >> 32) + (places >> 2 & (1 << 30) - 1) <= high - low]
+                letters = np.concatenate(([0], np.cumsum((buffer[offsets[i]:offsets[i + 1]] & 0xC0) != 0x80)))
+                for a, b in _runs(repeated_words(places, short[low:high], least_words)):
+                    start, end = found.start[low + a], found.start[low + b] if low + b < high else offsets[i + 1]
+                    if not opens[low + a]:  # the line's kept part keeps its line break
+                        breaks = np.flatnonzero(buffer[found.end[low + b - 1]:end] == 10)
+                        end = found.end[low + b - 1] + breaks[0] if len(breaks) else end
                     gone.append({"start": int(letters[start - offsets[i]]), "end": int(letters[end - offsets[i]])})
-                for span in reversed(gone):
-                    texts[i] = texts[i][:span["start"]] + texts[i][span["end"]:]
+                kept, at = [], 0
+                for span in gone:
+                    kept.append(texts[i][at:span["start"]])
+                    at = span["end"]
+                texts[i] = "".join(kept) + texts[i][at:]
             spans.append(gone)
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), pa.array(spans, kind)],
                                           ["doc_id", "text", "removed"])
 
-    return map_texts(rows.join(light(later, int(4 * size) + 40), "doc_id", "left"), cut,
+    return map_texts(rows.join(light(later, int(8 * size) + 40), "doc_id", "left"), cut,
                      f"doc_id long, text string, removed {SPANS}")

@@ -43,6 +43,13 @@ def test_repeated_lines_and_passages(docs):
     assert passages[2][1][0]["start"] == 0 and passages[2][1][0]["end"] == len(prose(1, 300))
 
 
+def test_later_copies_of_single_lines_go(spark):
+    rows = [(1, f"{prose(11, 40)}\nRead more about this offer here\n{prose(12, 40)}"),
+            (2, f"{prose(13, 40)}\nRead more about this offer here\n{prose(14, 40)}")]
+    got = by_id(repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert got == {1: (rows[0][1],), 2: (f"{prose(13, 40)}\n{prose(14, 40)}",)}
+
+
 def test_test_passages_are_found_word_by_word(spark, docs):
     inside = " ".join(prose(4, 20_000).replace(".", "").split()[15_000:15_020]).upper()
     benchmark = spark.createDataFrame([("a", inside), ("b", "one"), ("c", None), ("d", ""), (None, "short")],
