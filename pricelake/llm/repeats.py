@@ -1,10 +1,15 @@
-"""Repeated passages: hash the lines and sentences of all texts and cut later copies out.
+"""Repeated passages: hash lines, sentences and runs of words of all texts and cut later copies out.
 
 Units are compared by their lower-case words alone.  Of each unit that occurs more
 than once the earliest occurrence (by document id, then position) stays.  A later
 copy of a whole line always goes.  Later copies of single sentences inside a line go
 where they run on for at least ``least_words`` words, so chance repeats of short
 phrases stay in place.
+
+A passage may also start or end inside a sentence.  So runs of ``least_words`` words
+are units too, picked by their own hashes: of any ``WINDOW`` runs that start one after
+another, the one with the smallest hash.  Two copies of a passage then share their
+picks wherever they start, and all but fewer than ``WINDOW`` words at either end go.
 """
 
 from __future__ import annotations
@@ -21,7 +26,9 @@ from pricelake.llm.words import ALNUM, Words, find_words, runs_hash, text_buffer
 #: Shorter sentences say too little alone: they go if those around them go.
 SHORT = 3
 #: What a unit is.
-LINE, SENTENCE = 0, 1
+LINE, SENTENCE, PASSAGE = 0, 1, 2
+#: Neighbouring runs of words of which at least one is compared; a power of two.
+WINDOW = 8
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -31,6 +38,24 @@ def _line_starts(buffer: np.ndarray, found: Words) -> np.ndarray:
     return np.flatnonzero(np.diff(line, prepend=-1))
 
 
+def _passages(found: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the picked runs of ``words`` words, none of which crosses texts."""
+    none = np.iinfo(np.uint64).max
+    start = np.arange(max(len(found.start) - words + 1, 0))
+    hashes = runs_hash(found.hash, start, start + words)
+    owner = found.owner()
+    hashes[owner[start] != owner[start + words - 1]] = none
+    edge = np.full(WINDOW - 1, none)
+    least = np.concatenate((edge, hashes, edge))
+    steps = [1 << k for k in range(WINDOW.bit_length() - 1)]
+    for step in steps:
+        least = np.minimum(least[:-step], least[step:])
+    for step in steps:
+        least = np.maximum(least[:-step], least[step:])
+    picked = np.flatnonzero((hashes != none) & (hashes == least))
+    return picked, hashes[picked]
+
+
 def _units(buffer: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of words and kind of each unit."""
     lines, sentences = _line_starts(buffer, found), sentence_starts(buffer, found)
@@ -43,7 +68,7 @@ def _units(buffer: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray, np
             np.repeat([LINE, SENTENCE], [len(lines), own.sum()]))
 
 
-def _digests(docs: DataFrame) -> DataFrame:
+def _digests(docs: DataFrame, least_words: int) -> DataFrame:
     """``doc_id``, place and digest of every unit.
 
     ``place`` holds the first word's number in its text, the number of words and the
@@ -53,10 +78,15 @@ def _digests(docs: DataFrame) -> DataFrame:
         buffer, offsets = text_buffer(part.column("text"))
         found = find_words(buffer, offsets, ALNUM)
         start, size, kind = _units(buffer, found)
+        digest = runs_hash(found.hash, start, start + size)
+        runs, hashes = _passages(found, least_words)
+        start, digest = np.concatenate((start, runs)), np.concatenate((digest, hashes))
+        size = np.concatenate((size, np.full(len(runs), least_words)))
+        kind = np.concatenate((kind, np.full(len(runs), PASSAGE)))
         owner = found.owner()[start]
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id").take(pa.array(owner)), pa.array((start - found.first[owner]) << 32 | size << 2 | kind),
-             pa.array(runs_hash(found.hash, start, start + size).view(np.int64))], ["doc_id", "place", "digest"])
+             pa.array(digest.view(np.int64))], ["doc_id", "place", "digest"])
     return map_texts(docs, work, "doc_id long, place long, digest long")
 
 
@@ -98,10 +128,13 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     and rows without an id are neither cut nor compared.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = stored(_digests(rows.where("doc_id is not null and text is not null")), "units")
+    units = stored(_digests(rows.where("doc_id is not null and text is not null"), least_words), "units")
     first = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first")).where("n > 1")
-    later = units.join(first, "digest").where(F.struct("doc_id", "place") > F.col("first")).groupBy("doc_id").agg(
-        F.collect_set("place").alias("later"))
+    first = stored(first.select("digest", "first"), "first")  # read anew, so that the join can split a common unit's rows
+    # A copy starts after the first one's end: a run of equal words is no copy of itself.
+    after = F.shiftright("place", 32) >= F.shiftright("first.place", 32) + F.shiftright("first.place", 2).bitwiseAND((1 << 30) - 1)
+    later = units.join(first, "digest").where((F.col("doc_id") > F.col("first.doc_id")) | (
+        (F.col("doc_id") == F.col("first.doc_id")) & after)).groupBy("doc_id").agg(F.collect_set("place").alias("later"))
     later = stored(later, "repeats")
     size = later.agg(F.avg(F.size("later"))).first()[0] or 0
 

@@ -50,6 +50,17 @@ def test_later_copies_of_single_lines_go(spark):
     assert got == {1: (rows[0][1],), 2: (f"{prose(13, 40)}\n{prose(14, 40)}",)}
 
 
+def test_passages_inside_sentences_go(spark):
+    shared = prose(21, 90).replace(".", "")
+    rows = [(1, f"here it opens {shared} and goes on"), (2, f"{prose(22, 30)} Another start {shared} another end."),
+            (3, "so " * 60)]
+    got = by_id(repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")), "text", "removed")
+    assert got[1] == (rows[0][1], [])
+    assert got[2][0].startswith(f"{prose(22, 30)} Another start ") and got[2][0].endswith(" another end.")
+    assert len(set(got[2][0].split()) & set(shared.split())) < 2 * repeats.WINDOW
+    assert got[3][0].split() == ["so"] * 25
+
+
 def test_test_passages_are_found_word_by_word(spark, docs):
     inside = " ".join(prose(4, 20_000).replace(".", "").split()[15_000:15_020]).upper()
     benchmark = spark.createDataFrame([("a", inside), ("b", "one"), ("c", None), ("d", ""), (None, "short")],
