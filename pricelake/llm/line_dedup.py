@@ -103,23 +103,24 @@ def _pairs(rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     a, b = np.concatenate(pairs, axis=1)
     return a, b
 
-def _describe(docs: DataFrame, ranks: np.ndarray, threshold: float, least_words: int) -> DataFrame:
-    """A row for each line with ``least_words`` distinct words or more.
+def _describe(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
+    """A row for each line with words.
 
-    Only the first of equal lines in a slice of texts carries its rarest ``words``.
+    Only the first of equal lines in a slice of texts carries its rarest ``words``, and
+    only if one word more would leave it near enough: shorter lines match equal ones alone.
     """
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         lines = _Lines(part.column("text"), ranks)
-        own = np.flatnonzero(lines.size >= least_words)
-        size = lines.size[own]
+        size = lines.size
         prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-        fresh = np.zeros(len(own), bool)
-        fresh[np.unique(lines.digest[own], return_index=True)[1]] = True
+        fresh = np.zeros(len(size), bool)
+        fresh[np.unique(lines.digest, return_index=True)[1]] = True
+        fresh &= size >= threshold * (size + 1) - 1e-9
         words = lines.word.view(np.int64)
-        lists = [words[a:a + n].tolist() if new else None for a, n, new in zip(lines.first[own], prefix, fresh)]
+        lists = [words[a:a + n].tolist() if new else None for a, n, new in zip(lines.first, prefix, fresh)]
         return pa.RecordBatch.from_arrays([
-            part.column("doc_id").take(pa.array(lines.text[own])), pa.array(lines.number[own].astype(np.int32)),
-            pa.array(lines.digest[own]), pa.array(size.astype(np.int32)), *(pa.array(bits[own]) for bits in lines.bits),
+            part.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number.astype(np.int32)),
+            pa.array(lines.digest), pa.array(size.astype(np.int32)), *(pa.array(bits) for bits in lines.bits),
             pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "line", "digest", "size", "low", "high", "words"])
 
     return map_texts(docs, work, "doc_id long, line int, digest long, size int, low long, high long, words array<bigint>")
@@ -145,15 +146,15 @@ def _verified(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(digest[np.unique(later)])], ["digest"])
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Line numbers (from 0) to remove from each document: ``doc_id`` and ``lines``.
 
-    Lines of fewer than ``least_words`` distinct words repeat by chance and are
-    never matched.  Null texts and rows without an id have no lines here.
+    Lines of any length are compared; those without a word stay.  Null texts and rows
+    without an id have no lines here.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     ranks = word_ranks(docs)
-    lines = stored(_describe(docs, ranks, threshold, least_words), "lines")
+    lines = stored(_describe(docs, ranks, threshold), "lines")
     listed = lines.where("words is not null").select("digest", "size", "low", "high", F.posexplode("words").alias("place", "word"))
     # A sixteenth of the lines tells which words are so common that their lists need slices.
     common = listed.where(F.pmod("digest", F.lit(16)) == 0).groupBy("word").count().where(
@@ -187,18 +188,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
                             "cluster long, doc_id long, line int, digest long, size int, low long, high long, words array<bigint>"), "sets")
     near = in_slices(sets, "cluster", "digest", SLICE).repartition("unit").sortWithinPartitions("unit", "size").mapInArrow(
         lambda batches: whole_groups(batches, "unit", lambda rows: _verified(rows, threshold)), "digest long").distinct()
-    judged = first.join(near.withColumn("near", F.lit(True)), "digest", "left").where("n > 1 or near")
+    # Stored, so that the join can split the rows of a common line.
+    judged = stored(first.join(near.withColumn("near", F.lit(True)), "digest", "left").where("n > 1 or near"), "judged")
     gone = lines.select("doc_id", "line", "digest").join(judged, "digest").where(
         F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line") > F.col("first")))
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with later near-copies of lines taken out of ``text``, and the numbers of those ``removed_lines``.
 
     Every row stays, with all its columns; a text may become empty.
     """
-    gone = stored(repeated_lines(docs, threshold, least_words), "repeated_lines")
+    gone = stored(repeated_lines(docs, threshold), "repeated_lines")
     size = gone.agg(F.avg(F.size("lines"))).first()[0] or 0
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("lines").alias("removed_lines"))
     names = [c for c in docs.columns if c != "removed_lines"]

@@ -43,6 +43,13 @@ def test_repeated_lines_and_passages(docs):
     assert passages[2][1][0]["start"] == 0 and passages[2][1][0]["end"] == len(prose(1, 300))
 
 
+def test_short_lines_are_compared_too(spark):
+    rows = [(1, "All rights reserved.\nred green blue grey\n--"), (2, "all rights reserved\nred green blue grey pink\n--"),
+            (3, "No rights reserved.\nred green blue")]
+    got = by_id(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")), "removed_lines")
+    assert got == {1: ([],), 2: ([0, 1],), 3: ([],)}
+
+
 def test_later_copies_of_single_lines_go(spark):
     rows = [(1, f"{prose(11, 40)}\nRead more about this offer here\n{prose(12, 40)}"),
             (2, f"{prose(13, 40)}\nRead more about this offer here\n{prose(14, 40)}")]
