@@ -177,9 +177,7 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
         cells, n = np.unique((level * _BINS + _binned(after)) * _BINS + _binned(overall), return_counts=True)
         return pa.table({"cell": cells, "n": n, "types": np.full(len(cells), own.types)})
 
-    # An eighth of the chunks has ample tokens for a few dozen weights, at any size.
-    some = (F.pmod(F.xxhash64("chunk"), F.lit(8)) == 0) | (F.col("chunk") == chunks.agg(F.min("chunk")).first()[0])
-    cells = chunks.where(some).groupBy("chunk").cogroup(answers.where(some).groupBy("chunk")).applyInArrow(
+    cells = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         held_out, "cell long, n long, types long").groupBy("cell").agg(F.sum("n").alias("n"), F.max("types").alias("types")).toPandas()
     weights = learn_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), int(cells["types"].max() if len(cells) else 0))
 
