@@ -60,19 +60,19 @@ def features(texts: pa.Array, live: np.ndarray | None = None) -> tuple[np.ndarra
     """Row, feature and value of everything known of each text, by row.
 
     The first ``1 << BITS`` features are word buckets, each counted once a text and
-    scaled so that long texts weigh as much as short ones; ``live`` leaves out
-    buckets without a weight.  The others are levels of the statistics.
+    scaled so that long texts weigh as much as short ones; ``live`` then leaves out
+    buckets without a weight, which count for the scale.  The others are levels of the statistics.
     """
     buffer, offsets = text_buffer(texts)
     found = find_words(buffer, offsets, ALNUM)
     bucket = (found.hash >> np.uint64(64 - BITS)).astype(np.int64)
     owner = found.owner()
-    if live is not None:
-        used = live[bucket]
-        bucket, owner = bucket[used], owner[used]
     cells = np.unique(owner << BITS | bucket)
     row = cells >> BITS
     value = 1 / np.sqrt(np.bincount(row, minlength=len(texts)))[row] if len(row) else np.zeros(0)
+    if live is not None:
+        used = live[cells & ((1 << BITS) - 1)]
+        cells, row, value = cells[used], row[used], value[used]
     levels = statistics(buffer, offsets, found)
     columns = (1 << BITS) + np.arange(STATISTICS) * LEVELS + levels
     rows = np.concatenate((row, np.repeat(np.arange(len(texts)), STATISTICS)))
