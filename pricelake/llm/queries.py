@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import (decontamination, embedding_join, jaccard_join, language_id, language_model, line_dedup,
-                           packing, quality, repeats, toxicity)
+from pricelake.llm import (collocations, decontamination, embedding_join, jaccard_join, language_id, language_model,
+                           licenses, line_dedup, packing, quality, repeats, toxicity)
 from pricelake.llm.common import fold
 
 
@@ -93,3 +93,24 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def passages_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """Every document without later copies of repeated passages, and where those were."""
     return repeats.without_repeats(_table(spark, root, "documents"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses named in every document: where set phrases stand, and labels of notices held in large part."""
+    found = licenses.find_licenses(_table(spark, root, "documents"))
+    places = F.filter("found", lambda x: x["phrase"])
+
+    def joined(parts: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(parts, lambda x: x["label"]))), ",")
+    starts = F.transform("places", lambda x: x["first"])
+    return found.withColumn("places", places).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(F.col("places")).alias("base_labels"),
+        joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    found = collocations.find_collocations(_table(spark, root, "documents"))
+    return collocations.strongest(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -125,6 +125,15 @@ def find_words(buffer: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Wo
     return Words(start, np.concatenate(ends), np.concatenate(hashes), np.searchsorted(start, offsets))
 
 
+def word_texts(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words ``buffer[start:end]`` as Arrow strings, with A-Z as a-z."""
+    offsets = np.concatenate(([0], np.cumsum(end - start)))
+    data = buffer[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(
+        pa.string())
+
+
 def runs_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each run ``values[start:end]``, the same wherever the run stands."""
     powers, inverses = _tables(len(values) + 1)
