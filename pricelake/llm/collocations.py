@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ _BREAK = np.isin(np.arange(256), list(BREAKS))
 #: Bits of the map that tells which phrases may be frequent: 16 MB.
 _MAP_BITS = 1 << 27
 #: Words are spelled in digits of this many bits, so that a state has few successors.
-_DIGIT = 6
+_DIGIT = 7
 
 
 @dataclass
@@ -118,7 +119,7 @@ def _bases(owner: np.ndarray, digit: np.ndarray, states: int) -> tuple[np.ndarra
     States with many successors choose first; those that clash choose again.
     """
     width = 1 << _DIGIT
-    free = np.ones(4 * len(owner) + 2 * width, bool)
+    free = np.ones(len(owner) * 3 // 2 + 2 * width, bool)
     free[0] = False
     base, degree = np.zeros(states, np.int64), np.bincount(owner, minlength=states)
     random = np.random.default_rng(0)
@@ -151,11 +152,11 @@ class Trie:
     phrase: np.ndarray  # 1 + number of the phrase that ends in a state, else 0
 
     @classmethod
-    def of(cls, phrases: list[list[int]]) -> Trie:
-        sizes = np.array([len(p) for p in phrases])
-        longest = int(sizes.max())
-        keys = np.array([p + [0] * (longest - len(p)) for p in phrases], np.int64)
-        words = np.unique(keys[np.arange(longest) < sizes[:, None]])
+    def of(cls, flat: np.ndarray, sizes: np.ndarray) -> Trie:
+        """Trie of the phrases whose words' keys stand one after another in ``flat``."""
+        longest, words = int(sizes.max()), np.unique(flat)
+        keys = np.full((len(sizes), longest), words[0])
+        keys[np.arange(longest) < sizes[:, None]] = flat
         code = np.searchsorted(words, keys)
         digits = max(1, -(-len(words).bit_length() // _DIGIT))
         state, owners, letters, states = np.zeros(len(keys), np.int64), [], [], 1
@@ -203,11 +204,13 @@ def _trie_counts(docs: DataFrame, phrases: DataFrame, part_phrases: int) -> Data
     parts = -(-phrases.count() // part_phrases)
     counted = []
     for part in range(parts):
-        rows = phrases.where(F.pmod(F.xxhash64("node"), F.lit(parts)) == part).select("node", "words").collect()
-        if not rows:
+        rows = phrases.where(F.pmod(F.xxhash64("node"), F.lit(parts)) == part).select("node", "words").toArrow()
+        if not rows.num_rows:
             continue
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (Trie.of([r["words"] for r in rows]), np.array([r["node"] for r in rows], np.int64)))
+        words = rows["words"].combine_chunks()
+        trie = Trie.of(words.flatten().to_numpy(), pc.list_value_length(words).to_numpy())
+        shared = docs.sparkSession.sparkContext.broadcast((trie, rows["node"].to_numpy()))
+        del rows, words, trie
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie, nodes = shared.value
@@ -225,7 +228,7 @@ def _trie_counts(docs: DataFrame, phrases: DataFrame, part_phrases: int) -> Data
 
 
 def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside_pct: int = 50,
-                      part_phrases: int = 1 << 21) -> DataFrame:
+                      part_phrases: int = 1 << 20) -> DataFrame:
     """Phrases of 2 to ``longest`` words that occur at least ``least`` times in texts of one language.
 
     ``docs`` has ``text`` and ``lang`` (null counts as ``und``); rows that repeat count

@@ -28,7 +28,7 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-@pytest.mark.parametrize("part_phrases", [1 << 21, 7])
+@pytest.mark.parametrize("part_phrases", [1 << 20, 7])
 def test_collocations_equal_plain_counting(spark, rows, part_phrases):
     counts = defaultdict(Counter)
     for _, text, lang, *_ in rows:
