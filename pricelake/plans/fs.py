@@ -73,7 +73,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def list_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each file directly in ``path`` was last written (milliseconds since 1970)."""
     fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
+    if not fs.exists(jpath):
+        return {}
+    return dict(sorted((s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(jpath) if s.isFile()))

@@ -7,6 +7,7 @@ to the driver.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,14 @@ from pricelake.operators import releases as REL
 from pricelake.operators.silver import bronze_to_silver
 from pricelake.operators.star import Star, StarBuildError, build_star, check_silver_for_star
 from pricelake.operators import integrity as I
-from pricelake.plans import catalog, fs, storage
+from pricelake.plans import bronze_store, catalog, fs, storage
 from pricelake.sources.bronze import missing_columns, read_bronze, require_columns, with_source_index
 
 
+#: What a restated month reports of its change.
+CHANGES = ["silver_before", "silver_after", "added", "removed", "repriced"]
+
+
 class CatchUpError(RuntimeError):
     """Released months above the watermark have gaps, or a batch is malformed."""
 
@@ -44,6 +49,7 @@ def build_gold(spark: SparkSession, lake: str, overwrite: bool = False) -> GoldB
     """Check Silver, build the star, check it and publish it as one build."""
     if not overwrite and storage.gold_exists(spark, lake):
         raise storage.GoldExistsError("Gold already exists; pass overwrite=True to rebuild")
+    stamp = storage.load_stamp(spark, lake)
     silver = storage.scan_silver(spark, lake)
     first, last = check_silver_for_star(silver)
     rec = {}
@@ -54,16 +60,24 @@ def build_gold(spark: SparkSession, lake: str, overwrite: bool = False) -> GoldB
         if not rec["rows_match"] or orphans["date_orphans"] or orphans["vehicle_orphans"]:
             raise StarBuildError("the star's rows or keys do not match Silver; it was not published")
 
-    path = storage.publish_gold(spark, build_star(silver), lake, overwrite=True, check=check)
+    path = storage.publish_gold(spark, build_star(silver), lake, overwrite=True, check=check, stamp=stamp)
     return GoldBuild(rec["silver_rows"], rec["fact_rows"], rec["vehicle_rows"], rec["date_rows"],
                      first, last, path)
 
 
+def _tag_key(release_tag: str) -> int:
+    """Month (YYYYMM) of a release tag; a malformed tag is an error."""
+    parts = re.fullmatch(r"v([0-9]{4})\.([0-9]{2})\.[0-9]+", release_tag)
+    if not parts:
+        raise ValueError(f"malformed release tag {release_tag!r} (expected vYYYY.MM.patch)")
+    return int(parts[1]) * 100 + int(parts[2])
+
+
 def land_snapshot(spark: SparkSession, snapshot_path: str, release_tag: str, lake: str) -> DataFrame:
     """Accept a full-history snapshot as Bronze if its newest period matches the tag.
 
-    An accepted snapshot is stored unchanged under ``bronze/history``; an
-    existing one is re-checked and kept.
+    An accepted snapshot is stored unchanged.  It replaces a stored one unless that
+    is of a later month.
     """
     df = spark.read.parquet(snapshot_path)
     require_columns(df)
@@ -71,17 +85,10 @@ def land_snapshot(spark: SparkSession, snapshot_path: str, release_tag: str, lak
                      F.max(F.when(R.valid_period(), F.struct(C.YEAR, C.MONTH))).alias("_p")).first()
     if not summary["rows"]:
         raise ValueError("the snapshot is empty")
-    match = REL.TAG_PATTERN
-    import re
-    m = re.match(r"v(\d{4})\.(\d{2})\.(\d+)$", release_tag)
-    if not m:
-        raise ValueError(f"malformed release tag {release_tag!r} (expected {match})")
-    year, month = int(m.group(1)), int(m.group(2))
-    newest = summary["_p"]
-    accepted = newest is not None and (newest[0], newest[1]) == (year, month)
-    target = f"{lake}/bronze/history"
-    if accepted and not fs.has_data_files(spark, target):
-        df.write.parquet(target)
+    key, newest = _tag_key(release_tag), summary["_p"]
+    accepted = newest is not None and newest[0] * 100 + newest[1] == key
+    if accepted and _tag_key(bronze_store.record(spark, lake, bronze_store.HISTORY).get("release_tag", release_tag)) <= key:
+        bronze_store.store(spark, df, lake, bronze_store.HISTORY, release_tag=release_tag)
     return spark.createDataFrame(
         [(release_tag, summary["rows"], newest[0] if newest else None,
           newest[1] if newest else None, accepted)],
@@ -91,21 +98,19 @@ def land_snapshot(spark: SparkSession, snapshot_path: str, release_tag: str, lak
 def extract_period(spark: SparkSession, snapshot: DataFrame, year: int, month: int, lake: str) -> DataFrame:
     """Cut one month out of a snapshot into monthly Bronze, written once.
 
-    The month filter reaches the Parquet scan.  An existing month is
-    re-checked against the snapshot and not rewritten.
+    The month filter reaches the Parquet scan.  An existing month is compared with
+    the snapshot, row by row in any order, and not rewritten; a difference is an error.
     """
     rows = snapshot.where((F.col(C.YEAR) == year) & (F.col(C.MONTH) == month)).select(*C.BRONZE_COLUMNS)
-    n = rows.count()
-    if not n:
+    if rows.isEmpty():
         raise ValueError(f"the snapshot holds no rows for {year:04d}-{month:02d}")
-    target = storage.partition_path(f"{lake}/bronze/monthly", year, month)
-    if fs.has_data_files(spark, target):
-        held = spark.read.parquet(target).count()
-        if held != n:
-            raise ValueError(f"stored month {year:04d}-{month:02d} has {held} rows, snapshot {n}")
-    else:
-        rows.write.parquet(target)
-    return spark.read.parquet(target).select(*C.BRONZE_COLUMNS)
+    name = bronze_store.month_name(year * 100 + month)
+    held = bronze_store.record(spark, lake, name)
+    if held and held["contents"] != bronze_store.contents(rows):
+        raise ValueError(f"stored month {year:04d}-{month:02d} differs from the snapshot")
+    if not held:
+        bronze_store.store(spark, rows, lake, name)
+    return bronze_store.read(spark, lake, name).select(*C.BRONZE_COLUMNS)
 
 
 def process_month(spark: SparkSession, batch: DataFrame, lake: str, overwrite: bool = False,
@@ -181,10 +186,8 @@ def resolve_landings(history: DataFrame, landings: DataFrame, releases: DataFram
 
 
 def _gold_current(spark: SparkSession, lake: str) -> bool:
-    """Gold exists and reconciles with Silver (a stop between the two leaves it stale)."""
-    if not storage.gold_exists(spark, lake):
-        return False
-    return I.integrity_passed(storage.read_silver(spark, lake), storage.read_gold(spark, lake))
+    """Whether the published star was built from the months as they are loaded now."""
+    return storage.built_from(spark, lake) == storage.load_stamp(spark, lake)
 
 
 def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings: DataFrame,
@@ -193,8 +196,8 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
 
     Months whose load was finished are skipped, so a restart resumes at the
     first month that is not wholly in Silver.  The star is rebuilt when anything
-    changed, is missing or no longer reconciles with Silver, and the views are
-    then refreshed.
+    changed, is missing or was built from other loads, and the views are then
+    refreshed.
     """
     gaps = REL.release_gaps(history, releases).collect()
     if gaps:
@@ -219,6 +222,110 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
                  "silver_rows bigint, quarantine_rows bigint, duplicate_rows bigint, failed_rules string")
 
 
+def store_bronze(spark: SparkSession, lake: str, history: DataFrame, landings: DataFrame, releases: DataFrame,
+                 release_tag: str) -> None:
+    """Store a history snapshot and the later months as Bronze, rows as landed.
+
+    Each month comes from its highest published patch that landed.  Stored months that
+    are no longer among them are taken out of use.
+    """
+    gaps = REL.release_gaps(history, releases).collect()
+    if gaps:
+        raise CatchUpError("months without a release: " + ", ".join(f"{r[C.YEAR]:04d}-{r[C.MONTH]:02d}" for r in gaps))
+    bronze_store.store(spark, history, lake, bronze_store.HISTORY, release_tag=release_tag)
+    kept = {bronze_store.HISTORY}
+    for row in resolve_landings(history, landings, releases).collect():
+        name, tag = bronze_store.month_name(row[C.DATE_KEY]), row["release_tag"]
+        bronze_store.store(spark, landings.where(F.col("release_tag") == tag), lake, name, release_tag=tag)
+        kept.add(name)
+    for name in set(bronze_store.names(spark, lake)) - kept:
+        bronze_store.forget(spark, lake, name)
+
+
+def rebuild_from_bronze(spark: SparkSession, lake: str) -> DataFrame:
+    """Build Silver, audit tables, star and views anew from stored Bronze alone.
+
+    Each stored release is split by itself and replaces whatever its months held;
+    months that no release fills are cleared.  One row per release: the months and
+    rows of its split, and the star's fact rows in those months.
+    """
+    names = bronze_store.names(spark, lake)
+    if bronze_store.HISTORY not in names:
+        raise FileNotFoundError("no stored history snapshot")
+    batches = {name: with_source_index(bronze_store.read(spark, lake, name)) for name in names}
+    for batch in batches.values():
+        if missing_columns(batch):
+            Q.dq_gate(Q.dq_report(batch))
+    rows = []
+    for name in sorted(names, key=lambda n: (n != bronze_store.HISTORY, n)):
+        batch, tag = batches[name].select(C.SOURCE_INDEX, *C.BRONZE_COLUMNS), bronze_store.record(spark, lake, name)["release_tag"]
+        split = bronze_to_silver(batch).persist()
+        if name == bronze_store.HISTORY:
+            counts = storage.load_history(spark, split, lake, overwrite=True, require_silver_periods=False)
+            filled = F.when(F.col("silver_rows") > 0, date_key())
+            found = counts.agg(F.min(filled), F.max(filled), *[F.sum(n) for n in storage.COUNT_NAMES.values()]).first()
+        else:
+            load = storage.load_period(spark, split, lake, overwrite=True, release_tag=tag)
+            found = [load.year * 100 + load.month] * 2 + [load.counts[t] for t in storage.TABLES]
+        split.unpersist()
+        if not found[2]:
+            raise storage.LoadError(f"release {tag} has no Silver rows")
+        rows.append((tag, found[0], found[1], batch.count(), *found[2:]))
+    build_gold(spark, lake, overwrite=True)
+    catalog.register_catalog(spark, lake, count_rows=False)
+    facts = dict(storage.read_gold(spark, lake).fact.groupBy(C.DATE_KEY).count().collect())
+    return spark.createDataFrame(
+        [(*r, sum(n for key, n in facts.items() if r[1] <= key <= r[2])) for r in rows],
+        "release_tag string, first_period int, last_period int, bronze_rows bigint, silver_rows bigint, "
+        "quarantine_rows bigint, duplicate_rows bigint, fact_rows bigint")
+
+
+def month_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two versions of a month's Silver rows by vehicle: rows of each, added, removed and repriced vehicles."""
+    sides = old.select(*C.NATURAL_KEY, F.col(C.CENTS).alias("old"), F.lit(None).cast("bigint").alias("new")).unionByName(
+        new.select(*C.NATURAL_KEY, F.lit(None).cast("bigint").alias("old"), F.col(C.CENTS).alias("new")))
+    vehicles = sides.groupBy(*C.NATURAL_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return vehicles.agg(
+        F.count("old").alias("silver_before"), F.count("new").alias("silver_after"),
+        F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
+        F.count_if(F.col("old") != F.col("new")).alias("repriced"))
+
+
+def restate_revised_months(spark: SparkSession, lake: str, landings: DataFrame, releases: DataFrame) -> DataFrame:
+    """Replace every loaded month for which a higher patch has landed, and report what changed.
+
+    A month of the history counts as its patch 0.  What changed is recorded before a
+    month is replaced, so a run that was stopped is finished, and reported whole, by
+    the next one.  The star and views are refreshed if any month changed since they were built.
+    """
+    landed = landings.select(F.col("release_tag").alias("tag_name")).distinct()
+    newest = REL.parsed_releases(releases).join(landed, "tag_name", "left_semi").groupBy(date_key().alias(C.DATE_KEY)).agg(
+        F.max_by(F.struct("tag_name", "patch"), "patch").alias("top")).orderBy(C.DATE_KEY).collect()
+    loads = set(fs.list_files(spark, f"{lake}/_loads"))
+    indexed = landings if C.SOURCE_INDEX in landings.columns else with_source_index(landings)
+    results = []
+    for key, (tag, patch) in newest:
+        state = storage.load_state(spark, lake, key) if str(key) in loads else {}
+        unfinished = state.get("state") == "loading" and state.get("release_tag") == tag and "changes" in state
+        if not unfinished and (state.get("state") != "loaded" or patch <= int(state.get("release_tag", "0").split(".")[-1])):
+            continue
+        batch = indexed.where(F.col("release_tag") == tag)
+        bronze_store.store(spark, batch.drop(C.SOURCE_INDEX), lake, bronze_store.month_name(key), release_tag=tag)
+        split = bronze_to_silver(batch.select(C.SOURCE_INDEX, *C.BRONZE_COLUMNS)).persist()
+        changes = state.get("changes") if unfinished else month_changes(
+            spark.read.parquet(storage.partition_path(f"{lake}/silver", key // 100, key % 100)), split.silver).first().asDict()
+        if not changes["silver_after"]:
+            raise storage.LoadError(f"release {tag} has no Silver rows")
+        storage.load_period(spark, split, lake, overwrite=True, release_tag=tag, changes=changes)
+        split.unpersist()
+        results.append((key // 100, key % 100, tag, *(changes[c] for c in CHANGES)))
+    if not _gold_current(spark, lake):
+        build_gold(spark, lake, overwrite=True)
+        catalog.register_catalog(spark, lake, count_rows=False)
+    return spark.createDataFrame(results, "ano_referencia int, mes_referencia int, release_tag string, " +
+                                 ", ".join(f"{c} bigint" for c in CHANGES))
+
+
 # Reference SQL (DuckDB) for the jobs' returned summaries over the landed tables.
 _VALID = "ano_referencia IS NOT NULL AND mes_referencia BETWEEN 1 AND 12"
 _COLUMNS = ", ".join(C.BRONZE_COLUMNS)

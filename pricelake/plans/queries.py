@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import contract as C
+from pricelake.operators import drift, forecast, labels
 from pricelake.operators import integrity as I
 from pricelake.operators import measures as M
 from pricelake.operators import profiling as P
@@ -358,6 +359,21 @@ def fuel_drift(spark, root):
     return P.fuel_drift(_raw_history(spark, root))
 
 
+# Labels and forecasts -------------------------------------------------------------
+
+def brand_label_groups(spark, root):
+    return labels.brand_label_groups(_raw_history(spark, root))
+
+
+def vehicle_label_history(spark, root):
+    layers = history_layers(spark, root)
+    return labels.vehicle_label_history(layers.silver, layers.star.dim_vehicle)
+
+
+def residual_value_forecast(spark, root):
+    return forecast.residual_value_forecast(history_star(spark, root))
+
+
 # Ingest and increments -----------------------------------------------------------
 
 def period_watermark(spark, root):
@@ -384,6 +400,10 @@ def pending_periods(spark, root):
     return REL.pending_periods(_landings(spark, root), history_layers(spark, root).silver)
 
 
+def landing_drift_report(spark, root):
+    return drift.landing_drift_report(_raw_history(spark, root), _landings(spark, root))
+
+
 def inflation_series(spark, root):
     return _rates(spark, root)
 
@@ -488,13 +508,28 @@ def incremental_run(spark, root):
                                 _releases(spark, root))
 
 
-def stream_monthly_landing(spark, root):
-    """Bootstrap the history, then stream the monthly landings into the lake."""
+def rebuild_from_bronze(spark, root, release_tag="v2026.06.0"):
+    """Store the history and the later months as Bronze, then rebuild everything else from the stored copies."""
+    lake = new_run_dir(spark, "lake")
+    jobs.store_bronze(spark, lake, _raw_history(spark, root), _landings(spark, root), _releases(spark, root), release_tag)
+    return jobs.rebuild_from_bronze(spark, lake)
+
+
+def _streamed_lake(spark, root):
+    """A lake after bootstrapping the history and streaming the monthly landings into it."""
     lake, _ = _bootstrapped_lake(spark, root)
-    history = _raw_history(spark, root)
     published = {r["tag_name"] for r in REL.parsed_releases(_releases(spark, root)).select("tag_name").collect()}
-    query = landing.start_landing_stream(
+    landing.start_landing_stream(
         spark, f"{root}/price_monthly.parque[t]", lake, f"{lake}/_checkpoints/landing",
-        REL.watermark_key(history), published)
-    query.awaitTermination()
-    return landing.loaded_periods(spark, lake)
+        REL.watermark_key(_raw_history(spark, root)), published).awaitTermination()
+    return lake
+
+
+def stream_monthly_landing(spark, root):
+    """Bootstrap the history, then stream the monthly landings into the lake."""
+    return landing.loaded_periods(spark, _streamed_lake(spark, root))
+
+
+def restate_revised_months(spark, root):
+    """Bootstrap and stream, then replace every month that a higher patch revised."""
+    return jobs.restate_revised_months(spark, _streamed_lake(spark, root), _landings(spark, root), _releases(spark, root))

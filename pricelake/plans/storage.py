@@ -76,6 +76,17 @@ def is_loaded(spark: SparkSession, lake: str, key: int) -> bool:
     return load_state(spark, lake, key).get("state") == "loaded"
 
 
+def load_stamp(spark: SparkSession, lake: str) -> str:
+    """Stands for the loads of all months as they are now; every load changes it."""
+    return json.dumps(fs.list_times(spark, f"{lake}/_loads"))
+
+
+def built_from(spark: SparkSession, lake: str) -> str | None:
+    """The ``load_stamp`` that the published star was built from; None if there is no star."""
+    build = current_build(spark, lake)
+    return fs.read_text(spark, f"{build}/_PUBLISHED") if build else None
+
+
 class EmptyPartitionError(LoadError):
     """Silver has no month partitions, or one holds no data file."""
 
@@ -149,7 +160,7 @@ def load_period(spark: SparkSession, split: SplitResult, lake: str, overwrite: b
         if stray:
             raise LoadError(f"{stray} {name} rows belong to another period")
         counts[name] = df.count()
-    record_load(spark, lake, key, "loading")
+    record_load(spark, lake, key, "loading", **details)
     for name, df in audits:
         # Files of an earlier load of the month, finished or not, are replaced.
         if counts[name] or fs.exists(spark, targets[name]):
@@ -250,16 +261,17 @@ def gold_exists(spark: SparkSession, lake: str) -> bool:
 
 
 def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = False,
-                 check: Callable[[Star], None] | None = None) -> str:
+                 check: Callable[[Star], None] | None = None, stamp: str = "") -> str:
     """Write the three star tables into a new build folder, check them, then mark it published.
 
     Readers take the newest published build, so they never mix two builds,
-    and a failed write or ``check`` leaves the previous build current.
+    and a failed write or ``check`` leaves the previous build current.  ``stamp`` says
+    which loads the star was built from.
     """
     if not overwrite and gold_exists(spark, lake):
         raise GoldExistsError("Gold already exists; pass overwrite=True to rebuild")
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    base = f"{lake}/gold/{stamp}-{uuid.uuid4().hex[:8]}"
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    base = f"{lake}/gold/{now}-{uuid.uuid4().hex[:8]}"
     star.dim_date.coalesce(1).write.parquet(f"{base}/dim_date")
     star.dim_vehicle.write.parquet(f"{base}/dim_vehicle")
     fact = star.fact.repartitionByRange(C.DATE_KEY, C.VEHICLE_KEY).sortWithinPartitions(
@@ -267,7 +279,7 @@ def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = F
     fact.write.partitionBy(C.DATE_KEY).parquet(f"{base}/fct_fipe_prices")
     if check:
         check(_read_build(spark, base))
-    fs.write_marker(spark, f"{base}/_PUBLISHED")
+    fs.write_text(spark, f"{base}/_PUBLISHED", stamp)
     return base
 
 
