@@ -22,23 +22,23 @@ LARGEST = 1.0
 
 
 def yearly_changes(prices: DataFrame, origins: list[int]) -> list[DataFrame]:
-    """Expected ``change`` of log price over twelve months, by ``origin``, age and type; by age; and for all.
+    """Expected ``change`` of log price over twelve months, by ``origin``, age and type; by age; and for all new or used.
 
     ``prices`` has each price with that of twelve months later.  A change counts if it
     ended at most ``LEARNT`` months before the origin and not after it.  The mean of an
-    age and type leans on that of the age, and that on the mean of all, the more the fewer
-    changes it has.  New vehicles (null age) are a kind of their own.
+    age and type leans on that of the age, and that on the mean of all used vehicles, the
+    more the fewer changes it has.  New vehicles have no age.
     """
     shared_dir(prices.sparkSession)
     change = F.log(F.col("_later") / F.col(C.CENTS))
     ended = F.col("_month") + AHEAD
     known = F.filter(F.array(*map(F.lit, origins)), lambda o: (ended <= o) & (ended > o - LEARNT))
     kinds = prices.where("_later IS NOT NULL").select(
-        C.TYPE, "idade", F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), change)).alias("_change"),
-        F.explode(known).alias("origin")).groupBy("origin", "idade", C.TYPE).agg(
+        C.TYPE, "novo", "idade", F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), change)).alias("_change"),
+        F.explode(known).alias("origin")).groupBy("origin", "novo", "idade", C.TYPE).agg(
         F.sum("_change").alias("_sum"), F.count("*").alias("_n")).checkpoint()
-    levels = [kinds.groupBy("origin").agg((F.sum("_sum") / F.sum("_n")).alias("change"))]
-    for keys in (["origin", "idade"], ["origin", "idade", C.TYPE]):
+    levels = [kinds.groupBy("origin", "novo").agg((F.sum("_sum") / F.sum("_n")).alias("change"))]
+    for keys in (["origin", "novo", "idade"], ["origin", "novo", "idade", C.TYPE]):
         own = kinds.groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
         levels.insert(0, join_null_safe(own, levels[0], levels[0].columns[:-1]).select(
             *keys, ((F.col("_sum") + WEIGHT * F.col("change")) / (F.col("_n") + WEIGHT)).alias("change")))
@@ -57,6 +57,7 @@ def residual_value_forecast(star: Star) -> DataFrame:
     star = star.sliced(months=(first // 12 * 100 + first % 12 + 1, newest // 12 * 100 + newest % 12 + 1))
     rows = fact_with_vehicle(star, [C.TYPE, C.MODEL_YEAR]).select(
         C.VEHICLE_KEY, C.TYPE, C.CENTS, month_index().cast("int").alias("_month"),
+        F.col(C.MODEL_YEAR).isNull().alias("novo"),
         (F.floor(F.col(C.DATE_KEY) / 100) - F.col(C.MODEL_YEAR)).cast("int").alias("idade"))
     later = Window.partitionBy(C.VEHICLE_KEY).orderBy("_month").rangeBetween(AHEAD, AHEAD)
     prices = rows.withColumn("_later", F.max(C.CENTS).over(later))

@@ -40,13 +40,7 @@ def oracle_queries() -> dict[str, str]:
         "publish_gold": I.DATASET_ROWS_SQL,
         "build_gold": I.BUILD_GOLD_SQL,
         "register_catalog": I.REGISTER_CATALOG_SQL,
-        "prices_enriched": V.PRICES_ENRICHED_SQL,
-        "monthly_market_summary": V.MONTHLY_MARKET_SUMMARY_SQL,
-        "latest_brand_summary": V.LATEST_BRAND_SUMMARY_SQL,
-        "latest_fuel_mix": V.LATEST_FUEL_MIX_SQL,
-        "vehicle_type_summary": V.VEHICLE_TYPE_SUMMARY_SQL,
         "dataset_overview": V.DATASET_OVERVIEW_SQL,
-        "top_brands_by_median": V.TOP_BRANDS_BY_MEDIAN_SQL,
         "coverage_counts": M.COVERAGE_COUNTS_SQL,
         "median_price": M.MEDIAN_PRICE_SQL,
         "period_end_coverage": M.PERIOD_END_COVERAGE_SQL,

@@ -10,9 +10,9 @@ Layout under one lake root::
 Rows with no valid period go to ``year=0000/month=00`` of the audit tables in a
 history load, and to the batch's own month in a monthly load.
 A month partition is replaced by writing its folder in overwrite mode, so
-other months are untouched.  ``_loads/YYYYMM`` says how far a month's load got;
-it says ``loaded`` only after all of the month's data is committed, so a load
-that was stopped is done again.
+other months are untouched.  ``_loads/YYYYMM`` says how far a month's load got, and
+``_loads/history`` that of all months loaded together; they say ``loaded`` only after
+all data is committed, so a load that was stopped is done again.
 """
 
 from __future__ import annotations
@@ -62,12 +62,24 @@ def read_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def load_state(spark: SparkSession, lake: str, key: int) -> dict:
-    """What is recorded of the load of month ``key`` (YYYYMM); empty if it never began."""
-    return json.loads(fs.read_text(spark, f"{lake}/_loads/{key}") or "{}")
+    """What is recorded of the load of month ``key`` (YYYYMM); empty if it never began.
+
+    A month that was loaded by itself has its own record; else that of the history counts.
+    """
+    own = json.loads(fs.read_text(spark, f"{lake}/_loads/{key}") or "{}")
+    if own:
+        return own
+    whole = json.loads(fs.read_text(spark, f"{lake}/_loads/history") or "{}")
+    return {"state": whole["state"]} if key in whole.get("months", []) else {}
+
+
+def own_loads(spark: SparkSession, lake: str) -> list[int]:
+    """Months (YYYYMM) that have a record of their own."""
+    return [int(name) for name in fs.list_files(spark, f"{lake}/_loads") if name.isdigit()]
 
 
-def record_load(spark: SparkSession, lake: str, key: int, state: str, **details) -> None:
-    """Record that a month's load is ``loading`` or ``loaded``."""
+def record_load(spark: SparkSession, lake: str, key: int | str, state: str, **details) -> None:
+    """Record that the load of a month, or of the ``history``, is ``loading`` or ``loaded``."""
     fs.write_text(spark, f"{lake}/_loads/{key}", json.dumps({"state": state, **details}))
 
 
@@ -201,8 +213,9 @@ def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite:
     held = {(r["year"], r["month"]): r for r in counts.collect()}
     counts.unpersist()
     months = [int(y + m) for (y, m), r in held.items() if r["silver"]]
-    for key in months:
-        record_load(spark, lake, key, "loading")
+    record_load(spark, lake, "history", "loading", months=months)
+    for key in own_loads(spark, lake):
+        fs.write_text(spark, f"{lake}/_loads/{key}", "{}")
     writes = [("quarantine", split.quarantine), ("duplicates", split.duplicates), ("silver", split.silver)]
     for name, df in writes:
         # Range boundaries on (period, code) split a large month over several
@@ -215,11 +228,8 @@ def load_history(spark: SparkSession, split: SplitResult, lake: str, overwrite:
             for month in fs.list_dirs(spark, f"{lake}/{name}/{year}"):
                 now = held.get((year.removeprefix("year="), month.removeprefix("month=")))
                 if month.startswith("month=") and not (now and now[name]):
-                    if name == "silver":
-                        record_load(spark, lake, int(year[5:] + month[6:]), "cleared")
                     df.limit(0).write.mode("overwrite").parquet(f"{lake}/{name}/{year}/{month}")
-    for key in months:
-        record_load(spark, lake, key, "loaded")
+    record_load(spark, lake, "history", "loaded", months=months)
     return read_back_counts(spark, lake)
 
 

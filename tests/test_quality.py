@@ -106,7 +106,7 @@ def test_code_with_trailing_newline_is_malformed(bronze):
 
 def test_price_text_parsing_is_lenient_but_exact(bronze):
     rows = base_rows()
-    no_break = rows[0][:10] + ("R$ 100.000,00",) + rows[0][11:]
+    no_break = rows[0][:10] + ("R$\u00a018.749,00",) + rows[0][11:]
     junk = rows[1][:10] + ("abc",) + rows[1][11:]
     new_car = (2, "carro", "001003-8", "Modelo C", "Marca C", "Flex", "f", float("nan"), True,
                9_000_000, "90000,00", 9, 2026)
@@ -163,4 +163,4 @@ def test_row_positions_run_on_across_files_in_name_order(spark, workdir):
     df = read_bronze(spark, f"{workdir}/in/*")
     rows = sorted((r["source_index"], r["nome_modelo"]) for r in df.collect())
     assert [i for i, _ in rows] == list(range(6))
-    assert [m for _, m in rows[:2]] == ["Modelo A", "Modelo B"]
+    assert [m for _, m in rows] == ["Trilha 300 Rally", "Cargueiro 24T", *(f"Modelo {i}" for i in range(4))]

@@ -25,23 +25,35 @@ def star_of(bronze, rows):
     return silver, ST.build_star(silver)
 
 
-def test_newest_label_and_keys(bronze):
-    rows = [vehicle("001001-1", 2025.0, False, "g", 10_000_000, 8, brand="Marca Antiga"),
-            vehicle("001001-1", 2025.0, False, "g", 10_100_000, 9, brand="Marca Nova"),
-            vehicle("001002-0", 2026.0, False, "f", 15_000_000, 9)]
+def test_labels_of_the_newest_month_name_a_vehicle_in_all_months(bronze):
+    # A truck changes its model label and back, and is missing in February; a scooter keeps its labels.
+    truck = [("Pampeiro 17", 12), ("Pampeiro 17 LX", 1), ("Pampeiro 17", 3)]
+    rows = [vehicle("552017-4", 2012.0, False, "d", 14_500_000 - 1000 * m, m, yr=2023 + (m < 12), brand="Ventoforte",
+                    model=label, typ="caminhão") for label, m in truck]
+    rows += [vehicle("870333-6", None, True, "g", 1_230_000, m, yr=2024, brand="Zumbi", model="Brisa 110", typ="moto")
+             for m in (1, 2, 3)]
     silver, star = star_of(bronze, rows)
-    dims = {r["vehicle_key"]: r for r in star.dim_vehicle.collect()}
-    assert sorted(dims) == [1, 2]
-    assert dims[1]["nome_marca"] == "Marca Nova"
-    assert star.fact.count() == 3 and star.dim_date.count() == 2
-    dates = {r["date_key"]: r for r in star.dim_date.collect()}
-    assert dates[202609]["nome_mes"] == "Setembro" and dates[202609]["trimestre"] == "Q3"
-    assert dates[202608]["ano_mes"] == "2026-08"
-    orphans = I.orphan_keys(star).first()
-    assert (orphans["date_orphans"], orphans["vehicle_orphans"]) == (0, 0)
+    named = star.fact.join(star.dim_vehicle, "vehicle_key").groupBy("vehicle_key", "nome_marca", "nome_modelo").count()
+    assert {tuple(r) for r in named.collect()} == {(1, "Ventoforte", "Pampeiro 17", 3), (2, "Zumbi", "Brisa 110", 3)}
+    labels = {r["date_key"]: (r["ano_mes"], r["trimestre"], r["nome_mes"]) for r in star.dim_date.collect()}
+    assert labels == {202312: ("2023-12", "Q4", "Dezembro"), 202401: ("2024-01", "Q1", "Janeiro"),
+                      202402: ("2024-02", "Q1", "Fevereiro"), 202403: ("2024-03", "Q1", "Março")}
     assert I.integrity_passed(silver, star)
 
 
+def test_failing_checks_count_rows_and_keys(spark, bronze):
+    rows = [vehicle("552017-4", 2012.0, False, "d", 14_500_000, m) for m in (1, 2)]
+    silver, star = star_of(bronze, rows)
+    stray = spark.createDataFrame([(202601, 77, 1), (202601, 77, 2), (202512, 1, 3)], star.fact.schema)
+    broken = ST.Star(star.dim_date, star.dim_vehicle.union(star.dim_vehicle), star.fact.union(stray))
+    assert tuple(I.orphan_keys(broken).first())[:2] == (1, 2)
+    repeated = I.duplicate_keys(broken).first().asDict()
+    assert sorted(v for v in repeated.values() if not isinstance(v, bool)) == [0, 1, 1]
+    assert not I.layer_reconciliation(silver, broken).first()["rows_match"] and not I.integrity_passed(silver, broken)
+    twice = silver.union(silver.where("mes_referencia = 1"))
+    assert ST.fact_grain_check(twice).first()["repeated_rows"] == 2
+
+
 def test_dense_keys_follow_natural_key_order_with_nulls_last(bronze):
     rows = [vehicle("001001-1", None, True, "g", 9_000_000, 9),
             vehicle("001001-1", 2025.0, False, "g", 8_000_000, 9),
@@ -80,6 +92,14 @@ def test_views_report_the_newest_month_and_its_median(bronze):
     assert brands == {"Serrana": 90_000.0, "Litoral": 42_000.0}
     shares = {r["nome_combustivel"]: r["pct"] for r in V.latest_fuel_mix(star).collect()}
     assert shares == {"Flex": 50.0, "Gasolina": 25.0, "Diesel": 25.0}
+    types = {r["tipo_veiculo"]: r.asDict() for r in V.vehicle_type_summary(star).collect()}
+    assert types["caminhão"] == {"tipo_veiculo": "caminhão", "rows": 2, "distinct_vehicles": 1, "pct": 40.0,
+                                 "distinct_fipe_codes": 1, "median_price_brl": 91_500.0}
+    top = V.top_brands_by_median(star).orderBy("rank_position").collect()
+    assert [(r["rank_position"], r["nome_marca"]) for r in top] == [(1, "Serrana"), (2, "Litoral")]
+    row = V.prices_enriched(star).where("date_key = 202607").first().asDict()
+    assert (row["codigo_fipe"], row["nome_mes"], str(row["data_referencia"]), row["valor_centavos"]) == (
+        "640210-5", "Julho", "2026-07-01", 9_300_000)
 
 
 def test_growth_of_a_selected_month_still_finds_the_month_before(bronze):
