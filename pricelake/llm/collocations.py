@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import map_texts, stored, text_slices
+from pricelake.llm.common import in_bitmap, key_bitmap, map_texts, stored, text_slices
 from pricelake.llm.words import Words, byte_table, find_words, mix, text_buffer, word_texts
 
 #: Bytes that end a piece of text; no phrase crosses them.
@@ -85,27 +85,14 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """Bits of the keys in column ``node``, folded into a map of fixed size."""
-    bit = F.pmod("node", F.lit(_MAP_BITS)) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    found = np.zeros(_MAP_BITS // 8, np.uint8)
-    for row in rows:
-        at = (row["bucket"] - 1) * len(row["bits"])
-        found[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return found
-
-
 def _extensions(docs: DataFrame, size: int, shorter: DataFrame) -> DataFrame:
     """Phrases of ``size`` words whose first and last ``size - 1`` words are in ``shorter``, with their number."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(shorter))
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(shorter, "node", _MAP_BITS))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         at, bits = Positions.of(part), shared.value
         before = phrase_keys(at.key, size - 1)
-        fold = before & _MAP_BITS - 1
-        known = bits[fold >> 3] >> (fold & 7).astype(np.uint8) & 1 > 0
+        known = in_bitmap(bits, before)
         start = np.flatnonzero(known[:-1] & known[1:] & (at.piece[:len(known) - 1] == at.piece[size - 1:]))
         parent, word = before[start], at.key[start + size - 1]
         _, first, n = np.unique(_turned(parent) ^ word, return_index=True, return_counts=True)

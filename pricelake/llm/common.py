@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.session import new_run_dir
@@ -89,7 +89,8 @@ def components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
 
     def closer(pairs: DataFrame) -> DataFrame:
-        low = pairs.groupBy("u").agg(F.min("v").alias("low"))
+        # Read anew, so that the join can split the rows of a much linked id.
+        low = stored(pairs.groupBy("u").agg(F.min("v").alias("low")), "lowest")
         return pairs.join(low, "u").select("u", "v", F.least("u", "low").alias("low"))
 
     def pairs_of(frame: DataFrame) -> DataFrame:
@@ -116,21 +117,26 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    longest: int = 100_000) -> tuple[DataFrame, dict[int, float]]:
+                    chars_per_class: int = 32 << 20) -> tuple[DataFrame, dict[int, float]]:
     """At most ``per_class`` texts of label 0 and of label 1, and how many rows each stands for.
 
-    The sample is drawn by a hash of ``doc_id``, so it is the same on every run.
-    Rows without a label are left out, and so are texts of over ``longest``
-    characters: the sample's size is bounded whatever the table's.
+    The sample is drawn by a hash of ``doc_id``, so it is the same on every run.  It ends
+    early at the text with which a label reaches ``chars_per_class`` characters: texts of
+    any length take part, and the sample's size is bounded whatever the table's.
+    Rows without a label are left out.
     """
     labels = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
-    if set(counts) != {0, 1}:
-        raise ValueError(f"labels of both kinds are needed to learn {label}")
-    drawn = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
-    sample = docs.select("doc_id", "text").where(F.length("text") <= longest).join(
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    drawn = [labels.where(F.col("label") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
+    lengths = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars")).join(
         F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    return sample, {k: n / min(n, per_class) for k, n in counts.items()}
+    before = F.sum("chars").over(Window.partitionBy("label").orderBy(*order)) - F.col("chars")
+    chosen = lengths.withColumn("before", before).where(F.col("before") < chars_per_class).select("doc_id", "label").distinct()
+    chosen = stored(chosen, "sample")
+    taken = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
+            {k: counts[k] / n for k, n in taken.items()})
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, work: Callable[[pa.Table], pa.RecordBatch],
@@ -162,6 +168,27 @@ def light(frame: DataFrame, bytes_per_row: int, limit: int = 32 << 20) -> DataFr
     return F.broadcast(frame) if frame.count() * bytes_per_row <= limit else frame
 
 
+def key_bitmap(keys: DataFrame, key: str, bits: int) -> np.ndarray:
+    """Bits of the keys in a column of longs, folded into a map of ``bits`` bits (a power of two).
+
+    Tells in a fixed amount of memory which keys may be among them; see ``in_bitmap``.
+    """
+    bit = F.pmod(key, F.lit(bits)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator()
+    found = np.zeros(max(bits // 8, 4096), np.uint8)
+    for row in rows:
+        at = (row["bucket"] - 1) * len(row["bits"])
+        found[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return found[:bits // 8]
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the map: never false for one that is."""
+    fold = keys & len(bitmap) * 8 - 1
+    return bitmap[fold >> 3] >> (fold & 7).astype(np.uint8) & 1 > 0
+
+
 def in_slices(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Deal each group into slices of about ``size`` rows and send every slice to meet every other.
 

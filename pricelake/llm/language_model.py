@@ -42,6 +42,15 @@ def unpack_numbers(data: bytes) -> np.ndarray:
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def pack_counts(values: np.ndarray) -> bytes:
+    """Counts byte by byte, so that compression finds the zeros of small ones."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _chunks(docs: DataFrame, learns: Column) -> DataFrame:
     """Texts in compressed chunks: a number, the rows and whether the model learns from each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,22 +90,22 @@ class _Chunk:
         """By kind (words, pairs) and range of hash: the keys and how often the chunk teaches them."""
         edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         for kind, (keys, place) in enumerate(((self.words, self.word), (self.pairs, self.pair))):
-            counts = np.bincount(place[self.learns], minlength=len(keys)).astype(np.uint32)
+            counts = np.bincount(place[self.learns], minlength=len(keys))
             for part, (k, n) in enumerate(zip(np.split(keys, np.searchsorted(keys, edges)),
                                               np.split(counts, np.searchsorted(keys, edges)))):
-                yield kind, part, pack_numbers(k), n.tobytes()
+                yield kind, part, pack_numbers(k), pack_counts(n)
 
 
 def _sum_part(rows: pa.Table) -> pa.Table:
     """Counts over all chunks of the keys of one range, for each chunk that asked."""
     keys = [unpack_numbers(k) for k in rows["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(n, np.uint32) for n in rows["counts"].to_pylist()])
+    counts = np.concatenate([unpack_counts(n) for n in rows["counts"].to_pylist()])
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, counts, len(known)).astype(np.int64)
     answers = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
     size = len(keys)
     return pa.table({"chunk": rows["chunk"], "kind": rows["kind"], "part": rows["part"],
-                     "counts": pa.array([a.tobytes() for a in answers], pa.binary()),
+                     "counts": pa.array([pack_counts(a) for a in answers], pa.binary()),
                      "tokens": pa.array([int(total.sum())] * size), "types": pa.array([int((total > 0).sum())] * size)})
 
 
@@ -109,7 +118,7 @@ class _Counted(_Chunk):
         words = pc.equal(answers["kind"], 0)
         self.tokens, self.types = (sum(answers.filter(words)[c].to_pylist()) for c in ("tokens", "types"))
         self.of_word, self.of_pair = (
-            np.frombuffer(b"".join(answers.filter(own)["counts"].to_pylist()), np.int64)
+            np.concatenate([unpack_counts(n) for n in answers.filter(own)["counts"].to_pylist()])
             for own in (words, pc.invert(words)))
 
     def estimates(self, held_out: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,7 +166,7 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     number = chunks.count()
     if not number:
         return spark.createDataFrame([], "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    bits = max(3, number.bit_length())
+    bits = max(3, (number // 4).bit_length())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -255,3 +255,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, part_rows: int = 150_000,
     for more in done[1:]:
         result = result.union(more)
     return result.drop("settled")
+
+
+def pack_tokens(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack`` for pieces that carry their ``ids``: those stay in place while lengths alone are dealt and packed."""
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "tokens")
+    places = pack(pieces.select("_piece", "doc_id", "piece", "length"), capacity)
+    return pieces.join(places.select("_piece", "sequence_id", "offset"), "_piece").drop("_piece")

@@ -134,8 +134,14 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, weight
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 3000) -> FactorisationMachine:
-    """Learn from at most ``per_class`` documents of either label (see ``labelled_sample``)."""
+    """Learn from at most ``per_class`` documents of either label (see ``labelled_sample``).
+
+    Without texts of both labels, every text scores 0.5.
+    """
     sample, stands_for = labelled_sample(docs, labels, label, per_class)
+    if set(stands_for) != {0, 1}:
+        size = (1 << BITS) + STATISTICS * LEVELS
+        return FactorisationMachine(0.0, np.zeros(size), np.zeros((size, RANK)))
 
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
         row, feature, value = features(part.column("text"))

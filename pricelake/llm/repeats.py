@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import light, map_texts, stored
+from pricelake.llm.common import in_bitmap, key_bitmap, light, map_texts, stored
 from pricelake.llm.toxicity import sentence_starts
 from pricelake.llm.words import ALNUM, Words, find_words, runs_hash, text_buffer
 
@@ -68,25 +68,43 @@ def _units(buffer: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray, np
             np.repeat([LINE, SENTENCE], [len(lines), own.sum()]))
 
 
-def _digests(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, place and digest of every unit.
+def _text_units(part: pa.RecordBatch, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and digest of every unit.
 
     ``place`` holds the first word's number in its text, the number of words and the
     kind in 31, 30 and 2 bits, so places sort by position.
     """
+    buffer, offsets = text_buffer(part.column("text"))
+    found = find_words(buffer, offsets, ALNUM)
+    start, size, kind = _units(buffer, found)
+    digest = runs_hash(found.hash, start, start + size)
+    runs, hashes = _passages(found, least_words)
+    start, digest = np.concatenate((start, runs)), np.concatenate((digest, hashes))
+    size = np.concatenate((size, np.full(len(runs), least_words)))
+    kind = np.concatenate((kind, np.full(len(runs), PASSAGE)))
+    owner = found.owner()[start]
+    return owner, (start - found.first[owner]) << 32 | size << 2 | kind, digest.view(np.int64)
+
+
+def _repeated_units(docs: DataFrame, least_words: int, most_bits: int = 1 << 30) -> DataFrame:
+    """``doc_id``, ``place`` and ``digest`` of every unit that occurs more than once, and of few others.
+
+    Most units occur once.  So digests alone are counted first, and a bitmap of those
+    that repeat (at most ``most_bits`` bits) tells which units are worth sending on.
+    """
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        digest, n = np.unique(_text_units(part, least_words)[2], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(digest), pa.array(np.minimum(n, 2).astype(np.int8))], ["digest", "n"])
+    repeated = map_texts(docs, count, "digest long, n byte").groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1")
+    repeated = stored(repeated.select("digest"), "repeated")
+    bits = min(most_bits, 1 << max(15, (8 * repeated.count()).bit_length()))
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(repeated, "digest", bits))
+
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        buffer, offsets = text_buffer(part.column("text"))
-        found = find_words(buffer, offsets, ALNUM)
-        start, size, kind = _units(buffer, found)
-        digest = runs_hash(found.hash, start, start + size)
-        runs, hashes = _passages(found, least_words)
-        start, digest = np.concatenate((start, runs)), np.concatenate((digest, hashes))
-        size = np.concatenate((size, np.full(len(runs), least_words)))
-        kind = np.concatenate((kind, np.full(len(runs), PASSAGE)))
-        owner = found.owner()[start]
-        return pa.RecordBatch.from_arrays(
-            [part.column("doc_id").take(pa.array(owner)), pa.array((start - found.first[owner]) << 32 | size << 2 | kind),
-             pa.array(digest.view(np.int64))], ["doc_id", "place", "digest"])
+        owner, place, digest = _text_units(part, least_words)
+        some = in_bitmap(shared.value, digest)
+        return pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner[some])), pa.array(place[some]),
+                                           pa.array(digest[some])], ["doc_id", "place", "digest"])
     return map_texts(docs, work, "doc_id long, place long, digest long")
 
 
@@ -128,7 +146,7 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     and rows without an id are neither cut nor compared.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = stored(_digests(rows.where("doc_id is not null and text is not null"), least_words), "units")
+    units = stored(_repeated_units(rows.where("doc_id is not null and text is not null"), least_words), "units")
     first = units.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first")).where("n > 1")
     first = stored(first.select("digest", "first"), "first")  # read anew, so that the join can split a common unit's rows
     # A copy starts after the first one's end: a run of equal words is no copy of itself.

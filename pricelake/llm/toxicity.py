@@ -2,7 +2,9 @@
 
 A sentence's chance of being toxic is a logistic function of its hashed words and
 their first letters, which inflected words share.  A document is toxic if any of its
-sentences is (noisy-or), so document labels alone teach which sentences offend.
+sentences is (noisy-or), so document labels alone teach which sentences offend.  A
+sentence without any telling word takes no part, and the chance that a document offends
+in a way no word tells counts once, so plain text of any length stays plain.
 """
 
 from __future__ import annotations
@@ -20,6 +22,10 @@ from pricelake.llm.words import ALNUM, Words, find_words, mix, text_buffer
 BITS = 18
 #: Besides the whole word, its first so many bytes are features.
 PREFIXES = (4, 5, 6)
+#: A word tells something if it adds at least this to a sentence's log-odds.
+LEAST_WEIGHT = 1.0
+#: A sentence of a lower chance counts as plain, or a long text's many faint ones would add up.
+LEAST_CHANCE = 0.1
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
@@ -43,10 +49,11 @@ def sentence_starts(buffer: np.ndarray, found: Words) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weight of each word bucket and a sentence's bias."""
+    """Weight of each word bucket, bias of a sentence with telling words, and log-odds of a text without any."""
 
     weights: np.ndarray
     bias: float
+    base: float
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray]:
@@ -81,24 +88,24 @@ def fit(rows: np.ndarray, columns: np.ndarray, owner: np.ndarray, labels: np.nda
     ``rows`` and ``columns`` say which sentence holds which known bucket, ``owner``
     gives each sentence's document.
     """
-    theta = np.zeros(len(known) + 1)
-    theta[-1] = -6.0
+    theta = np.zeros(len(known) + 2)
+    theta[-2:] = -6.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     weight = weight / weight.sum()
     for step in range(1, steps + 1):
-        z = theta[-1] + np.bincount(rows, theta[columns], len(owner))
+        z, base = theta[-2] + np.bincount(rows, theta[columns], len(owner)), theta[-1]
         chance = 1 / (1 + np.exp(-np.clip(z, -50, 50)))
-        clean = np.bincount(owner, -np.logaddexp(0, z), len(labels))
-        toxic = np.maximum(-np.expm1(clean), 1e-9)
-        slope = (weight * (1 - labels / toxic))[owner] * chance
-        gradient = np.append(np.bincount(columns, slope[rows], len(known)), slope.sum())
-        gradient[:-1] += penalty * theta[:-1]
+        clean = np.bincount(owner, -np.logaddexp(0, z), len(labels)) - np.logaddexp(0, base)
+        slope = weight * (1 - labels / np.maximum(-np.expm1(clean), 1e-9))
+        own = slope[owner] * chance
+        gradient = np.concatenate((np.bincount(columns, own[rows], len(known)), [own.sum(), slope.sum() / (1 + np.exp(-base))]))
+        gradient[:-2] += penalty * theta[:-2]
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
         theta -= 0.15 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     weights = np.zeros(1 << BITS)
-    weights[known] = theta[:-1]
-    return ToxicityModel(weights, float(theta[-1]))
+    weights[known] = theta[:-2]
+    return ToxicityModel(weights, float(theta[-2]), float(theta[-1]))
 
 
 def _telling_buckets(encoded: DataFrame, least_ratio: float) -> np.ndarray:
@@ -127,9 +134,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
 
     Only features whose log-likelihood ratio reaches ``least_ratio`` get a weight, so
     that chance words of single texts are not learned by heart.  The driver fits those
-    alone; texts and their other words stay on the executors.
+    alone; texts and their other words stay on the executors.  Without texts of both
+    labels nothing is toxic.
     """
     sample, stands_for = labelled_sample(docs, labels, label, per_class)
+    if set(stands_for) != {0, 1}:
+        return ToxicityModel(np.zeros(1 << BITS), -50.0, -50.0)
 
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
         _, found, buckets, sentences = _features(part.column("text"))
@@ -152,9 +162,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
             for raw, starts in zip(batch.column("buckets"), batch.column("sentences")):
                 own = code[np.frombuffer(raw.as_py(), np.int32)].reshape(-1, 1 + len(PREFIXES))
                 starts = np.frombuffer(starts.as_py(), np.int32)
-                sizes.append(len(starts))
                 word, place = np.nonzero(own >= 0)
-                sentence = np.searchsorted(starts, word, side="right") - 1
+                told, sentence = np.unique(np.searchsorted(starts, word, side="right"), return_inverse=True)
+                sizes.append(len(told))
                 cells.append(np.unique(np.stack((sentence, own[word, place]), axis=1), axis=0).astype(np.int32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(sizes, pa.int32()), pa.array(cells, pa.binary())],
                                              ["label", "sentences", "cells"])
@@ -166,8 +176,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
     first = np.repeat(np.cumsum(sizes) - sizes, [len(c) for c in cells])
     cells = np.concatenate(cells)
     truth = np.array([r["label"] for r in rows], float)
-    return fit(first + cells[:, 0], cells[:, 1], np.repeat(np.arange(len(rows)), sizes), truth,
-               np.where(truth == 1, stands_for[1], stands_for[0]), known)
+    owner, weight = np.repeat(np.arange(len(rows)), sizes), np.where(truth == 1, stands_for[1], stands_for[0])
+    sentence, column = first + cells[:, 0], cells[:, 1]
+    strong = fit(sentence, column, owner, truth, weight, known).weights[known] >= LEAST_WEIGHT
+    # Words that tell little would bring plain sentences in: learn again without them.
+    kept = strong[column]
+    told, sentence = np.unique(sentence[kept], return_inverse=True)
+    return fit(sentence, (np.cumsum(strong) - 1)[column[kept]], owner[told], truth, weight, known[strong])
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel, offending: float = 0.5) -> tuple[np.ndarray, pa.Array]:
@@ -176,11 +191,13 @@ def score_texts(texts: pa.Array, model: ToxicityModel, offending: float = 0.5) -
     A sentence is given by its first and last byte offsets in the UTF-8 text and its score.
     """
     _, found, buckets, sentences = _features(texts)
-    scores, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+    clean = np.full(len(texts), -np.logaddexp(0, model.base))
     if len(sentences):
         z = model.bias + np.add.reduceat(model.weights[buckets].sum(axis=1), sentences)
+        z[z < np.log(LEAST_CHANCE / (1 - LEAST_CHANCE))] = -np.inf
         owner = np.searchsorted(found.first, sentences, side="right") - 1
-        scores = -np.expm1(np.bincount(owner, -np.logaddexp(0, z), len(texts)))
+        clean += np.bincount(owner, -np.logaddexp(0, z), len(texts))
         chance = 1 / (1 + np.exp(-np.clip(z, -50, 50)))
         ends = np.append(sentences[1:], len(buckets)) - 1
         _, offsets = text_buffer(texts)
@@ -189,13 +206,13 @@ def score_texts(texts: pa.Array, model: ToxicityModel, offending: float = 0.5) -
             spans[owner[i]].append({"start": int(found.start[sentences[i]] - at),
                                     "end": int(found.end[ends[i]] - at), "score": float(chance[i])})
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-    return np.clip(scores, 0, 1), pa.array(spans, kind)
+    return np.clip(-np.expm1(clean), 0, 1), pa.array(spans, kind)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Toxicity of every whole text: ``doc_id``, ``score`` (0 to 1) and offending ``sentences``.
 
-    Null and empty texts have no sentence and score 0.  Rows are scored one by one.
+    Null and empty texts have no sentence and score as any text without telling words.  Rows are scored one by one.
     """
     rows = docs.select("doc_id", F.col(text).alias("text"))
 

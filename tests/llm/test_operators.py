@@ -1,6 +1,7 @@
 """Corpus operators on small rows with known answers and on odd rows.  All texts are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,10 @@ def test_classifiers_learn_and_score_odd_texts(spark, docs):
     assert all((v[0] >= 0.5) == (k % 4 == 0) for k, v in got.items())
     span = got[100][1][0]
     assert "vile beast" in dict(texts)[100][span["start"]:span["end"]]
+    plain = "\n".join(t for i, t in texts if i % 4) * 80
+    assert len(plain) > 1 << 20
+    long = toxicity.score_texts(pa.array([plain, plain + "\nYou vile beast.\n" + plain]), model)[0]
+    assert long[0] < 0.1 and long[1] >= 0.5
     machine = quality.train(learned, labels, "toxic")
     for frame in (toxicity.score(docs, model), quality.score(docs, machine)):
         scores = [r["score"] for r in frame.collect()]
@@ -129,3 +134,6 @@ def test_empty_tables(docs):
     for frame in (jaccard_join.near_copies(none), line_dedup.without_repeated_lines(none), repeats.without_repeats(none),
                   language_model.score(none, F.lit(True))):
         assert frame.count() == 0
+    labels = docs.limit(0).select("doc_id", F.lit(1).alias("toxic"))
+    assert [r["score"] < 0.5 for r in toxicity.score(docs, toxicity.train(none, labels)).collect()] == [True] * docs.count()
+    assert {r["score"] for r in quality.score(docs, quality.train(none, labels, "toxic")).collect()} == {0.5}
