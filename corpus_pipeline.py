@@ -2,6 +2,11 @@
 
 Each stage works on all rows that the one before kept.  Its result is written to the
 shared folder and read again, so a later failure never repeats finished stages.
+
+Repeated rows are treated as copies: one line, and one document, of them stays.  Null and
+empty texts are clean and count as one empty document each; rows without an id are kept
+but never compared.  An empty table gives an empty result.  Columns of the documents
+keep their values, whatever their names.
 """
 
 from __future__ import annotations
@@ -15,6 +20,12 @@ from pricelake.llm import decontamination, jaccard_join, line_dedup, packing, to
 from pricelake.llm.common import light, stored
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Documents whose other columns have names that no operator uses, and how to name them back."""
+    names = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text", "lang", "source", "n_chars")}
+    return docs.withColumnsRenamed(names), {new: old for old, new in names.items()}
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents with an offending sentence."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -23,11 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take later near-copies of lines out of the texts; documents with nothing else go."""
-    found = line_dedup.without_repeated_lines(docs)
+    apart, names = _apart(docs)
+    found = line_dedup.without_repeated_lines(apart)
     changed = F.size("removed_lines") > 0
     return found.where(~changed | (F.trim(F.regexp_replace("text", r"\s+", " ")) != "")).withColumn(
         "n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    ).select(*docs.columns)
+    ).select(*apart.columns).withColumnsRenamed(names)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +50,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more is benchmark passages."""
-    found = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~decontamination.is_contaminated(decontamination.words_hit(), F.col("n_words"))).select(*docs.columns)
+    apart, names = _apart(docs)
+    found = decontamination.find_items(apart, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(~decontamination.is_contaminated(decontamination.words_hit(), F.col("n_words"))).select(
+        *apart.columns).withColumnsRenamed(names)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' token pieces in as few training sequences as possible."""
+    """Place the documents' token pieces, with their ids, in as few training sequences as possible."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, path).drop("ids"))
+    return packing.pack_tokens(packing.token_pieces(docs, path))
 
 
 STAGES = [
