@@ -155,6 +155,11 @@ def _compare(units: DataFrame, threshold: float, need: list[int]) -> DataFrame:
     across.  Spark deals and sorts the units; a task handles a few whole ones at once.
     """
     def compare(rows: pa.Table) -> pa.RecordBatch:
+        if ((np.diff(rows["unit"].to_numpy()) == 0) & (np.diff(rows["doc_id"].to_numpy()) == 0)).any():
+            # Repeated rows are one text here; ``copies`` counts them.
+            own = [c for c in rows.column_names if c != "copies"]
+            rows = rows.group_by(own, use_threads=False).aggregate([("copies", "max")]).rename_columns(
+                [*own, "copies"]).combine_chunks()
         ids, copies, part = (rows[c].to_numpy() for c in ("doc_id", "copies", "part"))
         group = np.unique(rows["unit"].to_numpy(), return_inverse=True)[1]
         crossed = rows["crossed"].to_numpy()

@@ -36,6 +36,12 @@ def test_near_copies(docs):
     assert got[1][1] == got[2][1] == got[3][1] == 2 and got[5][1] == got[8][1] == 0
 
 
+def test_repeated_rows_count_as_copies(spark):
+    rows = [(1, prose(1, 300)), (1, prose(1, 300)), (2, prose(1, 300) + " more")]
+    got = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(2, 1)] * 3
+
+
 def test_repeated_lines_and_passages(docs):
     lines = by_id(line_dedup.without_repeated_lines(docs), "text", "removed_lines")
     assert lines[1][1] == [] and lines[2] == ("", [0]) and lines[3][1] == [0] and lines[5][0] is None
