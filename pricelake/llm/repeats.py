@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.common import in_bitmap, key_bitmap, light, map_texts, stored
+from pricelake.llm.common import in_bitmap, key_bitmap, map_texts, stored
 from pricelake.llm.toxicity import sentence_starts
 from pricelake.llm.words import ALNUM, Words, find_words, runs_hash, text_buffer
 
@@ -154,8 +154,6 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     later = units.join(first, "digest").where((F.col("doc_id") > F.col("first.doc_id")) | (
         (F.col("doc_id") == F.col("first.doc_id")) & after)).groupBy("doc_id").agg(F.collect_set("place").alias("later"))
     later = stored(later, "repeats")
-    size = later.agg(F.avg(F.size("later"))).first()[0] or 0
-
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         buffer, offsets = text_buffer(part.column("text"))
         found = find_words(buffer, offsets, ALNUM)
@@ -189,5 +187,6 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
         return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), pa.array(spans, kind)],
                                           ["doc_id", "text", "removed"])
 
-    return map_texts(rows.join(light(later, int(8 * size) + 40), "doc_id", "left"), cut,
+    # Joined by a sort at every size, so that the cost of a text doesn't jump as the table grows.
+    return map_texts(rows.join(later.hint("merge"), "doc_id", "left"), cut,
                      f"doc_id long, text string, removed {SPANS}")
