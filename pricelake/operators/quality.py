@@ -67,43 +67,45 @@ def kept_row() -> Column:
     return F.when(F.col("_copies").isNotNull() & F.col(C.SOURCE_INDEX).isNotNull(), F.lit(1))
 
 
-def fuel_name_counts(bronze: DataFrame, rows: Column | None = None) -> DataFrame:
+def fuel_name_counts(bronze: DataFrame, rows: Column | None = None, batch: list[str] | None = None) -> DataFrame:
     """Per fuel code (null is a code): rows and distinct names (null is a name)."""
-    return bronze.groupBy(C.FUEL_CODE).agg(
+    return bronze.groupBy(*(batch or []), C.FUEL_CODE).agg(
         F.count(F.lit(1) if rows is None else rows).alias("_rows"),
         (F.count_distinct(C.FUEL_NAME)
          + F.max(F.col(C.FUEL_NAME).isNull().cast("int"))).alias("_names"),
     )
 
 
-def conflicting_fuel_codes(bronze: DataFrame, rows: Column | None = None) -> DataFrame:
+def conflicting_fuel_codes(bronze: DataFrame, rows: Column | None = None, batch: list[str] | None = None) -> DataFrame:
     """Fuel codes that carry more than one name in the batch."""
-    counts = fuel_name_counts(bronze, rows)
-    return counts.where((F.col("_names") > 1) & (F.col("_rows") > 0)).select(C.FUEL_CODE)
+    counts = fuel_name_counts(bronze, rows, batch)
+    return counts.where((F.col("_names") > 1) & (F.col("_rows") > 0)).select(*(batch or []), C.FUEL_CODE)
 
 
-def grain_counts(deduplicated: DataFrame, rows: Column | None = None) -> DataFrame:
+def grain_counts(deduplicated: DataFrame, rows: Column | None = None, batch: list[str] | None = None) -> DataFrame:
     """Rows per grain key (nulls and NaN equal); ``rows`` picks what is counted."""
-    return deduplicated.withColumn(_MY, R.model_year()).groupBy(*GRAIN_KEYS).agg(
+    return deduplicated.withColumn(_MY, R.model_year()).groupBy(*(batch or []), *GRAIN_KEYS).agg(
         F.count(F.lit(1) if rows is None else rows).alias("_grain_rows"))
 
 
-def tag_reasons(bronze: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def tag_reasons(bronze: DataFrame, groups: DataFrame | None = None, batch: list[str] | None = None) -> DataFrame:
     """Deduplicated rows with ``dq_reasons`` and ``_copies``.
 
     ``dq_reasons`` joins, in fixed order, the ids of every rule the row breaks;
     it is empty for a clean row.  A grain collision has no winner: every row
-    of a colliding group is tagged, clean or not.
+    of a colliding group is tagged, clean or not.  ``batch`` names columns that tell
+    several batches in one frame apart; each is then judged by itself.
     """
+    batch = batch or []
     groups = copy_groups(bronze) if groups is None else groups
     deduped = groups.withColumn(_MY, R.model_year())
-    colliding = (grain_counts(groups, kept_row())
+    colliding = (grain_counts(groups, kept_row(), batch)
                  .where(F.col("_grain_rows") > 1)
-                 .select(*GRAIN_KEYS, F.lit(True).alias("_collides")))
+                 .select(*batch, *GRAIN_KEYS, F.lit(True).alias("_collides")))
     # Distinct names per fuel code are the same over copies as over rows.
-    fuel = conflicting_fuel_codes(groups, kept_row()).select(C.FUEL_CODE, F.lit(True).alias("_fuel_conflict"))
-    tagged = join_null_safe(deduped, colliding, GRAIN_KEYS, "left")
-    tagged = join_null_safe(tagged, fuel, [C.FUEL_CODE], "left")
+    fuel = conflicting_fuel_codes(groups, kept_row(), batch).withColumn("_fuel_conflict", F.lit(True))
+    tagged = join_null_safe(deduped, colliding, batch + GRAIN_KEYS, "left")
+    tagged = join_null_safe(tagged, fuel, [*batch, C.FUEL_CODE], "left")
     flags = {rule_id: rule() for rule_id, rule in R.ROW_RULES.items()}
     flags["DQ-FUEL-001"] = F.coalesce(F.col("_fuel_conflict"), F.lit(False))
     flags["DQ-GRAIN-001"] = F.coalesce(F.col("_collides"), F.lit(False))

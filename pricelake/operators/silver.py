@@ -64,10 +64,11 @@ def _audit(df: DataFrame, reasons, severity: str, action: str, processed_at: dat
     )
 
 
-def silver_rows(tagged: DataFrame) -> DataFrame:
-    """Clean rows typed for Silver; the reference date is built for clean rows only."""
+def silver_rows(tagged: DataFrame, batch: list[str] | None = None) -> DataFrame:
+    """Clean rows typed for Silver, after any ``batch`` columns; the reference date is built for clean rows only."""
     clean = tagged.where(F.col(C.REASONS) == "")
     return clean.select(
+        *(batch or []),
         F.col(C.SOURCE_INDEX).cast("bigint"),
         *[F.col(c) for c in C.BRONZE_COLUMNS[:6]],
         R.model_year().cast("bigint").alias(C.MODEL_YEAR),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import contract as C
-from pricelake.operators import drift, forecast, labels
+from pricelake.operators import drift, forecast, labels, price_index, revisions
 from pricelake.operators import integrity as I
 from pricelake.operators import measures as M
 from pricelake.operators import profiling as P
@@ -374,6 +374,15 @@ def residual_value_forecast(spark, root):
     return forecast.residual_value_forecast(history_star(spark, root))
 
 
+def constant_quality_index(spark, root):
+    return price_index.constant_quality_index(history_star(spark, root))
+
+
+def price_revision_history(spark, root):
+    return revisions.price_revision_history(
+        history_layers(spark, root).silver, with_source_index(_landings(spark, root)), _releases(spark, root))
+
+
 # Ingest and increments -----------------------------------------------------------
 
 def period_watermark(spark, root):
@@ -530,6 +539,15 @@ def stream_monthly_landing(spark, root):
     return landing.loaded_periods(spark, _streamed_lake(spark, root))
 
 
+def stream_monthly_landing_batches(spark, root):
+    """Bootstrap the history, stream the monthly landings one at a time, and say what became of each."""
+    lake, _ = _bootstrapped_lake(spark, root)
+    mark, releases = REL.watermark_key(_raw_history(spark, root)), _releases(spark, root)
+    published = {r["tag_name"] for r in REL.parsed_releases(releases).select("tag_name").collect()}
+    landing.land_in_turn(spark, _landings(spark, root), lake, mark, published)
+    return landing.landing_log(spark, lake, mark, releases)
+
+
 def restate_revised_months(spark, root):
     """Bootstrap and stream, then replace every month that a higher patch revised."""
     return jobs.restate_revised_months(spark, _streamed_lake(spark, root), _landings(spark, root), _releases(spark, root))
