@@ -14,6 +14,7 @@ dimension, so they are broadcast with a size bounded by the calendar.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,24 +164,38 @@ def snapshot_distribution(star: Star, as_of: int | None = None, by: list[str] |
         "q3": "preco_q3", "max": "preco_max_snapshot"})
 
 
-def _growth_counts(star: Star, grain: str, distinct_of: str) -> DataFrame:
-    """Per bucket: distinct ``distinct_of`` in its months and in the shifted months."""
-    shift = GRAIN_SHIFT[grain]
-    columns = [distinct_of] if distinct_of != C.VEHICLE_KEY else []
-    rows = fact_with_vehicle(star, columns).select(C.DATE_KEY, distinct_of)
-    current = rows.join(month_buckets(star, grain), C.DATE_KEY).groupBy("bucket").agg(
-        F.count_distinct(distinct_of).alias("current_count"))
+def growth_counts(star: Star, grains: list[str], counted: list[str]) -> DataFrame:
+    """Distinct vehicles or codes of each bucket's months, and of those months shifted back by the grain.
+
+    Each month's keys become bitmaps in one scan of the fact; every bucket, grain and
+    side then combines the bitmaps of its months.  Keys are whole numbers: vehicle keys
+    are dense, and a code's digits are at most 10 million.  One row per ``grain`` and
+    ``bucket`` with ``<column>_now`` (0 if none) and ``<column>_before`` (null if none).
+    """
+    spans = reduce(DataFrame.unionByName, [
+        month_buckets(star, g, shift).select(C.DATE_KEY, F.lit(g).alias("grain"), "bucket", F.lit(side).alias("side"))
+        for g in grains for side, shift in (("now", 0), ("before", GRAIN_SHIFT[g]))])
     whole = star if star.all_months is None else replace(star, fact=star.all_months)
-    earlier = fact_with_vehicle(whole, columns).select(C.DATE_KEY, distinct_of)
-    previous = earlier.join(month_buckets(star, grain, shift), C.DATE_KEY).groupBy("bucket").agg(
-        F.count_distinct(distinct_of).alias("previous_count"))
-    buckets = star.dim_date.select(bucket_label(grain).alias("bucket")).distinct()
-    return (buckets.join(current, "bucket", "left").join(previous, "bucket", "left")
-            .select("bucket", F.coalesce("current_count", F.lit(0)).alias("current_count"),
-                    "previous_count"))
+    number = {C.VEHICLE_KEY: F.col(C.VEHICLE_KEY), C.CODE: F.replace(F.col(C.CODE), F.lit("-"), F.lit("")).cast("bigint")}
+    keys = fact_with_vehicle(whole, counted).join(F.broadcast(spans.select(C.DATE_KEY).distinct()), C.DATE_KEY, "left_semi").select(
+        C.DATE_KEY, F.inline(F.array(*[F.struct(F.lit(c).alias("of"), number[c].alias("n")) for c in counted])))
+    months = keys.groupBy(C.DATE_KEY, "of", F.bitmap_bucket_number("n").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("seen"))
+    counts = months.join(F.broadcast(spans), C.DATE_KEY).groupBy("grain", "bucket", "side", "of", "part").agg(
+        F.bitmap_count(F.bitmap_or_agg("seen")).alias("n"))
+    total = lambda c, side: F.sum(F.when((F.col("of") == c) & (F.col("side") == side), F.col("n")))
+    found = counts.groupBy("grain", "bucket").agg(
+        *[total(c, side).alias(f"{c}_{side}") for c in counted for side in ("now", "before")])
+    buckets = spans.where("side = 'now'").select("grain", "bucket").distinct()
+    return buckets.join(found, ["grain", "bucket"], "left").fillna(0, [f"{c}_now" for c in counted])
+
+
+def _growth_counts(star: Star, grain: str, distinct_of: str) -> DataFrame:
+    return growth_counts(star, [grain], [distinct_of]).select(
+        "bucket", F.col(f"{distinct_of}_now").alias("current_count"), F.col(f"{distinct_of}_before").alias("previous_count"))
 
 
-def _pct(current: str, previous: str) -> Column:
+def growth_pct(current: str, previous: str) -> Column:
     return F.when(F.col(previous) > 0,
                   (F.col(current) - F.col(previous)).cast("double") / F.col(previous))
 
@@ -188,13 +203,13 @@ def _pct(current: str, previous: str) -> Column:
 def config_growth_pct(star: Star, grain: str = "year") -> DataFrame:
     g = _growth_counts(star, grain, C.VEHICLE_KEY)
     return g.select("bucket", "current_count", "previous_count",
-                    _pct("current_count", "previous_count").alias("pct")).orderBy("bucket")
+                    growth_pct("current_count", "previous_count").alias("pct")).orderBy("bucket")
 
 
 def code_growth_pct(star: Star, grain: str = "year") -> DataFrame:
     g = _growth_counts(star, grain, C.CODE)
     return g.select("bucket", "current_count", "previous_count",
-                    _pct("current_count", "previous_count").alias("pct")).orderBy("bucket")
+                    growth_pct("current_count", "previous_count").alias("pct")).orderBy("bucket")
 
 
 def config_growth_abs(star: Star, grain: str = "year") -> DataFrame:
@@ -267,14 +282,12 @@ def like_for_like_price_change(star: Star) -> DataFrame:
     """Per month: vehicles priced in it and in the month before, and the exact
     median and the mean of their percent price change.
 
-    A self-join of the fact on (vehicle key, month index - 1); each vehicle has
-    one row per month, so no key is skewed.
+    The month before is found in a window over a vehicle's months (one row each).
     """
-    cur = star.fact.select(C.VEHICLE_KEY, C.DATE_KEY, month_index().alias("_i"),
-                           F.col(C.CENTS).alias("_now"))
-    prev = star.fact.select(C.VEHICLE_KEY, (month_index() + 1).alias("_i"), F.col(C.CENTS).alias("_before"))
-    pairs = cur.join(prev, [C.VEHICLE_KEY, "_i"]).withColumn(
-        "_pct", (F.col("_now") - F.col("_before")) * 100.0 / F.col("_before"))
+    month_before = Window.partitionBy(C.VEHICLE_KEY).orderBy("_i").rangeBetween(-1, -1)
+    pairs = star.fact.withColumn("_i", month_index().cast("int")).withColumn(
+        "_before", F.max(C.CENTS).over(month_before)).where("_before IS NOT NULL").select(
+            C.DATE_KEY, ((F.col(C.CENTS) - F.col("_before")) * 100.0 / F.col("_before")).alias("_pct"))
     counts = pairs.groupBy(C.DATE_KEY).agg(F.count(F.lit(1)).alias("matched_vehicles"),
                                            F.avg("_pct").alias("mean_change_pct"))
     medians = exact_quantiles(pairs, [C.DATE_KEY], "_pct", {"median_change_pct": 0.5})

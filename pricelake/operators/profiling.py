@@ -141,22 +141,24 @@ def duplicate_profile(bronze: DataFrame) -> DataFrame:
 NON_GRAIN_COLUMNS = [C.TYPE, C.MODEL, C.BRAND, C.FUEL_NAME, C.NEW_FLAG, C.CENTS, C.PRICE_TEXT]
 
 
-def _distinct_with_null(column: str) -> F.Column:
-    return F.count_distinct(column) + F.max(F.col(column).isNull().cast("int"))
+def _varies(column: str) -> F.Column:
+    """Whether a group holds several values of the column; null is a value."""
+    held = F.count(column)
+    return F.coalesce(F.min(column) != F.max(column), F.lit(False)) | ((held > 0) & (held < F.count("*")))
 
 
 def collision_attribution(bronze: DataFrame) -> DataFrame:
     """Per non-grain column, the collision groups in which it takes several values.
 
     Colliding grain keys are found first; only their rows go through the
-    per-column distinct counts (AQE broadcasts the keys when they are few).
+    per-column comparison of smallest and largest value (AQE broadcasts the keys when they are few).
     """
     deduped = Q.copy_groups(bronze).withColumn(Q._MY, R.model_year())
     colliding = Q.grain_counts(deduped.drop(Q._MY)).where(F.col("_grain_rows") > 1).select(*Q.GRAIN_KEYS)
     rows = join_null_safe(deduped, colliding, Q.GRAIN_KEYS, "left_semi")
     per_group = rows.groupBy(*Q.GRAIN_KEYS).agg(
-        *[_distinct_with_null(c).alias(f"_d{i}") for i, c in enumerate(NON_GRAIN_COLUMNS)])
-    counts = per_group.agg(*[F.count_if(F.col(f"_d{i}") > 1).alias(f"_v{i}")
+        *[_varies(c).alias(f"_d{i}") for i, c in enumerate(NON_GRAIN_COLUMNS)])
+    counts = per_group.agg(*[F.count_if(f"_d{i}").alias(f"_v{i}")
                              for i in range(len(NON_GRAIN_COLUMNS))])
     entries = [F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column_name"),
                         F.col(f"_v{i}").alias("groups_varying")) for i, c in enumerate(NON_GRAIN_COLUMNS)]
@@ -166,8 +168,18 @@ def collision_attribution(bronze: DataFrame) -> DataFrame:
 CARDINALITY_ATTRIBUTES = [C.BRAND, C.MODEL, C.TYPE, C.FUEL_CODE, C.FUEL_NAME]
 
 
+def code_labels(bronze: DataFrame) -> DataFrame:
+    """Every combination of labels that a code carries, with its rows and years.
+
+    The profiles of labels per code start from this summary: raw rows are read once and
+    combined before they are shuffled.
+    """
+    return bronze.where(F.col(C.CODE).isNotNull()).groupBy(C.CODE, *CARDINALITY_ATTRIBUTES).agg(
+        F.count("*").alias("occurrences"), F.min(C.YEAR).alias("first_year"), F.max(C.YEAR).alias("last_year"))
+
+
 def attribute_cardinality(bronze: DataFrame) -> DataFrame:
-    per_code = bronze.where(F.col(C.CODE).isNotNull()).groupBy(C.CODE).agg(
+    per_code = code_labels(bronze).groupBy(C.CODE).agg(
         *[F.count_distinct(a).alias(a) for a in CARDINALITY_ATTRIBUTES])
     long = per_code.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("_pos"), F.lit(a).alias("attribute"), F.col(a).alias("_k"))
@@ -179,20 +191,14 @@ def attribute_cardinality(bronze: DataFrame) -> DataFrame:
 
 
 def _drifting(bronze: DataFrame, labels: list[str]) -> DataFrame:
-    """Rows of codes that carry two or more distinct non-null label values."""
-    present = bronze.where(F.col(C.CODE).isNotNull())
-    for label in labels:
-        present = present.where(F.col(label).isNotNull())
-    label = F.struct(*labels) if len(labels) > 1 else F.col(labels[0])
-    codes = present.groupBy(C.CODE).agg(F.count_distinct(label).alias("_k")).where(F.col("_k") > 1)
-    return present.join(codes.select(C.CODE), C.CODE, "left_semi")
+    """Labels of codes that carry two or more distinct non-null ones, with their rows and years."""
+    found = code_labels(bronze).dropna(subset=labels).groupBy(C.CODE, *labels).agg(
+        F.sum("occurrences").alias("occurrences"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+    return found.withColumn("_k", F.count("*").over(Window.partitionBy(C.CODE))).where("_k > 1").drop("_k")
 
 
 def brand_drift(bronze: DataFrame) -> DataFrame:
-    rows = _drifting(bronze, [C.BRAND])
-    return rows.groupBy(C.CODE, C.BRAND).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.min(C.YEAR).alias("first_year"),
-        F.max(C.YEAR).alias("last_year")).orderBy(C.CODE, C.BRAND)
+    return _drifting(bronze, [C.BRAND]).orderBy(C.CODE, C.BRAND)
 
 
 def _numbered(df: DataFrame, order: list, limit: int) -> DataFrame:
@@ -201,18 +207,12 @@ def _numbered(df: DataFrame, order: list, limit: int) -> DataFrame:
 
 
 def model_name_drift(bronze: DataFrame, limit: int = 50) -> DataFrame:
-    rows = _drifting(bronze, [C.MODEL])
-    counts = rows.groupBy(C.CODE, C.MODEL).agg(F.count(F.lit(1)).alias("occurrences"))
-    top = _numbered(counts, [F.asc(C.CODE), F.desc("occurrences"), F.asc(C.MODEL)], limit)
+    top = _numbered(_drifting(bronze, [C.MODEL]), [F.asc(C.CODE), F.desc("occurrences"), F.asc(C.MODEL)], limit)
     return top.select("row_position", C.CODE, C.MODEL, "occurrences").orderBy("row_position")
 
 
 def fuel_drift(bronze: DataFrame, limit: int = 50) -> DataFrame:
-    rows = _drifting(bronze, [C.FUEL_CODE, C.FUEL_NAME])
-    counts = rows.groupBy(C.CODE, C.FUEL_CODE, C.FUEL_NAME).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.min(C.YEAR).alias("first_year"),
-        F.max(C.YEAR).alias("last_year"))
-    top = _numbered(counts, [F.asc(C.CODE), F.asc(C.FUEL_CODE), F.asc(C.FUEL_NAME)], limit)
+    top = _numbered(_drifting(bronze, [C.FUEL_CODE, C.FUEL_NAME]), [F.asc(C.CODE), F.asc(C.FUEL_CODE), F.asc(C.FUEL_NAME)], limit)
     return top.select("row_position", C.CODE, C.FUEL_CODE, C.FUEL_NAME, "occurrences",
                       "first_year", "last_year").orderBy("row_position")
 

@@ -106,11 +106,16 @@ def median_price_trend(star: Star, grain: str = "year") -> DataFrame:
     return M.reais_quantiles(rows, ["bucket"], {"mediana_preco": 0.5}).orderBy("bucket")
 
 
+def _coverage_trends(star: Star, grains: list[str]) -> DataFrame:
+    now, before = (f"{C.VEHICLE_KEY}_{side}" for side in ("now", "before"))
+    return M.growth_counts(star, grains, [C.VEHICLE_KEY, C.CODE]).select(
+        "grain", "bucket", M.growth_pct(now, before).alias("qtd_veiculos_variacao_pct"),
+        M.growth_pct(f"{C.CODE}_now", f"{C.CODE}_before").alias("qtd_codigos_fipe_variacao_pct"),
+        (F.col(now) - F.coalesce(before, F.lit(0))).cast("bigint").alias("qtd_veiculos_variacao_abs")).orderBy("grain", "bucket")
+
+
 def coverage_trend(star: Star, grain: str = "year") -> DataFrame:
-    configs = M.config_growth_pct(star, grain).select("bucket", F.col("pct").alias("qtd_veiculos_variacao_pct"))
-    codes = M.code_growth_pct(star, grain).select("bucket", F.col("pct").alias("qtd_codigos_fipe_variacao_pct"))
-    change = M.config_growth_abs(star, grain).select("bucket", F.col("change").alias("qtd_veiculos_variacao_abs"))
-    return configs.join(codes, "bucket").join(change, "bucket").orderBy("bucket")
+    return _coverage_trends(star, [grain]).drop("grain")
 
 
 def type_composition_trend(star: Star, grain: str = "year") -> DataFrame:
@@ -122,9 +127,7 @@ def type_composition_trend(star: Star, grain: str = "year") -> DataFrame:
 
 def coverage_trend_by_month(star: Star) -> DataFrame:
     """The coverage trend at month and at quarter grain, told apart by ``grain``."""
-    return reduce(DataFrame.unionByName, [
-        coverage_trend(star, grain).select(F.lit(grain).alias("grain"), "*") for grain in ("month", "quarter")
-    ]).orderBy("grain", "bucket")
+    return _coverage_trends(star, ["month", "quarter"])
 
 
 def brand_positioning(star: Star, as_of: int | None = None, by: list[str] | None = None) -> DataFrame:

@@ -164,3 +164,20 @@ def test_row_positions_run_on_across_files_in_name_order(spark, workdir):
     rows = sorted((r["source_index"], r["nome_modelo"]) for r in df.collect())
     assert [i for i, _ in rows] == list(range(6))
     assert [m for _, m in rows] == ["Trilha 300 Rally", "Cargueiro 24T", *(f"Modelo {i}" for i in range(4))]
+
+
+def test_profiles_of_labels_per_code(bronze):
+    from pricelake.operators import profiling as P
+    bike, truck = base_rows()
+    code = bike[2]
+    other = bike[:3] + ("Trilha 300", "Andorinha BR") + bike[5:12] + (2020,)
+    unnamed = bike[:3] + (None, None) + bike[5:]
+    frame = bronze([bike, bike, other, unnamed, truck, truck[:2] + (None,) + truck[3:]])
+    assert [tuple(r) for r in P.brand_drift(frame).collect()] == [
+        (code, "Andorinha", 2, 2026, 2026), (code, "Andorinha BR", 1, 2020, 2020)]
+    assert [tuple(r) for r in P.model_name_drift(frame).collect()] == [(1, code, "Trilha 300 Rally", 2), (2, code, "Trilha 300", 1)]
+    assert P.fuel_drift(frame).count() == 0
+    assert [tuple(r) for r in P.attribute_cardinality(frame).limit(3).collect()] == [
+        ("nome_marca", 2, 1.5, 2, 1), ("nome_modelo", 2, 1.5, 2, 1), ("tipo_veiculo", 2, 1.0, 1, 0)]
+    varying = {r[0] for r in P.collision_attribution(frame).collect() if r[1]}
+    assert varying == {"nome_modelo", "nome_marca"}
