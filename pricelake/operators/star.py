@@ -97,15 +97,15 @@ def latest_labels(silver: DataFrame) -> DataFrame:
             .select(*C.NATURAL_KEY, *[F.col(f"_labels.{c}").alias(c) for c in C.VEHICLE_LABELS]))
 
 
-def dense_keys(vehicles: DataFrame) -> DataFrame:
-    """Number vehicles 1..N by code, model year (nulls last), new flag, fuel code.
+def dense_keys(vehicles: DataFrame, after: list[str] | None = None) -> DataFrame:
+    """Number vehicles 1..N by code, model year (nulls last), new flag, fuel code; within ``after``, if given.
 
     Keys are numbered within buckets of the code's leading characters, which
     spreads the work over many tasks; a bounded table of bucket sizes gives
     each bucket its offset.  The numbering is the same as one global sort.
     """
     bucket = F.substring(F.col(C.CODE), 1, KEY_PREFIX_LENGTH)
-    keyed = vehicles.withColumn("_bucket", bucket)
+    keyed = vehicles.withColumn("_bucket", F.struct(*(after or []), bucket.alias("_start")))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
@@ -143,6 +143,24 @@ def build_star(silver: DataFrame) -> Star:
     return Star(dim_date=dim_date(silver), dim_vehicle=vehicles, fact=fact_prices(silver, vehicles))
 
 
+def extended_star(star: Star, silver: DataFrame) -> Star:
+    """The star with the later months of ``silver``: whole dimensions, and the fact of the new months alone.
+
+    Known vehicles keep their keys.  Each month's new vehicles take the next numbers,
+    oldest month first, so months added one by one get the same keys as months added
+    together.  Vehicles take the labels of their newest month.
+    """
+    newest = F.max_by(F.struct(*C.VEHICLE_LABELS), C.REFERENCE_DATE).alias("_labels")
+    seen = silver.groupBy(*C.NATURAL_KEY).agg(newest, F.min(date_key()).alias("_month"))
+    known = join_null_safe(star.dim_vehicle, seen.drop("_month"), C.NATURAL_KEY, "left").select(
+        C.VEHICLE_KEY, *C.NATURAL_KEY, *[F.coalesce(F.col(f"_labels.{c}"), F.col(c)).alias(c) for c in C.VEHICLE_LABELS])
+    last = star.dim_vehicle.agg(F.max(C.VEHICLE_KEY)).first()[0] or 0
+    new = dense_keys(join_null_safe(seen, star.dim_vehicle.select(*C.NATURAL_KEY), C.NATURAL_KEY, "left_anti"), ["_month"])
+    vehicles = known.unionByName(new.select(
+        (F.col(C.VEHICLE_KEY) + last).alias(C.VEHICLE_KEY), *C.NATURAL_KEY, "_labels.*")).select(*DIM_VEHICLE_COLUMNS)
+    return Star(dim_date=star.dim_date.unionByName(dim_date(silver)), dim_vehicle=vehicles, fact=fact_prices(silver, vehicles))
+
+
 def period_continuity(silver: DataFrame) -> DataFrame:
     """Calendar months between the first and last Silver month with no rows."""
     months = silver.select(date_key().alias(C.DATE_KEY)).distinct()

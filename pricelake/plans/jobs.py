@@ -20,7 +20,7 @@ from pricelake.operators import quality as Q
 from pricelake.operators.quality import report_sql, split_sql_ctes
 from pricelake.operators import releases as REL
 from pricelake.operators.silver import bronze_to_silver
-from pricelake.operators.star import Star, StarBuildError, build_star, check_silver_for_star
+from pricelake.operators.star import Star, StarBuildError, build_star, check_silver_for_star, extended_star, fact_grain_check
 from pricelake.operators import integrity as I
 from pricelake.plans import bronze_store, catalog, fs, storage
 from pricelake.sources.bronze import missing_columns, read_bronze, require_columns, with_source_index
@@ -222,6 +222,43 @@ def incremental_run(spark: SparkSession, lake: str, history: DataFrame, landings
                  "silver_rows bigint, quarantine_rows bigint, duplicate_rows bigint, failed_rules string")
 
 
+def extend_star(spark: SparkSession, lake: str, history: DataFrame, landings: DataFrame, releases: DataFrame) -> DataFrame:
+    """Catch up monthly landings and add them to the published star, whose vehicles keep their keys.
+
+    The fact rows of earlier months stay as stored; only the new months' are written.
+    Returns every vehicle with the months that it is priced in.  Months are found by what
+    the star lacks, so a stopped run is finished by the next, and one without new months
+    changes nothing.  (A rebuild of the star numbers its vehicles anew.)
+    """
+    incremental_run(spark, lake, history, landings, releases, rebuild_gold=False)
+    star, stamp = storage.read_gold(spark, lake), storage.load_stamp(spark, lake)
+    held = {r[0] for r in star.dim_date.select(C.DATE_KEY).collect()}
+    silver = storage.read_silver(spark, lake)
+    new = sorted({r[0] for r in silver.select(date_key()).distinct().collect()} - held)
+    if new:
+        months = sorted(held.union(new))
+        steps = [b // 100 * 12 + b % 100 - a // 100 * 12 - a % 100 for a, b in zip(months, months[1:])]
+        if new[0] < max(held) or max(steps) > 1:
+            raise StarBuildError("the star can only be extended by the months that follow its last one, without gaps")
+        added = silver.where(F.col(C.YEAR).between(new[0] // 100, new[-1] // 100) & date_key().isin(new))
+        if fact_grain_check(added).first()["repeated_rows"]:
+            raise StarBuildError("rows of the new months repeat the fact grain")
+
+        def check(whole: Star) -> None:
+            fresh = Star(whole.dim_date, whole.dim_vehicle, whole.fact.where(F.col(C.DATE_KEY) >= new[0]))
+            if not I.duplicate_keys(fresh).first()["integrity_passed"]:
+                raise StarBuildError("the extended star has orphan or repeated keys; it was not published")
+
+        storage.publish_gold(spark, extended_star(star, added), lake, overwrite=True, check=check, stamp=stamp,
+                             extends=storage.current_build(spark, lake))
+        catalog.register_catalog(spark, lake, count_rows=False)
+        star = storage.read_gold(spark, lake)
+    priced = star.fact.groupBy(C.VEHICLE_KEY).agg(
+        F.min(C.DATE_KEY).alias("first_date_key"), F.max(C.DATE_KEY).alias("last_date_key"), F.count("*").alias("priced_months"))
+    return star.dim_vehicle.join(priced, C.VEHICLE_KEY).select(
+        C.VEHICLE_KEY, *C.NATURAL_KEY, *C.VEHICLE_LABELS, "first_date_key", "last_date_key", "priced_months")
+
+
 def store_bronze(spark: SparkSession, lake: str, history: DataFrame, landings: DataFrame, releases: DataFrame,
                  release_tag: str) -> None:
     """Store a history snapshot and the later months as Bronze, rows as landed.

@@ -517,6 +517,12 @@ def incremental_run(spark, root):
                                 _releases(spark, root))
 
 
+def extend_star(spark, root):
+    """Bootstrap the history, then add the monthly landings to its star."""
+    lake, _ = _bootstrapped_lake(spark, root)
+    return jobs.extend_star(spark, lake, _raw_history(spark, root), _landings(spark, root), _releases(spark, root))
+
+
 def rebuild_from_bronze(spark, root, release_tag="v2026.06.0"):
     """Store the history and the later months as Bronze, then rebuild everything else from the stored copies."""
     lake = new_run_dir(spark, "lake")

@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,12 +272,13 @@ def gold_exists(spark: SparkSession, lake: str) -> bool:
 
 
 def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = False,
-                 check: Callable[[Star], None] | None = None, stamp: str = "") -> str:
+                 check: Callable[[Star], None] | None = None, stamp: str = "", extends: str | None = None) -> str:
     """Write the three star tables into a new build folder, check them, then mark it published.
 
     Readers take the newest published build, so they never mix two builds,
     and a failed write or ``check`` leaves the previous build current.  ``stamp`` says
-    which loads the star was built from.
+    which loads the star was built from.  ``extends`` is the folder of a build whose fact
+    rows stay where they are and belong to the new build too.
     """
     if not overwrite and gold_exists(spark, lake):
         raise GoldExistsError("Gold already exists; pass overwrite=True to rebuild")
@@ -287,6 +289,8 @@ def publish_gold(spark: SparkSession, star: Star, lake: str, overwrite: bool = F
     fact = star.fact.repartitionByRange(C.DATE_KEY, C.VEHICLE_KEY).sortWithinPartitions(
         C.DATE_KEY, C.VEHICLE_KEY)
     fact.write.partitionBy(C.DATE_KEY).parquet(f"{base}/fct_fipe_prices")
+    if extends:
+        fs.write_text(spark, f"{base}/_EXTENDS", json.dumps([*_fact_builds(spark, extends)]))
     if check:
         check(_read_build(spark, base))
     fs.write_text(spark, f"{base}/_PUBLISHED", stamp)
@@ -300,11 +304,18 @@ def read_gold(spark: SparkSession, lake: str) -> Star:
     return _read_build(spark, base)
 
 
+def _fact_builds(spark: SparkSession, base: str) -> list[str]:
+    """Names of the builds that hold a build's fact rows: those it extends, then itself."""
+    return json.loads(fs.read_text(spark, f"{base}/_EXTENDS") or "[]") + [base.rsplit("/", 1)[1]]
+
+
 def _read_build(spark: SparkSession, base: str) -> Star:
+    root = base.rsplit("/", 1)[0]
+    facts = [spark.read.parquet(f"{root}/{name}/fct_fipe_prices").select(*FACT_COLUMNS) for name in _fact_builds(spark, base)]
     return Star(
         dim_date=spark.read.parquet(f"{base}/dim_date").select(*DIM_DATE_COLUMNS),
         dim_vehicle=spark.read.parquet(f"{base}/dim_vehicle").select(*DIM_VEHICLE_COLUMNS),
-        fact=spark.read.parquet(f"{base}/fct_fipe_prices").select(*FACT_COLUMNS),
+        fact=reduce(DataFrame.union, facts),
     )
 
 

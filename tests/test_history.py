@@ -150,3 +150,29 @@ def test_a_newer_snapshot_replaces_the_stored_one(spark, workdir, landed):
     assert jobs.extract_period(spark, history, 2026, 8, lake).count() == jobs.extract_period(spark, history, 2026, 8, lake).count() == 2
     with pytest.raises(ValueError, match="differs"):
         jobs.extract_period(spark, history.withColumn("valor_centavos", F.lit(1).cast("bigint")), 2026, 8, lake)
+
+
+def test_an_extended_star_keeps_its_vehicle_keys(spark, workdir):
+    # July has b and d; August brings a and e, and a new name for b; September brings c.
+    def month(m, *codes, name="Lince"):
+        return [vehicle(f"71000{'abcde'.index(c)}-1", None, True, "g", 5_000_000 + m, m, model=name) for c in codes]
+    t = dt.datetime(2026, 9, 10)
+    august = landing(month(8, "a", "e", "d") + month(8, "b", name="Lince GT"), "v2026.08.0", t)
+    september = landing(month(9, "c", "d"), "v2026.09.0", t)
+    releases = spark.createDataFrame([release(f"v2026.0{m}.0") for m in (7, 8, 9)], RELEASE_SCHEMA)
+    history = spark.createDataFrame(month(7, "d", "b"), BRONZE_SCHEMA).drop("source_index")
+    history.coalesce(1).write.parquet(f"{workdir}/history")
+    expected = {1: ("710001-1", "Lince GT", 202607, 202608, 2), 2: ("710003-1", "Lince", 202607, 202609, 3),
+                3: ("710000-1", "Lince", 202608, 202608, 1), 4: ("710004-1", "Lince", 202608, 202608, 1),
+                5: ("710002-1", "Lince", 202609, 202609, 1)}
+    for name, steps in (("together", [august + september]), ("singly", [august, august + september])):
+        lake = f"{workdir}/{name}"
+        jobs.bootstrap_history(spark, f"{workdir}/history", lake)
+        for rows in steps:
+            found = jobs.extend_star(spark, lake, history, spark.createDataFrame(rows, LANDING_SCHEMA), releases)
+        assert {r["vehicle_key"]: (r["codigo_fipe"], r["nome_modelo"], *r[-3:]) for r in found.collect()} == expected
+        assert spark.table("fct_fipe_prices").count() == 8
+    build = storage.current_build(spark, lake)
+    jobs.extend_star(spark, lake, history, spark.createDataFrame(steps[-1], LANDING_SCHEMA), releases)
+    jobs.incremental_run(spark, lake, history, spark.createDataFrame(steps[-1], LANDING_SCHEMA), releases)
+    assert storage.current_build(spark, lake) == build
