@@ -117,13 +117,13 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    chars_per_class: int = 32 << 20) -> tuple[DataFrame, dict[int, float]]:
+                    chars_per_class: int = 32 << 20, columns: tuple[str, ...] = ()) -> tuple[DataFrame, dict[int, float]]:
     """At most ``per_class`` texts of label 0 and of label 1, and how many rows each stands for.
 
     The sample is drawn by a hash of ``doc_id``, so it is the same on every run.  It ends
     early at the text with which a label reaches ``chars_per_class`` characters: texts of
     any length take part, and the sample's size is bounded whatever the table's.
-    Rows without a label are left out.
+    Rows without a label are left out.  ``columns`` come along with the texts.
     """
     labels = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
@@ -135,7 +135,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     chosen = lengths.withColumn("before", before).where(F.col("before") < chars_per_class).select("doc_id", "label").distinct()
     chosen = stored(chosen, "sample")
     taken = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
+    return (docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id"),
             {k: counts[k] / n for k, n in taken.items()})
 
 

@@ -150,16 +150,17 @@ def train(labelled: DataFrame, pieces: list[bytes], text: str = "text", lang: st
           texts_per_language: int = 1500, rounds: int = 3) -> LanguageModel:
     """Learn piece probabilities from a sample of about ``texts_per_language`` texts each.
 
-    Rows without a text or language teach nothing.  The sample is drawn by a hash
+    Rows without a text or language teach nothing; a model that learned from no row
+    knows no language, and calls every text ``und``.  The sample is drawn by a hash
     of the text, so it is the same on every run.  The E-step runs on the executors
     over distinct words; the driver gets one number for each piece and language.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
     languages = sorted(sizes)
     vocabulary = Vocabulary.of(pieces)
+    if not languages:
+        return LanguageModel([], vocabulary, np.zeros((len(pieces) + 1, 0)), np.zeros(0))
     share: Column = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / sizes[k]))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
 
@@ -217,7 +218,7 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        languages = len(model.languages)
+        languages = max(1, len(model.languages))
         size = 1 << max(12, int(np.log2((64 << 20) / (8 + 4 * languages))))
         self.keys, self.logs = np.zeros(size, np.uint64), np.zeros((size, languages), np.float32)
 
@@ -241,7 +242,9 @@ class _Scorer:
         return result
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Best language of each text (-1: no letters) and its posterior probability."""
+        """Best language of each text (-1: no letters, or no language known) and its posterior probability."""
+        if not self.model.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts))
         buffer, offsets = text_buffer(texts)
         found = find_words(buffer, offsets, LETTERS)
         keys, first, inverse = np.unique(found.hash, return_index=True, return_inverse=True)

@@ -1,6 +1,6 @@
-"""Quality classifier: a factorisation machine over hashed words and structure statistics.
+"""Quality classifier: a factorisation machine over hashed words, structure statistics and metadata.
 
-Every word bucket and every statistic's level has a weight and a short vector; a
+Every word bucket and every level of a statistic or number has a weight and a short vector; a
 text's score adds the weights and the products of all pairs of vectors.  The sum
 over pairs takes linear time as half of (square of the sum - sum of squares).
 """
@@ -56,12 +56,21 @@ def statistics(buffer: np.ndarray, offsets: np.ndarray, found: Words) -> np.ndar
     return np.clip(np.stack(levels, axis=1), 0, LEVELS - 1).astype(np.int64)
 
 
-def features(texts: pa.Array, live: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def number_levels(part: pa.RecordBatch, names: tuple[str, ...]) -> np.ndarray:
+    """Level of each metadata number by its size, whatever its sign; 0 for null and what is no number."""
+    columns = [part.column(n).cast(pa.float64()).to_numpy(zero_copy_only=False) for n in names]
+    sizes = np.log2(1 + np.abs(np.array(columns, float).reshape(len(names), part.num_rows).T)) * LEVELS / 24
+    return np.where(np.isnan(sizes), 0, 1 + np.clip(sizes, 0, LEVELS - 2)).astype(np.int64)
+
+
+def features(texts: pa.Array, live: np.ndarray | None = None,
+             numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and value of everything known of each text, by row.
 
     The first ``1 << BITS`` features are word buckets, each counted once a text and
     scaled so that long texts weigh as much as short ones; ``live`` then leaves out
-    buckets without a weight, which count for the scale.  The others are levels of the statistics.
+    buckets without a weight, which count for the scale.  The others are levels of the
+    statistics, then of the metadata ``numbers``.
     """
     buffer, offsets = text_buffer(texts)
     found = find_words(buffer, offsets, ALNUM)
@@ -74,20 +83,23 @@ def features(texts: pa.Array, live: np.ndarray | None = None) -> tuple[np.ndarra
         used = live[cells & ((1 << BITS) - 1)]
         cells, row, value = cells[used], row[used], value[used]
     levels = statistics(buffer, offsets, found)
-    columns = (1 << BITS) + np.arange(STATISTICS) * LEVELS + levels
-    rows = np.concatenate((row, np.repeat(np.arange(len(texts)), STATISTICS)))
+    if numbers is not None:
+        levels = np.concatenate((levels, numbers), axis=1)
+    columns = (1 << BITS) + np.arange(levels.shape[1]) * LEVELS + levels
+    rows = np.concatenate((row, np.repeat(np.arange(len(texts)), levels.shape[1])))
     order = np.argsort(rows, kind="stable")
     return (rows[order], np.concatenate((cells & ((1 << BITS) - 1), columns.ravel()))[order],
-            np.concatenate((value, np.full(columns.size, 1 / np.sqrt(STATISTICS))))[order])
+            np.concatenate((value, np.full(columns.size, 1 / np.sqrt(levels.shape[1]))))[order])
 
 
 @dataclass
 class FactorisationMachine:
-    """Bias, weights and pair vectors; features without a weight keep zeros."""
+    """Bias, weights and pair vectors; features without a weight keep zeros.  ``metadata`` names number columns."""
 
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def margins(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
         """Log-odds of label 1 for ``rows`` rows of features sorted by row; each row has some."""
@@ -99,15 +111,15 @@ class FactorisationMachine:
             (sums ** 2).sum(axis=1) - squares) / 2
 
 
-def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, weight: np.ndarray, epochs: int = 12,
+def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, weight: np.ndarray, metadata: tuple[str, ...] = (), epochs: int = 12,
         rate: float = 0.1, penalty: float = 1e-5, least_docs: int = 5, batch: int = 64) -> FactorisationMachine:
     """Learn by AdaGrad from each text's features and values; rare word buckets keep weight 0."""
-    size = (1 << BITS) + STATISTICS * LEVELS
+    size = (1 << BITS) + (STATISTICS + len(metadata)) * LEVELS
     spread = np.bincount(np.concatenate([f for f, _ in samples]), minlength=size)
     known = (spread >= least_docs) | (np.arange(size) >= 1 << BITS)
     samples = [(f[known[f]], v[known[f]]) for f, v in samples]
     random = np.random.default_rng(7)
-    model = FactorisationMachine(0.0, np.zeros(size), np.where(known[:, None], random.normal(0, 0.05, (size, RANK)), 0))
+    model = FactorisationMachine(0.0, np.zeros(size), np.where(known[:, None], random.normal(0, 0.05, (size, RANK)), 0), metadata)
     seen_w, seen_v = np.full(size, 1e-6), np.full((size, RANK), 1e-6)
     weight = weight / weight.mean()
     for _ in range(epochs):
@@ -133,18 +145,22 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, weight
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 3000) -> FactorisationMachine:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 3000,
+          metadata: tuple[str, ...] = ()) -> FactorisationMachine:
     """Learn from at most ``per_class`` documents of either label (see ``labelled_sample``).
 
+    ``metadata`` names columns of numbers in ``docs`` that count beside the text; a
+    document scored later needs them too.
+
     Without texts of both labels, every text scores 0.5.
     """
-    sample, stands_for = labelled_sample(docs, labels, label, per_class)
+    sample, stands_for = labelled_sample(docs, labels, label, per_class, columns=metadata)
     if set(stands_for) != {0, 1}:
         size = (1 << BITS) + STATISTICS * LEVELS
         return FactorisationMachine(0.0, np.zeros(size), np.zeros((size, RANK)))
 
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
-        row, feature, value = features(part.column("text"))
+        row, feature, value = features(part.column("text"), None, number_levels(part, metadata))
         first = np.searchsorted(row, np.arange(part.num_rows + 1))
         spans = list(zip(first[:-1], first[1:]))
         return pa.RecordBatch.from_arrays([
@@ -156,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class:
         F.xxhash64("features"), "label").collect()
     truth = np.array([r["label"] for r in rows], float)
     return fit([(np.frombuffer(r["features"], np.int32), np.frombuffer(r["values"], np.float32)) for r in rows],
-               truth, np.where(truth == 1, stands_for[1], stands_for[0]))
+               truth, np.where(truth == 1, stands_for[1], stands_for[0]), metadata)
 
 
 def score(docs: DataFrame, model: FactorisationMachine, text: str = "text") -> DataFrame:
@@ -164,11 +180,11 @@ def score(docs: DataFrame, model: FactorisationMachine, text: str = "text") -> D
 
     Null and empty texts are scored by their statistics alone.  Rows are scored one by one.
     """
-    rows = docs.select("doc_id", F.col(text).alias("text"))
+    rows = docs.select("doc_id", F.col(text).alias("text"), *model.metadata)
     live = (model.weights != 0)[:1 << BITS]
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        margins = model.margins(*features(part.column("text"), live), part.num_rows)
+        margins = model.margins(*features(part.column("text"), live, number_levels(part, model.metadata)), part.num_rows)
         return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-margins)))],
                                           ["doc_id", "score"])
 

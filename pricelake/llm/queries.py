@@ -77,7 +77,7 @@ def lines_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from labels outside the held-out quarter."""
     docs, held_out = _table(spark, root, "documents"), fold("doc_id", 4) == 2
-    model = quality.train(docs, _table(spark, root, "labels").where(~held_out))
+    model = quality.train(docs, _table(spark, root, "labels").where(~held_out), metadata=("n_chars",))
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -54,3 +54,6 @@ def test_identify_odd_rows(spark):
         ("1", "und"), ("2", "und"), ("3", "und"), ("4", "yb"), ("4", "yb"), ("None", "xa")]
     assert all(0 <= r["score"] <= 1 for r in got)
     assert L.identify(odd.limit(0), model).count() == 0
+    # Without labels no language is known.
+    empty = L.train(docs.where("lang = 'zz'"), pieces)
+    assert {(r["lang_pred"], r["score"]) for r in L.identify(odd, empty).collect()} == {("und", 0.0)}
