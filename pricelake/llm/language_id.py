@@ -2,8 +2,9 @@
 
 Each language has a probability for every piece of a fixed public vocabulary.  A
 word's probability is the sum over all ways to cut it into pieces, found by a
-forward pass over its bytes; a text's is the product over its words.  The piece
-probabilities are learned by expectation-maximisation from labelled texts.
+forward pass over its bytes; a text's is the product over its words.  Words of any
+length are scored whole.  The piece probabilities are learned by
+expectation-maximisation from labelled texts.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from pricelake.llm.words import byte_table, find_words, mix, text_buffer
 
 #: Runs of ASCII letters and non-ASCII characters, lower-cased.
 LETTERS = byte_table(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
-#: Longer words are scored in parts of this many bytes, so that products stay representable.
+#: Bytes that a pass takes at once.  Training counts the pieces of longer words part by part.
 PART = 32
-LONGEST_PIECE = 10
+#: Longer words are scored part by part, with all pieces across the borders.
+WHOLE = 64
+#: Sums over segmentations are kept times this for each byte, so that they stay representable.
+SCALE = 1e4
 _BASE = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -35,7 +39,7 @@ def read_pieces(path: str) -> list[bytes]:
     with open(path, "rb") as lines:
         tokens = {base64.b64decode(line.split()[0]).strip(b" ").lower() for line in lines if line.strip()}
     letters = LETTERS != 0
-    pieces = {t for t in tokens if 1 < len(t) <= LONGEST_PIECE and letters[list(t)].all()}
+    pieces = {t for t in tokens if len(t) > 1 and letters[list(t)].all()}
     return [bytes([b]) for b in range(256)] + sorted(pieces)
 
 
@@ -46,6 +50,7 @@ class Vocabulary:
     keys: np.ndarray
     ids: np.ndarray
     shift: int
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> Vocabulary:
@@ -56,7 +61,7 @@ class Vocabulary:
             while ids[slot]:
                 slot += 1
             table[slot], ids[slot] = key, number
-        return cls(table, ids, 64 - bits)
+        return cls(table, ids, 64 - bits, np.array([0, *map(len, pieces)]))
 
     @staticmethod
     def hash_bytes(piece: bytes) -> int:
@@ -82,7 +87,7 @@ def _lattice(words: np.ndarray, vocabulary: Vocabulary) -> list[list[np.ndarray]
     lattice, before = [], []
     for j in range(width):
         byte = words[:, j].astype(np.uint64)
-        before = [byte] + [h * _BASE + byte for h in before[:LONGEST_PIECE - 1]]
+        before = [byte] + [h * _BASE + byte for h in before[:vocabulary.lengths.max() - 1]]
         lattice.append([vocabulary.find(h) for h in before])
     return lattice
 
@@ -103,6 +108,51 @@ def forward(words: np.ndarray, vocabulary: Vocabulary, chances: np.ndarray) -> n
     return sums[-1]
 
 
+def long_words(buffer: np.ndarray, start: np.ndarray, end: np.ndarray, vocabulary: Vocabulary,
+               chances: np.ndarray) -> np.ndarray:
+    """Log-probability of each word of ``buffer`` in each language, for words of any length.
+
+    The sums at the last bytes of a part depend linearly on those before it.  Each part
+    becomes a matrix, many at once, and a word multiplies its own in order.  The first
+    part of a word is filled up in front with steps that change nothing.
+    """
+    back, languages = int(vocabulary.lengths.max()), chances.shape[1]
+    chances = np.vstack((chances, np.ones(languages)))
+    parts = -(-(end - start) // PART)
+    owner = np.repeat(np.arange(len(start)), parts)
+    stop = end[owner] - PART * (np.repeat(np.cumsum(parts), parts) - 1 - np.arange(len(owner)))
+    state, logs = np.zeros((len(start), back, languages)), np.zeros((len(start), languages))
+    state[:, 0] = 1
+    at_once = max(1, (4 << 20) // ((back + PART) * back * languages))
+    for low in range(0, len(owner), at_once):
+        own = owner[low:low + at_once]
+        at = stop[low:low + at_once, None] - PART + np.arange(PART)
+        inside = at - start[own][:, None]
+        keys, power, lattice = np.zeros(at.size, np.uint64), 1, []
+        for k in range(back):
+            keys += LETTERS[buffer[np.maximum(at - k, 0)]].ravel().astype(np.uint64) * np.uint64(power)
+            power = power * int(_BASE) % (1 << 64)
+            lattice.append(np.where(inside < k, 0, vocabulary.find(keys).reshape(at.shape)))
+        lattice[0][inside < 0] = len(chances) - 1
+        sums = np.zeros((back + PART, len(own), back, languages))
+        for i in range(back):
+            sums[back - 1 - i, :, i] = 1
+        for j in range(PART):
+            for k, ids in enumerate(lattice):
+                real = np.flatnonzero(ids[:, j])
+                if len(real):
+                    sums[back + j, real] += sums[back + j - 1 - k, real] * chances[ids[real, j]][:, None]
+        steps = sums[:-back - 1:-1].transpose(1, 3, 0, 2)
+        place = np.arange(len(own)) - np.searchsorted(own, own)
+        for turn in range(place.max() + 1):
+            now = np.flatnonzero(place == turn)
+            moved = (steps[now] @ state[own[now]].transpose(0, 2, 1)[..., None])[..., 0].transpose(0, 2, 1)
+            peak = moved.max(axis=1)
+            state[own[now]] = moved / peak[:, None]
+            logs[own[now]] += np.log(peak)
+    return logs + np.log(state[:, 0])
+
+
 def expected_pieces(words: np.ndarray, weights: np.ndarray, vocabulary: Vocabulary,
                     chances: np.ndarray) -> np.ndarray:
     """Expected count of each piece over all segmentations of words of equal length."""
@@ -122,12 +172,12 @@ def expected_pieces(words: np.ndarray, weights: np.ndarray, vocabulary: Vocabula
     return np.bincount(np.concatenate(used), np.concatenate(worth), len(chances))
 
 
-def _parts(buffer: np.ndarray, start: np.ndarray, end: np.ndarray):
-    """Word parts of at most PART bytes, by length: (word index, matrix of bytes plus 1)."""
-    pieces = np.maximum(1, -(-(end - start) // PART))
+def _parts(buffer: np.ndarray, start: np.ndarray, end: np.ndarray, most: int = PART):
+    """Word parts of at most ``most`` bytes, by length: (word index, matrix of bytes plus 1)."""
+    pieces = np.maximum(1, -(-(end - start) // most))
     owner = np.repeat(np.arange(len(start)), pieces)
-    at = start[owner] + PART * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    length = np.minimum(end[owner] - at, PART)
+    at = start[owner] + most * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    length = np.minimum(end[owner] - at, most)
     order = np.argsort(length, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
         for low in range(0, len(group), 16384):
@@ -181,7 +231,7 @@ def train(labelled: DataFrame, pieces: list[bytes], text: str = "text", lang: st
         F.sum("n").alias("n")).persist()
     column = {name: i for i, name in enumerate(languages)}
     size = len(pieces) + 1
-    lengths = np.array([0, *map(len, pieces)])
+    lengths = vocabulary.lengths
     start = np.where(lengths > 0, np.exp(-2.0 * lengths), 0)
     chances = np.repeat((start / start.sum())[:, None], len(languages), axis=1)
     for _ in range(rounds):
@@ -218,6 +268,7 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.chances = model.chances * SCALE ** model.vocabulary.lengths[:, None]
         languages = max(1, len(model.languages))
         size = 1 << max(12, int(np.log2((64 << 20) / (8 + 4 * languages))))
         self.keys, self.logs = np.zeros(size, np.uint64), np.zeros((size, languages), np.float32)
@@ -227,8 +278,13 @@ class _Scorer:
         result = self.logs[slots]
         new = np.flatnonzero(self.keys[slots] != keys)
         fresh = np.zeros((len(new), result.shape[1]))
-        for owner, matrix in _parts(buffer, start[new], end[new]):
-            np.add.at(fresh, owner, np.log(forward(matrix, self.model.vocabulary, self.model.chances)))
+        size = end[new] - start[new]
+        short, long = np.flatnonzero(size <= WHOLE), np.flatnonzero(size > WHOLE)
+        for owner, matrix in _parts(buffer, start[new[short]], end[new[short]], WHOLE):
+            fresh[short[owner]] = np.log(forward(matrix, self.model.vocabulary, self.chances))
+        if len(long):
+            fresh[long] = long_words(buffer, start[new[long]], end[new[long]], self.model.vocabulary, self.chances)
+        fresh -= size[:, None] * np.log(SCALE)
         result[new] = fresh
         slots = slots[new]
         self.logs[slots] = fresh

@@ -33,6 +33,24 @@ def test_forward_sums_all_segmentations():
             assert row[code] == pytest.approx(brute_force(word, dict(zip(PIECES, chances[1:, code]))))
 
 
+def test_words_of_any_length_are_scored_whole():
+    """Against a pass over one byte after the other, in logarithms."""
+    vocabulary = L.Vocabulary.of([bytes([b]) for b in range(97, 101)] + [b"ab", b"abc", b"dab" * 5])
+    chances = np.random.default_rng(1).uniform(1e-6, 0.2, (8, 3))
+    chances[0] = 0
+    pieces = [b"a", b"b", b"c", b"d", b"ab", b"abc", b"dab" * 5]
+    words = [b"dab" * 700 + b"c", b"a", b"abcd" * 16, b"bd" * 40 + b"dab" * 9]
+    buffer = np.frombuffer(b" ".join(words), np.uint8)
+    end = np.cumsum([len(w) + 1 for w in words]) - 1
+    got = L.long_words(buffer, end - [len(w) for w in words], end, vocabulary, chances)
+    for word, row in zip(words, got):
+        sums = [np.zeros(3)]
+        for j in range(1, len(word) + 1):
+            sums.append(np.logaddexp.reduce([sums[j - len(p)] + np.log(chances[i]) for i, p in enumerate(pieces, 1)
+                                             if word[:j].endswith(p)]))
+        assert row == pytest.approx(sums[-1])
+
+
 def test_expected_pieces_cover_the_word():
     vocabulary = L.Vocabulary.of(PIECES)
     chances = np.array([0, .2, .3, .1, .2, .2])
