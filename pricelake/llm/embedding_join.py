@@ -1,10 +1,9 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
+"""Near-duplicate embeddings by comparing all vectors of a label, slice by slice.
 
-Vectors are scaled to length 1, rotated and split into blocks of eight dimensions.
-If two vectors are within a squared distance, then in at least one block they are
-within that block's share of it.  So each block is range-joined on its own, and the
-candidates are verified by cosine in double precision.  Nothing above the threshold
-is lost.
+The vectors of a label are dealt into slices and every two slices meet in one task,
+which compares them by matrix products in single precision.  Pairs too close to the
+threshold for that are decided by cosine in double precision, so nothing is lost and
+nothing below the threshold links.  A vector travels once for each slice of its label.
 """
 
 from __future__ import annotations
@@ -15,100 +14,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.common import components, in_slices, local_roots, stored, whole_groups
-from pricelake.llm.words import text_buffer
 
-BLOCK = 8
 #: Vectors that one task compares with as many others.
-SLICE = 2048
+SLICE = 16384
+#: Pairs whose cosines are held at once.
+_PAIRS = 1 << 22
 
 
-def rotation(size: int) -> np.ndarray:
-    """Random orthogonal matrix, the same on every call: it spreads distances evenly over the blocks."""
-    return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
+def _unit_links(ids: np.ndarray, vectors: np.ndarray, left: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Number of links of each vector and the first vector that it reaches by them.
 
-
-def _reach(block: np.ndarray, budget: float, cuts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and cell of each cell (signs of the first ``cuts`` coordinates) in range, and each row's own cell."""
-    signs = (block[:, :cuts] > 0).astype(np.int64) @ (1 << np.arange(cuts)) if cuts else np.zeros(len(block), np.int64)
-    flips = np.arange(1 << cuts)
-    cost = (block[:, :cuts] ** 2) @ ((flips[None, :] >> np.arange(cuts)[:, None]) & 1) if cuts else np.zeros((len(block), 1))
-    row, flip = np.nonzero(cost <= budget)
-    return row, signs[row] ^ flips[flip], signs[row]
-
-
-def _spread(vectors: DataFrame, budget: float, cuts: int) -> DataFrame:
-    """A row for each vector, block and cell that a partner within the block's budget may lie in.
-
-    Of two vectors from different cells, only the one of the higher cell visits the other.
+    The first ``left`` vectors meet the others; if there are no others, they meet each other.
     """
-    def run(batches):
-        for whole in batches:
-            for low in range(0, whole.num_rows, 2000):
-                batch = whole.slice(low, 2000)
-                lengths = batch.column("embedding").value_lengths().to_numpy()
-                flat = batch.column("embedding").flatten().to_numpy()
-                first = np.cumsum(lengths) - lengths
-                for size in np.unique(lengths[lengths > 0]):
-                    rows = np.flatnonzero(lengths == size)
-                    raw = flat[first[rows][:, None] + np.arange(size)]
-                    norm = np.linalg.norm(raw, axis=1)
-                    good = np.isfinite(norm) & (norm > 0)
-                    rows, raw = rows[good], raw[good]
-                    turned = (raw / norm[good][:, None]) @ rotation(int(size))
-                    for k in range(-(-int(size) // BLOCK)):
-                        part = turned[:, k * BLOCK:(k + 1) * BLOCK]
-                        own, cell, home = _reach(part, budget * part.shape[1] / size + 1e-9, min(cuts, part.shape[1]))
-                        own, cell = own[cell <= home], cell[cell <= home]
-                        home = home[cell <= home]
-                        yield pa.RecordBatch.from_arrays([
-                            batch.column("vec_id").take(pa.array(rows[own])), batch.column("label").take(pa.array(rows[own])),
-                            pa.array(np.full(len(own), size, np.int32)), pa.array(np.full(len(own), k, np.int32)),
-                            pa.array(cell.astype(np.int32)), pa.array(home != cell),
-                            pa.array([v.tobytes() for v in raw[own]], pa.binary())],
-                            ["vec_id", "label", "size", "block", "cell", "visits", "vector"])
-
-    return vectors.mapInArrow(
-        run, "vec_id long, label string, size int, block int, cell int, visits boolean, vector binary")
+    size = len(vectors)
+    vectors = vectors / np.abs(vectors).max(axis=1)[:, None]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    short = vectors.astype(np.float32)
+    # Bound of the rounding error of a product in single precision.
+    margin = (vectors.shape[1] + 8) * 2.0 ** -23
+    count, root = np.zeros(size, np.int64), np.arange(size)
+    step = max(1, _PAIRS // size)
+    for top in range(0, left, step):
+        end = min(left, top + step)
+        first = left if left < size else top
+        cosine = short[top:end] @ short[first:].T
+        near = cosine >= threshold - margin
+        if left == size:
+            near &= np.arange(top, end)[:, None] < np.arange(first, size)
+            near &= ids[top:end, None] != ids[first:]
+        if not near.any():
+            continue
+        a, b = np.nonzero(near & (cosine <= threshold + margin))
+        for some in range(0, len(a), 1 << 16):
+            x, y = a[some:some + (1 << 16)], b[some:some + (1 << 16)]
+            near[x, y] = np.einsum("ij,ij->i", vectors[top + x], vectors[first + y]) >= threshold
+        count[top:end] += near.sum(axis=1)
+        count[first:] += near.sum(axis=0)
+        a, b = np.nonzero(near & (root[top:end, None] != root[first:]))
+        root = local_roots(size, root[top + a], root[first + b])[root]
+    return count, root
 
 
 def _compare(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links within whole units: each vector's number of them and a vector that it is linked to."""
-    unit, ids = rows["unit"].to_numpy(), rows["vec_id"].to_numpy()
-    visits, part, crossed = rows["visits"].to_numpy(), rows["part"].to_numpy(), rows["crossed"].to_numpy()
+    unit, ids, part = (rows[c].to_numpy() for c in ("unit", "vec_id", "part"))
     edges = np.append(np.flatnonzero(np.append(True, unit[1:] != unit[:-1])), len(unit))
-    raw, _ = text_buffer(rows["vector"].combine_chunks())
-    at = np.concatenate(([0], np.cumsum(rows["size"].to_numpy().astype(np.int64) * 8)))
     out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for low, high in zip(edges[:-1], edges[1:]):
-        size, k = rows["size"][int(low)].as_py(), rows["block"][int(low)].as_py()
-        vectors = raw[at[low]:at[high]].view(np.float64).reshape(high - low, size)
-        norm = np.linalg.norm(vectors, axis=1)
-        turned = (vectors / norm[:, None]) @ rotation(size)
-        budget = 2 * (1 - threshold) / size
-        own = turned[:, k * BLOCK:(k + 1) * BLOCK]
-        square = (own ** 2).sum(axis=1)
-        links = []
-        for top in range(0, high - low, 1024):
-            near = square[top:top + 1024, None] + square[None, :] - 2 * own[top:top + 1024] @ own.T
-            a, b = np.nonzero(near <= budget * own.shape[1] + 1e-8)
-            a = a + top
-            right = (a < b) & (ids[low + a] != ids[low + b]) & ~(visits[low + a] & visits[low + b])
-            right &= ~crossed[low + a] | (part[low + a] != part[low + b])
-            a, b = a[right], b[right]
-            for some in range(0, len(a), 1 << 16):
-                x, y = a[some:some + (1 << 16)], b[some:some + (1 << 16)]
-                cosine = np.einsum("ij,ij->i", vectors[x], vectors[y]) / (norm[x] * norm[y])
-                # A pair counts in the first block that has it within budget.
-                gap = np.add.reduceat((turned[x] - turned[y]) ** 2, np.arange(0, size, BLOCK), axis=1)
-                shares = budget * np.minimum(BLOCK, size - np.arange(0, size, BLOCK)) + 1e-9
-                first = (cosine >= threshold) & (np.argmax(gap <= shares, axis=1) == k) & (gap[:, k] <= shares[k])
-                links.append(np.stack((x[first], y[first])))
-        if links:
-            a, b = np.concatenate(links, axis=1)
-            count = np.bincount(np.concatenate((a, b)), minlength=high - low)
-            linked = np.flatnonzero(count)
-            root = local_roots(high - low, a, b)
-            out.append((ids[low + linked], count[linked], ids[low + root[linked]]))
+        crossed = rows["crossed"][int(low)].as_py()
+        left = int(np.searchsorted(part[low:high], part[low], "right"))
+        if crossed and left == high - low:
+            continue
+        flat = rows["embedding"].slice(low, high - low).combine_chunks().flatten().to_numpy()
+        count, root = _unit_links(ids[low:high], flat.reshape(high - low, -1).astype(np.float64), left, threshold)
+        linked = np.flatnonzero(count)
+        out.append((ids[low + linked], count[linked], ids[low + root[linked]]))
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["vec_id", "links", "root"])
 
 
@@ -120,16 +80,14 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame
     Vectors that are null, empty or zero or hold null or non-finite values, and
     vectors without a label, link with nothing.  Only vectors of equal size link.
     """
+    kind = "array<float>" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     vectors = embeddings.where("vec_id is not null and label is not null and embedding is not null").select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
-        F.col("label").cast("string").alias("label")).where(
-            ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    cuts = min(BLOCK, max(0, int(np.ceil(np.log2(max(largest, 1) / (4 * SLICE))))))
-    spread = stored(_spread(vectors, 2 * (1 - threshold), cuts).withColumn(
-        "space", F.xxhash64("label", "size", "block", "cell")), "blocks")
-    units = in_slices(spread, "space", "vec_id", SLICE).drop("space", "label", "cell")
-    found = stored(units.repartition("unit").sortWithinPartitions("unit", "vec_id").mapInArrow(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"),
+        F.xxhash64(F.col("label").cast("string"), F.size("embedding")).alias("space")).where(
+            ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+            & F.exists("embedding", lambda x: x != 0))
+    units = in_slices(vectors, "space", "vec_id", SLICE).drop("space")
+    found = stored(units.repartition("unit").sortWithinPartitions("unit", "part", "vec_id").mapInArrow(
         lambda batches: whole_groups(batches, "unit", lambda rows: _compare(rows, threshold)),
         "vec_id long, links long, root long"), "links")
     linked = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

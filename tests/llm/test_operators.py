@@ -1,5 +1,7 @@
 """Corpus operators on small rows with known answers and on odd rows.  All texts are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -110,6 +112,30 @@ def test_embeddings_link_like_all_pairs(spark):
     assert all(got[i] == 0 for i in range(90, 95))
 
 
+def test_embeddings_link_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "SLICE", 9)
+    random = np.random.default_rng(5)
+    points = np.repeat(random.normal(size=(20, 16)), 3, axis=0) + random.normal(scale=0.15, size=(60, 16))
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)] + [(60, [1e200] * 16, 1), (61, [2e200] * 16, 1)]
+    got = {r["vec_id"]: r for r in embedding_join.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    assert [got[i]["n_links"] for i in range(60)] == (near.sum(axis=1) - 1).tolist()
+    reach = np.linalg.matrix_power(near.astype(np.int64), 8) > 0
+    assert [got[i]["component_id"] for i in range(60)] == reach.argmax(axis=1).tolist()
+    assert got[61]["component_id"] == 60 and got[60]["n_links"] == 1
+
+
+def test_embedding_join_stores_less_than_its_input(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    points = np.random.default_rng(7).normal(size=(3000, 64))
+    vectors = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    assert embedding_join.near_duplicates(vectors).count() == 3000
+    assert sum(p.stat().st_size for p in folder.rglob("*.parquet")) - before < points.nbytes
+
+
 def test_language_model_counts_and_odd_texts(docs):
     got = by_id(language_model.score(docs, F.lit(True)), "n_tokens", "n_known", "base_score", "score")
     assert got[5] == got[6] == got[7] and got[5][:2] == (1, 1) and got[8][0] == 3
