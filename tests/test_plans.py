@@ -70,3 +70,11 @@ def test_split_reads_bronze_once(spark, root):
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     assert final.count("Scan parquet") == 1
+
+
+def test_large_split_leaves_rows_of_their_own_grain_in_place(spark, root):
+    from pricelake.operators.quality import rows_by_grain
+    from pricelake.sources.bronze import read_bronze
+    alone, shared = rows_by_grain(read_bronze(spark, f"{root}/price_history.parquet"))
+    assert alone.count() > 10 * shared.count() > 0
+    assert "hashpartitioning" not in plan_of(alone) and "rangepartitioning" not in plan_of(alone)

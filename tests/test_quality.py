@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake import contract as C
 from pricelake.operators import quality as Q
-from pricelake.operators.silver import bronze_to_silver
+from pricelake.operators.silver import bronze_to_silver, split_large
 from tests.conftest import base_rows
 
 
@@ -181,3 +182,16 @@ def test_profiles_of_labels_per_code(bronze):
         ("nome_marca", 2, 1.5, 2, 1), ("nome_modelo", 2, 1.5, 2, 1), ("tipo_veiculo", 2, 1.0, 1, 0)]
     varying = {r[0] for r in P.collision_attribution(frame).collect() if r[1]}
     assert varying == {"nome_modelo", "nome_marca"}
+
+
+def test_large_batches_split_alike_and_keep_rows_in_place(spark, bronze):
+    # Rows made up for the test: copies, a collision, a new vehicle, a fuel code of two names and null keys.
+    first, second = base_rows()
+    rows = [first, first, first, second, second[:9] + (1, "R$ 0,01") + second[11:], first[:7] + (None, True) + first[9:],
+            first[:2] + (None,) + first[3:], first[:2] + (None,) + first[3:], second[:5] + ("Óleo",) + second[6:11] + (8, 2026)]
+    batch = bronze(rows)
+    plain, large = bronze_to_silver(batch), split_large(batch)
+    for name in ("silver", "quarantine", "duplicates"):
+        a, b = (getattr(s, name).drop(C.PROCESSED_AT).collect() for s in (plain, large))
+        assert a and sorted(map(str, a)) == sorted(map(str, b))
+    assert Q.dq_report(batch).collect() == Q.dq_report(batch, large.tagged).collect()
