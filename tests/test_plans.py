@@ -78,3 +78,8 @@ def test_large_split_leaves_rows_of_their_own_grain_in_place(spark, root):
     alone, shared = rows_by_grain(read_bronze(spark, f"{root}/price_history.parquet"))
     assert alone.count() > 10 * shared.count() > 0
     assert "hashpartitioning" not in plan_of(alone) and "rangepartitioning" not in plan_of(alone)
+
+
+@pytest.mark.parametrize("name", ["duplicate_profile", "collision_attribution"])
+def test_collision_profiles_compare_only_rows_that_share_their_grain(spark, root, name):
+    assert "price_history.parquet" not in plan_of(getattr(queries, name)(spark, root))
