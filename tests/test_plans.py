@@ -83,3 +83,9 @@ def test_large_split_leaves_rows_of_their_own_grain_in_place(spark, root):
 @pytest.mark.parametrize("name", ["duplicate_profile", "collision_attribution"])
 def test_collision_profiles_compare_only_rows_that_share_their_grain(spark, root, name):
     assert "price_history.parquet" not in plan_of(getattr(queries, name)(spark, root))
+
+
+def test_labels_are_combined_where_rows_are_read_without_sorting_them(spark, root):
+    from pricelake.operators.star import latest_labels
+    steps = plan_of(latest_labels(queries.bronze_to_silver(spark, root))).split("Scan parquet")[0].splitlines()
+    assert [s for s in steps if "Aggregate" in s][-1].split()[-2] == "HashAggregate"
