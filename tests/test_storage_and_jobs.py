@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.operators.silver import bronze_to_silver
 from pricelake.plans import catalog, jobs, storage
 from tests.conftest import BRONZE_SCHEMA, base_rows, renumber
+from tests.test_plans import plan_of
 
 LANDING_SCHEMA = BRONZE_SCHEMA.replace("ano_modelo double", "ano_modelo bigint").replace(
     "source_index bigint, ", "") + ", release_tag string, landed_at timestamp"
@@ -164,3 +165,14 @@ def test_catch_up_equals_one_bootstrap_when_fuel_names_agree(spark, workdir):
     assert rows(one) == rows(two)
     facts = lambda lake: sorted(tuple(r) for r in storage.read_gold(spark, lake).fact.collect())
     assert facts(one) == facts(two)
+
+
+def test_rows_in_order_of_time_are_written_where_they_are_read(spark):
+    # Made-up rows: two years in order, and the same months mixed over all tasks.
+    rows = spark.range(0, 2400, 1, 8).select(F.lit("814207-3").alias("codigo_fipe"), "id")
+    in_order = rows.select("*", (F.col("id") / 1200 + 2024).cast("int").alias("ano_referencia"),
+                           (F.col("id") % 1200 / 100 + 1).cast("int").alias("mes_referencia"))
+    mixed = rows.select("*", (F.col("id") % 2 + 2024).cast("int").alias("ano_referencia"),
+                        (F.col("id") % 24 / 2 + 1).cast("int").alias("mes_referencia"))
+    assert "Exchange" not in plan_of(storage.by_period(in_order, 2400))
+    assert "Exchange" in plan_of(storage.by_period(mixed, 2400))
