@@ -89,3 +89,7 @@ def test_labels_are_combined_where_rows_are_read_without_sorting_them(spark, roo
     from pricelake.operators.star import latest_labels
     steps = plan_of(latest_labels(queries.bronze_to_silver(spark, root))).split("Scan parquet")[0].splitlines()
     assert [s for s in steps if "Aggregate" in s][-1].split()[-2] == "HashAggregate"
+
+
+def test_labels_travel_once_per_vehicle_and_year(spark, root):
+    assert "partial_bit_or" in plan_of(queries.vehicle_label_history(spark, root))
