@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pricelake.operators.quantiles import exact_quantiles
+from tests.test_plans import plan_of
 
 
 def brute(values, p):
@@ -57,3 +58,10 @@ def test_double_values_and_ranges_are_monotone(spark):
     q = exact_quantiles(df, [], "v", {"m": 0.5, "p": 0.3}).first()
     assert q["m"] == pytest.approx(brute(values, 0.5))
     assert q["p"] == pytest.approx(brute(values, 0.3))
+
+
+def test_values_outside_the_target_ranges_are_not_sent_again_for_few_groups(spark):
+    values = spark.range(1000).selectExpr("id % 3 AS k", "id AS v").repartition(4)
+    plans = [exact_quantiles(values, ["k"], "v", {"m": 0.5}, few_groups=few) for few in (False, True)]
+    assert plans[0].collect() and sorted(plans[0].collect()) == sorted(plans[1].collect())
+    assert "BuildRight" in plan_of(plans[1])
