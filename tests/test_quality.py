@@ -9,6 +9,7 @@ from pricelake import contract as C
 from pricelake.operators import quality as Q
 from pricelake.operators.silver import bronze_to_silver, split_large
 from tests.conftest import base_rows
+from tests.test_plans import plan_of
 
 
 def report_dict(df):
@@ -195,3 +196,23 @@ def test_large_batches_split_alike_and_keep_rows_in_place(spark, bronze):
         a, b = (getattr(s, name).drop(C.PROCESSED_AT).collect() for s in (plain, large))
         assert a and sorted(map(str, a)) == sorted(map(str, b))
     assert Q.dq_report(batch).collect() == Q.dq_report(batch, large.tagged).collect()
+
+
+def test_repeated_rows_of_a_large_batch_travel_without_their_texts(bronze, monkeypatch):
+    plans, stored = [], Q.stored
+
+    def seen(frame, purpose, **options):
+        plans.append(plan_of(frame))
+        return stored(frame, purpose, **options)
+
+    monkeypatch.setattr(Q, "stored", seen)
+    # Rows made up for the test: all are repeated, and one of them shares its grain with another price.
+    first, second = base_rows()
+    batch = bronze([first, second, second[:9] + (1, "R$ 0,01") + second[11:]] * 3)
+    split = split_large(batch)
+    assert (split.silver.count(), split.quarantine.count(), split.duplicates.count()) == (1, 2, 6)
+
+    def sent_with_texts(plan):
+        return [s for s in plan.splitlines() if "hashpartitioning(" in s and C.PRICE_TEXT in s]
+
+    assert sent_with_texts(plan_of(Q.copy_groups(batch))) and not any(map(sent_with_texts, plans))
