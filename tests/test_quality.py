@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake import contract as C
+from pricelake.functions import rules as R
 from pricelake.operators import quality as Q
 from pricelake.operators.silver import bronze_to_silver, split_large
 from tests.conftest import base_rows
@@ -118,6 +119,20 @@ def test_price_text_parsing_is_lenient_but_exact(bronze):
     assert reasons == {0: "", 1: "DQ-PRICE-002", 2: "", 3: "DQ-PRICE-002"}
 
 
+def test_usual_price_texts_match_only_their_own_cents(bronze):
+    prices = [(5, "R$ 0,05"), (97657440000, "R$ 976.574.400,00"), (123456, "R$ 1.234,56"), (12345, "R$ 1.234,5"),
+              (123456, "R$ 1.234,65"), (99999999999999999, "R$ 999.999.999.999.999,99")]
+    rows = []
+    for i, price in enumerate(prices):
+        row = list(base_rows()[0])
+        row[2], row[9], row[10] = f"00{i}001-1", *price
+        rows.append(tuple(row))
+    rows = bronze(rows)
+    parsed = F.coalesce(R.parsed_price_cents() != F.col(C.CENTS).cast("double"), F.lit(True))
+    got = rows.orderBy(C.SOURCE_INDEX).select(R.price_text_mismatch(), parsed).collect()
+    assert [r[0] for r in got][:5] == [False, False, False, True, True] and all(a == b for a, b in got)
+
+
 def test_month_thirteen_and_future_model_year(bronze):
     rows = base_rows()
     rows[0] = rows[0][:11] + (13,) + rows[0][12:]
