@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ RANK_BITS = 16
 _LOW = np.uint64((1 << (64 - RANK_BITS)) - 1)
 #: Lines with one rare word, or in one cluster, that a task compares with as many others.
 SLICE = 4096
+#: Low bits of a sort key that hold a line's size; the others tell which lines meet.
+SIZE_BITS = 31
 
 
 def word_ranks(docs: DataFrame) -> np.ndarray:
@@ -46,6 +49,23 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _by_line(line: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Order of words by line, then by word; line numbers below 65,536 are sorted much faster."""
+    order = np.argsort(word)
+    line = line[order]
+    return order[np.argsort(line.astype(np.uint16) if line.max(initial=0) < 1 << 16 else line, kind="stable")]
+
+
+def _lists(values: np.ndarray, first: np.ndarray, size: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    """Runs of ``size`` values from ``first`` on as Arrow lists; null where ``missing``."""
+    if missing is not None:
+        size = np.where(missing, 0, size)
+    ends = np.cumsum(size)
+    at = np.arange(size.sum()) + np.repeat(first - ends + size, size)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values[at]),
+                                    mask=None if missing is None else pa.array(missing))
+
+
 class _Lines:
     """Word sets of the lines of some texts, each from rare to common."""
 
@@ -57,7 +77,7 @@ class _Lines:
         number = np.searchsorted(breaks, found.start)
         line = number + owner  # rises at each line break and each new text
         word = ranks[(found.hash >> np.uint64(64 - RANK_BITS)).astype(np.int64)] << np.uint64(64 - RANK_BITS) | found.hash & _LOW
-        order = np.lexsort((word, line))
+        order = _by_line(line, word)
         word, line = word[order], line[order]
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (line[1:] != line[:-1])
@@ -116,20 +136,21 @@ def _describe(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame
         fresh = np.zeros(len(size), bool)
         fresh[np.unique(lines.digest, return_index=True)[1]] = True
         fresh &= size >= threshold * (size + 1) - 1e-9
-        words = lines.word.view(np.int64)
-        lists = [words[a:a + n].tolist() if new else None for a, n, new in zip(lines.first, prefix, fresh)]
+        lists = _lists(lines.word.view(np.int64), lines.first[:-1], prefix, ~fresh)
         return pa.RecordBatch.from_arrays([
             part.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number.astype(np.int32)),
             pa.array(lines.digest), pa.array(size.astype(np.int32)), *(pa.array(bits) for bits in lines.bits),
-            pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "line", "digest", "size", "low", "high", "words"])
+            lists], ["doc_id", "line", "digest", "size", "low", "high", "words"])
 
     return map_texts(docs, work, "doc_id long, line int, digest long, size int, low long, high long, words array<bigint>")
 
 
 def _filtered(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links that tie all lines of a unit whose pairs pass the filters."""
-    digest = rows["digest"].to_numpy()
-    a, b = _pairs(rows, threshold)
+    digest, key, side = (rows[c].to_numpy() for c in ("digest", "key", "side"))
+    a, b = _pairs(rows.select(["digest", "low", "high", "place"]).append_column("unit", pa.array(key >> SIZE_BITS)).append_column(
+        "size", pa.array(key & (1 << SIZE_BITS) - 1)).append_column("part", pa.array(side)).append_column(
+        "crossed", pa.array(side != 0)), threshold)
     root = local_roots(len(digest), a, b)
     tied = np.flatnonzero(root != np.arange(len(digest)))
     return pa.RecordBatch.from_arrays([pa.array(digest[tied]), pa.array(digest[root[tied]])], ["a", "b"])
@@ -162,10 +183,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     dealt = listed.join(light(stored(common, "common"), 16), "word", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("digest"), F.col("slices")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    units = dealt.select(F.xxhash64("word", F.least("part", "other"), F.greatest("part", "other")).alias("unit"),
-                         (F.col("part") != F.col("other")).alias("crossed"), "part", "digest", "size", "low", "high", "place")
-    likely = units.repartition("unit").sortWithinPartitions("unit", "size").mapInArrow(
-        lambda batches: whole_groups(batches, "unit", lambda rows: _filtered(rows, threshold)), "a long, b long")
+    # One number to sort by: Spark sorts these without comparing rows.  Units that share theirs by chance are compared too.
+    unit = F.xxhash64("word", F.least("part", "other"), F.greatest("part", "other"))
+    key = unit.bitwiseAND(F.lit(-1 << SIZE_BITS)).bitwiseOR(F.col("size").cast("long"))
+    units = dealt.select(key.alias("key"), F.signum(F.col("part") - F.col("other")).cast("int").alias("side"),
+                         "digest", "low", "high", "place")
+    likely = units.repartition(F.shiftright("key", SIZE_BITS)).sortWithinPartitions("key").mapInArrow(
+        lambda batches: whole_groups(batches, "key", lambda rows: _filtered(rows, threshold), low_bits=SIZE_BITS), "a long, b long")
     clusters = components(likely).withColumnRenamed("id", "digest").withColumnRenamed("component", "cluster")
     first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     clusters = stored(clusters.join(first, "digest").select("cluster", "digest", "first.*"), "clusters")
@@ -173,15 +197,16 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def words_of(part: pa.RecordBatch) -> pa.RecordBatch:
         found = _Lines(part.column("text"), ranks)
-        at = {key: i for i, key in enumerate(zip(found.text.tolist(), found.number.tolist()))}
-        chosen = [(i, w["cluster"], at[i, w["line"]]) for i, own in enumerate(part.column("wanted").to_pylist())
-                  for w in own if (i, w["line"]) in at]
-        text, cluster, line = (np.array(x, np.int64) for x in zip(*chosen)) if chosen else np.zeros((3, 0), np.int64)
-        words = found.word.view(np.int64)
+        wanted = part.column("wanted")
+        text, own = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy()), wanted.flatten()
+        place, key = found.text << 32 | found.number, text << 32 | own.field("line").to_numpy()
+        line = np.searchsorted(place, key)
+        held = np.append(place, -1)[line] == key
+        text, line, cluster = text[held], line[held], own.field("cluster").to_numpy()[held]
         return pa.RecordBatch.from_arrays([
             pa.array(cluster), part.column("doc_id").take(pa.array(text)), pa.array(found.number[line].astype(np.int32)),
             pa.array(found.digest[line]), pa.array(found.size[line].astype(np.int32)), *(pa.array(bits[line]) for bits in found.bits),
-            pa.array([words[found.first[i]:found.first[i + 1]].tolist() for i in line], pa.list_(pa.int64()))],
+            _lists(found.word.view(np.int64), found.first[line], found.size[line])],
             ["cluster", "doc_id", "line", "digest", "size", "low", "high", "words"])
 
     sets = stored(map_texts(docs.join(light(stored(wanted, "wanted"), 64), "doc_id"), words_of,

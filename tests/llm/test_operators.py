@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import (decontamination, embedding_join, jaccard_join, language_model, line_dedup, packing, quality,
                            repeats, toxicity)
+from pricelake.llm.common import whole_groups
 
 SCHEMA = "doc_id long, text string, score string, found string"
 
@@ -52,6 +53,13 @@ def test_repeated_lines_and_passages(docs):
     assert passages[2][1][0]["start"] == 0 and passages[2][1][0]["end"] == len(prose(1, 300))
 
 
+def test_groups_stay_whole_where_low_bits_of_their_keys_differ():
+    keys = pa.array([8, 9, 11, 12, 13, 15, 16, 17])
+    batches = [pa.RecordBatch.from_arrays([keys.slice(i, 1)], ["key"]) for i in range(len(keys))]
+    got = [part["key"].to_pylist() for part in whole_groups(iter(batches), "key", lambda rows: rows, size=1, low_bits=2)]
+    assert got == [[8, 9, 11], [12, 13, 15], [16, 17]]
+
+
 def test_short_lines_are_compared_too(spark):
     rows = [(1, "All rights reserved.\nred green blue grey\n--"), (2, "all rights reserved\nred green blue grey pink\n--"),
             (3, "No rights reserved.\nred green blue")]
