@@ -95,12 +95,14 @@ def constant_quality_index(star: Star) -> DataFrame:
     size = len(months) + 1 + len(ages)
     place = lambda values, column: F.array_position(F.array(*map(F.lit, values)).cast("array<int>"), column)
     age = (F.floor(F.col(C.DATE_KEY) / 100) - F.col(C.MODEL_YEAR)).cast("int")
-    cells = fact_with_vehicle(star, [C.TYPE, C.CODE, C.MODEL_YEAR]).groupBy(C.TYPE, C.CODE, C.DATE_KEY, age.alias("_age")).agg(
+    # Dealt by code once, for the sums and the fit alike: few prices share a code, month and age.
+    prices = fact_with_vehicle(star, [C.TYPE, C.CODE, C.MODEL_YEAR]).select(C.TYPE, C.CODE, C.DATE_KEY, age.alias("_age"), C.CENTS)
+    cells = prices.repartition(C.TYPE, C.CODE).groupBy(C.TYPE, C.CODE, C.DATE_KEY, "_age").agg(
         F.count("*").alias("n"), F.sum(F.log(C.CENTS)).alias("logs"))
     placed = cells.select(
         C.TYPE, C.CODE, (place(months, F.col(C.DATE_KEY)) - 1).alias("month"),
         (F.coalesce(place(ages, F.col("_age")), F.lit(0)) + len(months)).alias("age"), "n", "logs")
-    sums = placed.repartition(C.TYPE, C.CODE).sortWithinPartitions(C.TYPE, C.CODE).mapInPandas(
+    sums = placed.sortWithinPartitions(C.TYPE, C.CODE).mapInPandas(
         _sums_without_codes(size), f"{C.TYPE} string, place int, sums array<double>")
     whole = sums.groupBy(C.TYPE, "place").applyInPandas(_add_up, sums.schema)
     return whole.groupBy(C.TYPE).applyInPandas(
